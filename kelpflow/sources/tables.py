@@ -9,9 +9,20 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """One stored table ``<base>/<name>.parquet`` as a batch DataFrame."""
-    return spark.read.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, spread: bool = True) -> DataFrame:
+    """One stored table ``<base>/<name>.parquet`` as a batch DataFrame.
+
+    With ``spread``, a scan that yields fewer splits than the cluster has
+    cores (a small file of one row group) is spread over all cores, so that
+    CPU-heavy parsing does not run in one task. A large table already has
+    more splits than cores and is read as is, with no extra shuffle.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
