@@ -235,3 +235,11 @@ def hot_hosts_approx(spark: SparkSession, base: str) -> DataFrame:
     """Hosts sending more than 2% of decoded messages, from bounded summaries."""
     d = decoded(log(spark, base)).select(F.col("tags")["host_ip"].alias("host_ip"))
     return heavy_hitters(d, "host_ip", support=0.02, max_rows=20, error=0.0005, name="estimate")
+
+
+def index_bulk_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The bulk requests that index node-metrics documents: at most 40 actions each, from 5 writers."""
+    from kelpflow.sinks.index import BULK_SIZE, WRITERS, bulk_requests
+
+    docs = metrics_to_index(spark, base)
+    return bulk_requests(docs, "index", "document", ("partition", "offset"), None, BULK_SIZE, WRITERS)

@@ -121,3 +121,59 @@ from (select stream, unnest(regexp_extract_all(lower(replace(value, 'İ', 'i' ||
       from text_lines)
 group by stream, w
 """
+
+
+def running_reduce_user_function(spark: SparkSession, base: str) -> DataFrame:
+    """A per-word running fold with a Python reduce function: the shipped doubling reducer.
+
+    Each token is (word, 1) and the reducer returns acc + acc in 32 bits, so
+    the output equals word_reduce; any ``f(acc, value)`` can be passed to
+    ``running_reduce`` the same way.
+    """
+    from pyspark.sql.types import IntegerType
+
+    from kelpflow.operators.fold import doubling_reducer, running_reduce
+
+    toks = tokens_of(lines(spark, base)).withColumn("one", F.lit(1))
+    folded = running_reduce(toks, ["word"], ["line_no", "position"], "one", doubling_reducer, IntegerType(), "value")
+    return folded.select("line_no", "position", "word", "value")
+
+
+def word_totals_incremental_merge(spark: SparkSession, base: str, slices: int = 4) -> DataFrame:
+    """A stored word-total table built by merging consecutive line_no slices, each once.
+
+    The first slice is offered a second time at the end to show that a
+    repeated slice changes nothing.
+    """
+    from kelpflow.operators.merge import merge_slice, read_totals
+    from kelpflow.session import run_folder
+
+    text = lines(spark, base)
+    row = text.agg(F.min("line_no"), F.max("line_no")).first()
+    store = run_folder(spark, "word_totals_incremental_merge")
+    if row[0] is None:
+        return read_totals(spark, store)
+    lo, hi = int(row[0]), int(row[1]) + 1
+    step = max(1, -(-(hi - lo) // slices))
+    ranges = [(s, min(hi, s + step)) for s in range(lo, hi, step)]
+    for s, e in [*ranges, ranges[0]]:
+        part = text.where((F.col("line_no") >= s) & (F.col("line_no") < e))
+        merge_slice(spark, store, s, e, word_totals(part))
+    return read_totals(spark, store)
+
+
+def land_socket_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines landed with an arrival sequence, replayable by later jobs.
+
+    A live job reads a socket (``kelpflow.sources.socket.read_socket``); here
+    the text lines are replayed through a file stream in their place.
+    """
+    from kelpflow.session import run_folder
+    from kelpflow.sources.tables import stream_table
+    from kelpflow.streaming.landing import land_lines
+    from kelpflow.streaming.runner import drain
+
+    folder = run_folder(spark, "land_socket_lines")
+    src = stream_table(spark, base, "text_lines", 1).select("value", F.col("received_at").alias("timestamp"))
+    drain(land_lines(src, f"{folder}/out", f"{folder}/checkpoint", available_now=True))
+    return spark.read.parquet(f"{folder}/out").select("line_no", "received_at", "value")

@@ -1,0 +1 @@
+"""Sinks: console, JDBC tables, search-index bulk requests, key-value hashes and topics."""
