@@ -16,15 +16,18 @@ def read_jdbc(
     num_partitions: int,
     properties: dict[str, str] | None = None,
     bounds: tuple[int, int] | None = None,
+    quote: str = '"',
 ) -> DataFrame:
     """One full scan of ``table``, split into ``num_partitions`` ranges of ``partition_column``.
 
     Without ``bounds`` the range is looked up first with one min/max query.
     Rows outside the bounds, and nulls, still land in the first or last range.
+    ``quote`` quotes the column name in that query (a backtick for MySQL).
     """
     props = dict(properties or {})
     if bounds is None:
-        q = f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {table}) b"
+        c = f"{quote}{partition_column}{quote}"
+        q = f"(SELECT MIN({c}) AS lo, MAX({c}) AS hi FROM {table}) b"
         row = spark.read.jdbc(url, q, properties=props).first()
         lo, hi = (row[0] or 0), (row[1] or 0)
     else:
