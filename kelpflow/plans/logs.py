@@ -72,3 +72,60 @@ def repeated_messages(spark: SparkSession, base: str) -> DataFrame:
     return g.where(F.col("copies") >= 2).select(
         "topic", "value", "copies", F.col("_f.partition").alias("first_partition"), F.col("_f.offset").alias("first_offset")
     )
+
+
+# DuckDB statements stating these jobs' results over views named after the tables.
+LOGS_UNION_SQL = """
+(select key, value, topic, "partition", "offset", "timestamp" from metric_log
+ union all select key, value, topic, "partition", "offset", "timestamp" from student_log
+ union all select key, value, topic, "partition", "offset", "timestamp" from product_log)
+"""
+
+TOPIC_OFFSET_RANGES_SQL = f"""
+select topic, "partition", min("offset") as first_offset, max("offset") as last_offset,
+       max("offset") + 1 as end_offset, count(*)::BIGINT as messages,
+       count(*) filter (where value is null)::BIGINT as tombstones,
+       min("timestamp") as min_timestamp, max("timestamp") as max_timestamp
+from {LOGS_UNION_SQL} l
+group by topic, "partition"
+"""
+
+LATEST_COMMITS_SQL = """
+select group_id, topic, "partition",
+       arg_max("offset", (committed_at, "offset")) as "offset",
+       max(committed_at) as committed_at, count(*)::BIGINT as commits
+from offset_commits
+group by group_id, topic, "partition"
+"""
+
+CONSUMER_LAG_SQL = f"""
+with cur as ({LATEST_COMMITS_SQL}),
+     ends as (select topic, "partition", max("offset") + 1 as end_offset from {LOGS_UNION_SQL} l group by all),
+     consumed as (select distinct group_id, topic from offset_commits)
+select c.group_id, c.topic, e."partition", cur."offset" as committed_offset, e.end_offset,
+       e.end_offset - cur."offset" as lag
+from consumed c join ends e on e.topic = c.topic
+left join cur on cur.group_id = c.group_id and cur.topic = c.topic and cur."partition" = e."partition"
+"""
+
+RESUME_FROM_COMMITTED_OFFSETS_SQL = f"""
+with cur as ({LATEST_COMMITS_SQL}),
+     p as (select "partition", min("offset") as first_offset, max("offset") + 1 as end_offset
+           from product_log where topic = 'product' group by all),
+     s as (select p."partition",
+                  case when cur."offset" between p.first_offset and p.end_offset then cur."offset" else p.end_offset end as start_offset
+           from p left join cur on cur.group_id = 'hash-writer' and cur.topic = 'product' and cur."partition" = p."partition")
+select l."partition", l."offset", l."timestamp", l.value
+from product_log l join s on s."partition" = l."partition"
+where l.topic = 'product' and l."offset" >= s.start_offset
+"""
+
+REPEATED_MESSAGES_SQL = f"""
+select topic, value, count(*)::BIGINT as copies,
+       arg_min("partition", ("timestamp", "partition", "offset")) as first_partition,
+       arg_min("offset", ("timestamp", "partition", "offset")) as first_offset
+from {LOGS_UNION_SQL} l
+where value is not null
+group by topic, value
+having count(*) >= 2
+"""

@@ -177,3 +177,20 @@ def land_socket_lines(spark: SparkSession, base: str) -> DataFrame:
     src = stream_table(spark, base, "text_lines", 1).select("value", F.col("received_at").alias("timestamp"))
     drain(land_lines(src, f"{folder}/out", f"{folder}/checkpoint", available_now=True))
     return spark.read.parquet(f"{folder}/out").select("line_no", "received_at", "value")
+
+# DuckDB statements stating top_words' and word_first_seen's results.
+TOP_WORDS_SQL = f"""
+select row_number() over (order by total desc, word)::INTEGER as rank, word, total
+from ({WORD_COUNT_SQL}) t
+order by total desc, word
+limit 100
+"""
+
+WORD_FIRST_SEEN_SQL = """
+with t as (select distinct line_no, received_at,
+                  unnest(regexp_extract_all(lower(replace(value, 'İ', 'i' || chr(775))), '[a-z0-9_]+')) as word
+           from text_lines)
+select word, min(line_no) as first_line_no, arg_min(received_at, line_no) as first_received_at,
+       count(*)::BIGINT as lines
+from t group by word
+"""
