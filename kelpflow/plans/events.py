@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpflow.functions import events as ev
+from kelpflow.operators.ordered import bucket_bounds
 from kelpflow.operators.sequence import match_sequence
 from kelpflow.sources.tables import read_table
 
@@ -35,7 +36,12 @@ def event_line_rejects(spark: SparkSession, base: str) -> DataFrame:
     return ev.event_line_rejects(lines(spark, base).select("seq", "stream", "value"))
 
 
-def pairs(events: DataFrame, by_stream: bool) -> DataFrame:
+def seq_bounds(event_lines: DataFrame) -> tuple[int, int]:
+    """Ranges of seq for spreading the matching, from the raw lines' seq column alone."""
+    return bucket_bounds(event_lines.select("seq"), "seq")
+
+
+def pairs(events: DataFrame, by_stream: bool, bounds: tuple[int, int] | None = None) -> DataFrame:
     keys = ["stream"] if by_stream else []
     m = match_sequence(
         events,
@@ -43,6 +49,7 @@ def pairs(events: DataFrame, by_stream: bool) -> DataFrame:
         ["seq"],
         ["seq", "id", "name"],
         keys,
+        bounds=bounds,
     )
     return m.select(
         *keys,
@@ -64,12 +71,14 @@ def alert_text(first_id: Column, first_name: Column, second_id: Column, second_n
 
 def match_event_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Adjacent (42, >=10) event pairs over all streams in seq order."""
-    return pairs(parse_event_lines(spark, base), by_stream=False)
+    raw = lines(spark, base)
+    return pairs(events_of(raw), by_stream=False, bounds=seq_bounds(raw))
 
 
 def match_event_pairs_by_stream(spark: SparkSession, base: str) -> DataFrame:
     """The same pattern with adjacency inside each stream."""
-    return pairs(parse_event_lines(spark, base), by_stream=True)
+    raw = lines(spark, base)
+    return pairs(events_of(raw), by_stream=True, bounds=seq_bounds(raw))
 
 
 def sequence_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -82,11 +91,13 @@ def sequence_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 def match_event_triples(spark: SparkSession, base: str) -> DataFrame:
     """Three adjacent events: id 42, then id >= 10, then id 42."""
+    raw = lines(spark, base)
     m = match_sequence(
-        parse_event_lines(spark, base),
+        events_of(raw),
         [("a", F.col("id") == ALERT_ID), ("b", F.col("id") >= FOLLOW_MIN_ID), ("c", F.col("id") == ALERT_ID)],
         ["seq"],
         ["seq"],
+        bounds=seq_bounds(raw),
     )
     return m.select(F.col("a.seq").alias("first_seq"), F.col("b.seq").alias("second_seq"), F.col("c.seq").alias("third_seq"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kelpflow.functions.jsonval import kind, value_text
 from kelpflow.functions.records import decode_metric_values, index_name, keep_valid, metric_document, rows_where
 from kelpflow.operators.keyed import latest_by_key
+from kelpflow.operators.ordered import bucket_bounds
 from kelpflow.operators.sequence import match_sequence
 from kelpflow.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from kelpflow.sources.logs import of_topic, seek_by_time
@@ -190,7 +191,11 @@ def metric_hosts_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_high_usage_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Per host, two directly consecutive memory readings both at or above 90% used."""
-    d = decoded(of_topic(log(spark, base), NODE_TOPIC))
+    raw = of_topic(log(spark, base), NODE_TOPIC)
+    d = decoded(raw)
+    # Payload times lie close to broker times, so the broker range (no parsing
+    # needed) sets the time ranges; any ranges keep the result exact.
+    bounds = bucket_bounds(raw.select(F.unix_millis("timestamp").alias("ms")), "ms")
     used_v = F.col("fields")["used_percent"]
     readings = d.where(
         (F.col("name") == "mem")
@@ -207,6 +212,7 @@ def metric_high_usage_pairs(spark: SparkSession, base: str) -> DataFrame:
         ["timestamp", "partition", "offset"],
         ["partition", "offset", "used"],
         ["host_ip"],
+        bounds=bounds,
     )
     return m.select(
         "host_ip",
