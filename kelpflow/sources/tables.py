@@ -44,3 +44,8 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigge
     if fs.getFileStatus(jvm_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
+
+
+def from_values(spark: SparkSession, lines: list[str], order_col: str = "line_no", text_col: str = "value") -> DataFrame:
+    """A small bounded table of text lines with their position as the order column."""
+    return spark.createDataFrame(list(enumerate(lines)), f"{order_col} long, {text_col} string")

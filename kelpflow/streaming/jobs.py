@@ -108,7 +108,19 @@ def archive_topics_job(spark: SparkSession, source: str, output: str, checkpoint
     return [to_files(landed, output, checkpoint, ["topic", "day"])]
 
 
+def topic_tail_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False, topic: str = "node-metrics"
+):
+    """Every message of one topic of the stored metric log as text, keys ignored."""
+    from kelpflow.functions.jsonval import value_text
+
+    msgs = stream_table(spark, source, "metric_log", 1).where(F.col("topic") == topic)
+    text = msgs.select("partition", "offset", value_text(F.col("value")).alias("value_text"))
+    return [to_console(text, checkpoint) if console else to_files(text, output, checkpoint)]
+
+
 JOBS: dict[str, Callable] = {
+    "topic_tail": topic_tail_job,
     "word_count_stream": word_count_stream_job,
     "word_reduce_stream": word_reduce_stream_job,
     "word_totals_stream": word_totals_stream_job,

@@ -99,3 +99,12 @@ def test_event_and_archive_landing(spark, sf0001, scratch):
     total = sum(spark.read.parquet(f"{sf0001}/{t}.parquet").count() for t in J.LOG_TABLES)
     assert arch.count() == total
     assert arch.select("topic", "partition", "offset").distinct().count() == total
+
+
+def test_topic_tail_stream_matches_batch(spark, sf0001, scratch):
+    from kelpflow.plans import metrics as M
+
+    out, ckpt = os.path.join(scratch, "tail"), os.path.join(scratch, "tail_ckpt")
+    J.run(spark, "topic_tail", sf0001, out, ckpt)
+    got = sorted(tuple(r) for r in spark.read.parquet(out).select("partition", "offset", "value_text").collect())
+    assert got == sorted(tuple(r) for r in M.topic_tail(spark, sf0001).collect())
