@@ -63,12 +63,19 @@ def resume_from_committed_offsets(spark: SparkSession, base: str, group_id: str
 def repeated_messages(spark: SparkSession, base: str) -> DataFrame:
     """Payloads sent more than once to a topic, with the earliest occurrence.
 
-    Payload bytes are the grouping key; partial aggregation collapses a hot
-    payload on the map side.
+    Most payloads are unique, so shuffling every payload's bytes to group
+    them would move the whole log. Instead a 64-bit hash of each payload is
+    grouped first (a few bytes per message cross the shuffle, partial counts
+    combine a hot payload), and only the messages whose hash repeats are
+    grouped again by their exact bytes, so a hash collision never merges two
+    different payloads. The semi-join is broadcast or bloom-filtered at run
+    time when the repeated hashes are few.
     """
-    logs = all_logs(spark, base).where(F.col("value").isNotNull())
+    logs = all_logs(spark, base).where(F.col("value").isNotNull()).withColumn("_h", F.xxhash64("value"))
+    repeated = logs.groupBy("topic", "_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("topic", "_h")
+    candidates = logs.join(repeated, ["topic", "_h"], "left_semi")
     first = F.min_by(F.struct("partition", "offset"), F.struct("timestamp", "partition", "offset"))
-    g = logs.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies"), first.alias("_f"))
+    g = candidates.groupBy("topic", "value").agg(F.count(F.lit(1)).alias("copies"), first.alias("_f"))
     return g.where(F.col("copies") >= 2).select(
         "topic", "value", "copies", F.col("_f.partition").alias("first_partition"), F.col("_f.offset").alias("first_offset")
     )
