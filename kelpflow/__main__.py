@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--source", help="folder holding the input tables")
     p.add_argument("--output", help="write the result here as parquet instead of printing it")
     p.add_argument("--rows", type=int, help="print at most this many rows")
+    p.add_argument("--order-by", help="comma-separated columns to print in order, e.g. line_no,position")
     p.add_argument("--jdbc-url", help="table_dump: JDBC URL of the database")
     p.add_argument("--table", help="table_dump: table name")
     p.add_argument("--partitions", type=int, default=8, help="table_dump: parallel id ranges")
@@ -73,6 +74,8 @@ def main(argv: list[str] | None = None) -> None:
     if a.output:
         df.write.mode("overwrite").parquet(a.output)
         return
+    if a.order_by:
+        df = df.orderBy(*a.order_by.split(","))
     shown = 0
     print("\t".join(df.columns))
     for row in df.toLocalIterator():

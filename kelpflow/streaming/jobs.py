@@ -178,16 +178,76 @@ def archive_topics(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+DELIVERY = {"topic_to_table": "student_log", "metrics_to_index": "metric_log", "prices_to_hash": "product_log", "students_upsert": "student_log"}
+
+
+def _log_stream(spark: SparkSession, args) -> DataFrame:
+    from kelpflow.sources.logs import read_topic
+
+    if args.bootstrap:
+        start = int(args.start_ms) if args.start_ms else None
+        return read_topic(spark, args.bootstrap, args.topic, start)
+    logs = stream_table(spark, args.source, DELIVERY[args.job], 1)
+    return logs.where(F.col("topic") == args.topic) if args.topic else logs
+
+
+def _deliver(spark: SparkSession, args) -> None:
+    import os
+
+    from kelpflow.sinks.hash import redis_client_factory
+    from kelpflow.sinks.index import http_bulk_sender
+    from kelpflow.streaming import delivery
+
+    logs = _log_stream(spark, args)
+    mode = "drop" if args.drop else "fail"
+    once = not args.bootstrap  # a stored log is drained and the job stops
+    if args.job == "topic_to_table":
+        props = {"user": args.user or "", "password": os.environ.get(args.password_env or "", "")}
+        q = delivery.topic_to_table(
+            logs, args.jdbc_url, args.table, args.checkpoint, props, mode, args.rejects, available_now=once
+        )
+    elif args.job == "metrics_to_index":
+        hosts = args.hosts.split(",")
+        q = delivery.metrics_to_index(
+            logs, lambda: http_bulk_sender(hosts), args.checkpoint, args.prefix, args.with_ids, mode, available_now=once
+        )
+    elif args.job == "prices_to_hash":
+        q = delivery.prices_to_hash(
+            logs, redis_client_factory(args.redis_host, args.redis_port), args.checkpoint, args.hash, mode, available_now=once
+        )
+    else:
+        q = delivery.students_upsert(spark, logs, args.output, args.checkpoint, available_now=once)
+    q.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a kelpflow streaming job.")
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--source", required=True, help="folder holding the input tables")
+    parser.add_argument("job", choices=sorted([*JOBS, *DELIVERY]))
+    parser.add_argument("--source", help="folder holding the input tables (stored logs)")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder; reuse it to resume")
     parser.add_argument("--output", help="output folder (not needed with --console)")
     parser.add_argument("--console", action="store_true", help="print rows instead of writing files")
+    parser.add_argument("--bootstrap", help="broker addresses, to read a live topic")
+    parser.add_argument("--topic", help="topic to read")
+    parser.add_argument("--start-ms", help="start each partition at its first offset at or after this time")
+    parser.add_argument("--drop", action="store_true", help="skip invalid messages instead of failing")
+    parser.add_argument("--jdbc-url")
+    parser.add_argument("--table")
+    parser.add_argument("--user")
+    parser.add_argument("--password-env", help="environment variable holding the database password")
+    parser.add_argument("--rejects", help="folder for per-batch rejected messages")
+    parser.add_argument("--hosts", help="comma-separated index service URLs")
+    parser.add_argument("--prefix", default="metrics")
+    parser.add_argument("--with-ids", action="store_true", help="index with log-position ids")
+    parser.add_argument("--redis-host")
+    parser.add_argument("--redis-port", type=int, default=6379)
+    parser.add_argument("--hash", default="product_price")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"kelpflow-{args.job}").getOrCreate()
-    run(spark, args.job, args.source, args.output or "", args.checkpoint, args.console)
+    if args.job in DELIVERY:
+        _deliver(spark, args)
+    else:
+        run(spark, args.job, args.source, args.output or "", args.checkpoint, args.console)
 
 
 if __name__ == "__main__":
