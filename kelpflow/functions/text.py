@@ -34,3 +34,8 @@ def tokenize(lines: DataFrame, text_col: str = "value", keep: tuple[str, ...] =
 def trim_controls(text: Column) -> Column:
     """Remove leading and trailing characters U+0000 to U+0020; inner text stays."""
     return F.regexp_replace(text, EDGE_CONTROLS, "")
+
+
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

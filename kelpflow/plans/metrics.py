@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelpflow.functions.jsonval import kind, value_text
+from kelpflow.functions.text import utc_day
 from kelpflow.functions.records import decode_metric_values, index_name, keep_valid, metric_document, rows_where
 from kelpflow.operators.keyed import latest_by_key
 from kelpflow.operators.ordered import bucket_bounds
@@ -102,7 +103,7 @@ def metrics_to_index_from_time(spark: SparkSession, base: str, start: dt.datetim
 def index_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Documents sent to each index per UTC day of the broker timestamp."""
     rows = index_rows(of_topic(log(spark, base), NODE_TOPIC))
-    return rows.groupBy("index", F.to_date("broker_timestamp").alias("day")).agg(F.count(F.lit(1)).alias("documents"))
+    return rows.groupBy("index", utc_day(F.col("broker_timestamp")).alias("day")).agg(F.count(F.lit(1)).alias("documents"))
 
 
 def republish_clean_metrics(spark: SparkSession, base: str, topic: str = CLEAN_TOPIC) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpflow.functions import events as ev
+from kelpflow.functions.text import utc_day
 from kelpflow.session import run_folder
 from kelpflow.sources.logs import LOG_COLUMNS
 from kelpflow.sources.tables import stream_table
@@ -87,7 +88,7 @@ def events_to_table_job(spark: SparkSession, source: str, output: str, checkpoin
     """Parsed events by UTC day into ``output/events``; rejected lines into ``output/rejects``."""
     raw = event_stream(spark, source)
     parsed = ev.parse_event_lines(raw, "drop").select(
-        "seq", "stream", "received_at", "id", "name", F.to_date("received_at").alias("day")
+        "seq", "stream", "received_at", "id", "name", utc_day(F.col("received_at")).alias("day")
     )
     rejects = ev.event_line_rejects(raw.drop("received_at"))
     return [
@@ -103,7 +104,7 @@ def archive_topics_job(spark: SparkSession, source: str, output: str, checkpoint
         s = stream_table(spark, source, t, 1).select(*LOG_COLUMNS)
         logs = s if logs is None else logs.unionByName(s)
     landed = logs.select(
-        "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", F.to_date("timestamp").alias("day")
+        "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", utc_day(F.col("timestamp")).alias("day")
     )
     return [to_files(landed, output, checkpoint, ["topic", "day"])]
 
