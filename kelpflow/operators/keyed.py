@@ -52,3 +52,40 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], c
     order = F.struct(*[F.col(c) for c in order_by])
     winner = F.max_by(F.struct(*[F.col(c) for c in columns]), order).alias("_w")
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns if c not in keys])
+
+
+def keyed_sum(df: DataFrame, keys: Sequence[str], value_col: str, name: str = "total") -> DataFrame:
+    """Per-key total of ``value_col``: the last value a running sum emits for the key."""
+    return df.groupBy(*keys).agg(F.sum(value_col).alias(name))
+
+
+def running_sum(
+    df: DataFrame,
+    key: Sequence[str],
+    order_by: Sequence[str],
+    value_col: str,
+    name: str = "running",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bounds: tuple[int, int] | None = None,
+) -> DataFrame:
+    """For every row, the sum of ``value_col`` over its key's rows at or before it in ``order_by``.
+
+    The first order column is cut into ranges; the sums of earlier ranges
+    come from a window over the small (key, range) totals and are added to a
+    window inside each (key, range), so a hot key is spread over its ranges.
+    """
+    from pyspark.sql import Window
+
+    from kelpflow.operators.ordered import bucket_bounds, with_bucket
+
+    keys = list(key)
+    order_by = list(order_by)
+    low, width = bounds if bounds is not None else bucket_bounds(df, order_by[0], rows_per_bucket)
+    b = with_bucket(df, order_by[0], low, width)
+    totals = b.groupBy(*keys, "_bucket").agg(F.sum(value_col).alias("_t"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*keys, "_bucket", F.sum("_t").over(before).alias("_base"))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = b.join(starts, [*keys, "_bucket"])
+    total = F.coalesce(F.col("_base"), F.lit(0)) + F.sum(value_col).over(inside)
+    return joined.withColumn(name, total).drop("_bucket", "_base")

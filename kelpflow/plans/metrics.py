@@ -260,3 +260,12 @@ select l."partition", l."offset", l."timestamp", l.value
 from metric_log l join s on s."partition" = l."partition"
 where l.topic = 'node-metrics' and l."offset" >= s.start_offset
 """
+
+
+def read_metrics(
+    spark: SparkSession, bootstrap_servers: str, topic: str, start_ms: int | None = None, on_error: str = "fail"
+) -> DataFrame:
+    """A live metric topic as typed rows, optionally starting each partition at a time."""
+    from kelpflow.sources.logs import read_topic
+
+    return decoded(read_topic(spark, bootstrap_servers, topic, start_ms), on_error, ("broker_timestamp",))

@@ -24,14 +24,17 @@ _STATE_SCHEMA = "seen long"
 
 def _number_occurrences(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     before = state.get[0] if state.exists else 0
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["line_no", "position"], kind="stable")
-    n = len(rows)
+    parts = list(chunks)
+    line = np.concatenate([p["line_no"].to_numpy(dtype="int64") for p in parts])
+    pos = np.concatenate([p["position"].to_numpy(dtype="int32") for p in parts])
+    order = np.lexsort((pos, line))
+    n = len(order)
     state.update((before + n,))
     yield pd.DataFrame(
         {
-            "line_no": rows["line_no"].to_numpy(dtype="int64"),
-            "position": rows["position"].to_numpy(dtype="int32"),
-            "word": key[0],
+            "line_no": line[order],
+            "position": pos[order],
+            "word": np.full(n, key[0], dtype=object),
             "count": before + np.arange(1, n + 1, dtype="int64"),
         }
     )
@@ -56,3 +59,30 @@ def doubling_stream(lines: DataFrame) -> DataFrame:
 def totals_updates(lines: DataFrame) -> DataFrame:
     """Per-word totals; in update mode each micro-batch emits the new totals of changed words."""
     return tokens_of(lines, ()).groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+
+
+def stream_running_reduce(
+    stream: DataFrame, key: str, order_by: list[str], value_col: str, func, value_type: str, out_col: str = "value"
+) -> DataFrame:
+    """A user reduce ``f(acc, value)`` per key on a stream, one output per input row.
+
+    The accumulator is the key's state; the first row of a key seeds it. Rows
+    of a micro-batch are sorted by ``order_by`` before folding.
+    """
+    fields = [f for f in stream.schema.fields]
+    out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [f"`{out_col}` {value_type}"])
+
+    def fold(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order_by, kind="stable")
+        has, acc = state.exists, (state.get[0] if state.exists else None)
+        out = []
+        for v in rows[value_col]:
+            acc = func(acc, v) if has else v
+            has = True
+            out.append(acc)
+        state.update((acc,))
+        yield rows.assign(**{out_col: out})
+
+    return stream.groupBy(key).applyInPandasWithState(
+        fold, out_schema, f"acc {value_type}", "append", GroupStateTimeout.NoTimeout
+    )

@@ -130,3 +130,35 @@ def test_distinct_words_approx(spark, sf001):
     for s, ws in exact.items():
         allowed = 1 if len(ws) < 50 else 0.02 * len(ws)
         assert abs(got[s] - len(ws)) <= allowed
+
+
+@pytest.mark.parametrize("per_bucket", [1, 3, 1000])
+def test_running_sum_matches_loop(spark, per_bucket):
+    from kelpflow.operators.keyed import running_sum
+
+    rows = [(k, t, (t * 7 + ord(k)) % 11 - 5) for k in ("a", "b", "a", "c") for t in range(k == "a" and 20 or 6)]
+    rows = list({(k, t): (k, t, v) for k, t, v in rows}.values())
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = {(r.k, r.t): r.running for r in running_sum(df, ["k"], ["t"], "v", rows_per_bucket=per_bucket).collect()}
+    acc, want = collections.Counter(), {}
+    for k, t, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        acc[k] += v
+        want[(k, t)] = acc[k]
+    assert got == want
+
+
+def test_stream_running_reduce_equals_batch(spark, sf0001, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from kelpflow.operators.fold import doubling_reducer
+    from kelpflow.sources.tables import stream_table
+    from kelpflow.streaming.running import stream_running_reduce
+    from kelpflow.streaming.runner import drain, to_files
+
+    toks = tokens_of(stream_table(spark, sf0001, "text_lines", 1)).withColumn("one", F.lit(1))
+    out = stream_running_reduce(toks, "word", ["line_no", "position"], "one", doubling_reducer, "int")
+    drain(to_files(out, os.path.join(scratch, "o"), os.path.join(scratch, "c")))
+    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "o")).select("line_no", "position", "word", "value").collect())
+    assert got == sorted(tuple(r) for r in W.word_reduce(spark, sf0001).collect())
