@@ -1,15 +1,18 @@
-"""Sequence alerts on a stream of events: id 42 directly followed by an id of at least 10.
+"""Strict sequence patterns on a stream of events, carried across micro-batches.
 
-The state of a key is its last event (seq, id, name), so a match whose first
-event arrived in an earlier micro-batch is still found. With no key all
-events share one state and one task, as in a single-threaded matcher; keying
-by stream spreads the work.
+The state of a key holds its last k-1 events for a k-step pattern, so a match
+whose first events arrived in earlier micro-batches is still found. Steps are
+predicates over a pandas DataFrame of events (one boolean per row). With no
+key all events share one state and one task, as in a single-threaded matcher;
+keying by stream spreads the work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,33 +20,60 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from kelpflow.plans.events import ALERT_ID, FOLLOW_MIN_ID
 
-_STATE = "seq long, id int, name string"
-_OUT = "stream string, first_seq long, second_seq long, alert string"
+Step = Callable[[pd.DataFrame], "pd.Series"]
 
 
-def _alerts(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")[["seq", "id", "name"]]
-    if state.exists:
-        s, i, n = state.get
-        rows = pd.concat([pd.DataFrame({"seq": [s], "id": [i], "name": [n]}), rows], ignore_index=True)
-    nxt = rows.shift(-1)
-    hit = (rows["id"] == ALERT_ID) & (nxt["id"] >= FOLLOW_MIN_ID)
-    a, b = rows[hit], nxt[hit]
-    text = (
-        a["id"].astype("int64").astype(str) + "," + a["name"] + "\n" + b["id"].astype("int64").astype(str) + "," + b["name"]
-    )
-    last = rows.iloc[-1]
-    state.update((int(last["seq"]), int(last["id"]), last["name"]))
-    yield pd.DataFrame(
-        {"stream": key[0], "first_seq": a["seq"].astype("int64"), "second_seq": b["seq"].astype("int64"), "alert": text}
-    )
+def stream_match_sequence(
+    events: DataFrame,
+    steps: Sequence[Step],
+    order_by: str,
+    carry: Sequence[str],
+    key: str | None = None,
+) -> DataFrame:
+    """One row per match: the key (``_key``) and, per step i, ``s<i>_<column>`` for ``carry``.
+
+    ``order_by`` must be among ``carry``. Rows of a micro-batch are sorted by
+    it; the state (the key's last k-1 events, as JSON) is prepended before
+    matching.
+    """
+    k = len(steps)
+    carry = list(carry)
+    types = {f.name: f.dataType.simpleString() for f in events.schema.fields}
+    out_cols = [f"s{i}_{c}" for i in range(k) for c in carry]
+    out_schema = ", ".join(["_key string"] + [f"`s{i}_{c}` {types[c]}" for i in range(k) for c in carry])
+
+    def match(kv: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order_by, kind="stable")[carry]
+        if state.exists:
+            kept = pd.DataFrame(json.loads(state.get[0]), columns=carry)
+            rows = pd.concat([kept.astype(rows.dtypes.to_dict()), rows], ignore_index=True)
+        n = len(rows)
+        hit = np.ones(max(n - k + 1, 0), dtype=bool)
+        for i, step in enumerate(steps):
+            if len(hit):
+                hit &= np.asarray(step(rows), dtype=bool)[i : i + len(hit)]
+        starts = np.nonzero(hit)[0]
+        out = {"_key": [None if kv[0] is None else str(kv[0])] * len(starts)}
+        for i in range(k):
+            for c in carry:
+                out[f"s{i}_{c}"] = rows[c].to_numpy()[starts + i]
+        tail = rows.iloc[max(0, n - (k - 1)) :] if k > 1 else rows.iloc[0:0]
+        state.update((json.dumps(tail.astype(object).where(tail.notna(), None).values.tolist(), default=int),))
+        yield pd.DataFrame(out, columns=["_key", *out_cols])
+
+    keyed = events.select((F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("_key"), *carry)
+    return keyed.groupBy("_key").applyInPandasWithState(match, out_schema, "tail string", "append", GroupStateTimeout.NoTimeout)
 
 
 def alerts_stream(events: DataFrame, by_stream: bool = True) -> DataFrame:
-    """Alerts (stream, first_seq, second_seq, alert) from a stream of parsed events.
+    """Alerts (stream, first_seq, second_seq, alert) for id 42 directly followed by an id of at least 10.
 
     Without ``by_stream`` the stream column of the output is null.
     """
-    key = F.col("stream") if by_stream else F.lit(None).cast("string")
-    keyed = events.select(key.alias("_key"), "seq", "id", "name")
-    return keyed.groupBy("_key").applyInPandasWithState(_alerts, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
+    steps = [lambda r: r["id"] == ALERT_ID, lambda r: r["id"] >= FOLLOW_MIN_ID]
+    m = stream_match_sequence(events, steps, "seq", ["seq", "id", "name"], "stream" if by_stream else None)
+    alert = F.concat(
+        F.col("s0_id").cast("string"), F.lit(","), F.col("s0_name"), F.lit("\n"),
+        F.col("s1_id").cast("string"), F.lit(","), F.col("s1_name"),
+    )
+    return m.select(F.col("_key").alias("stream"), F.col("s0_seq").alias("first_seq"), F.col("s1_seq").alias("second_seq"), alert.alias("alert"))

@@ -108,3 +108,22 @@ def test_topic_tail_stream_matches_batch(spark, sf0001, scratch):
     J.run(spark, "topic_tail", sf0001, out, ckpt)
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("partition", "offset", "value_text").collect())
     assert got == sorted(tuple(r) for r in M.topic_tail(spark, sf0001).collect())
+
+
+def test_stream_triples_across_batches(spark, scratch):
+    from kelpflow.functions import events as ev
+    from kelpflow.sources.tables import stream_table
+    from kelpflow.streaming.alerts import stream_match_sequence
+    from kelpflow.streaming.runner import drain, to_files
+
+    ids = [42, 42, 42, 42, 10, 42, 9, 42, 11, 42, 42]
+    df = spark.createDataFrame([(i, "s", f"{v},n{i}") for i, v in enumerate(ids)], "seq long, stream string, value string")
+    src = os.path.join(scratch, "src")
+    write_slices(spark, df, src, "event_lines", "seq", [1, 2, 6])
+    events = ev.parse_event_lines(stream_table(spark, src, "event_lines", 1), "drop")
+    steps = [lambda r: r["id"] == 42, lambda r: r["id"] >= 10, lambda r: r["id"] == 42]
+    m = stream_match_sequence(events, steps, "seq", ["seq", "id"])
+    drain(to_files(m, os.path.join(scratch, "o"), os.path.join(scratch, "c")))
+    got = sorted((r.s0_seq, r.s1_seq, r.s2_seq) for r in spark.read.parquet(os.path.join(scratch, "o")).collect())
+    want = [(a, a + 1, a + 2) for a in range(len(ids) - 2) if ids[a] == 42 and ids[a + 1] >= 10 and ids[a + 2] == 42]
+    assert got == want
