@@ -81,7 +81,8 @@ def repeated_messages(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# DuckDB statements stating these jobs' results over views named after the tables.
+# DuckDB statements stating these jobs' results over views named after the tables;
+# times are returned as plain UTC timestamps.
 LOGS_UNION_SQL = """
 (select key, value, topic, "partition", "offset", "timestamp" from metric_log
  union all select key, value, topic, "partition", "offset", "timestamp" from student_log
@@ -92,7 +93,7 @@ TOPIC_OFFSET_RANGES_SQL = f"""
 select topic, "partition", min("offset") as first_offset, max("offset") as last_offset,
        max("offset") + 1 as end_offset, count(*)::BIGINT as messages,
        count(*) filter (where value is null)::BIGINT as tombstones,
-       min("timestamp") as min_timestamp, max("timestamp") as max_timestamp
+       min("timestamp") at time zone 'UTC' as min_timestamp, max("timestamp") at time zone 'UTC' as max_timestamp
 from {LOGS_UNION_SQL} l
 group by topic, "partition"
 """
@@ -100,7 +101,7 @@ group by topic, "partition"
 LATEST_COMMITS_SQL = """
 select group_id, topic, "partition",
        arg_max("offset", (committed_at, "offset")) as "offset",
-       max(committed_at) as committed_at, count(*)::BIGINT as commits
+       max(committed_at) at time zone 'UTC' as committed_at, count(*)::BIGINT as commits
 from offset_commits
 group by group_id, topic, "partition"
 """
@@ -122,7 +123,7 @@ with cur as ({LATEST_COMMITS_SQL}),
      s as (select p."partition",
                   case when cur."offset" between p.first_offset and p.end_offset then cur."offset" else p.end_offset end as start_offset
            from p left join cur on cur.group_id = 'hash-writer' and cur.topic = 'product' and cur."partition" = p."partition")
-select l."partition", l."offset", l."timestamp", l.value
+select l."partition", l."offset", l."timestamp" at time zone 'UTC' as "timestamp", l.value
 from product_log l join s on s."partition" = l."partition"
 where l.topic = 'product' and l."offset" >= s.start_offset
 """

@@ -256,7 +256,7 @@ def index_bulk_requests(spark: SparkSession, base: str) -> DataFrame:
 REPLAY_METRICS_FROM_TIME_SQL = """
 with s as (select "partition", min("offset") as start_offset from metric_log
            where topic = 'node-metrics' and "timestamp" >= timestamptz '2024-03-08 00:00:00+00' group by all)
-select l."partition", l."offset", l."timestamp", l.value
+select l."partition", l."offset", l."timestamp" at time zone 'UTC' as "timestamp", l.value
 from metric_log l join s on s."partition" = l."partition"
 where l.topic = 'node-metrics' and l."offset" >= s.start_offset
 """

@@ -190,7 +190,7 @@ WORD_FIRST_SEEN_SQL = """
 with t as (select distinct line_no, received_at,
                   unnest(regexp_extract_all(lower(replace(value, 'İ', 'i' || chr(775))), '[a-z0-9_]+')) as word
            from text_lines)
-select word, min(line_no) as first_line_no, arg_min(received_at, line_no) as first_received_at,
+select word, min(line_no) as first_line_no, arg_min(received_at, line_no) at time zone 'UTC' as first_received_at,
        count(*)::BIGINT as lines
 from t group by word
 """
