@@ -269,3 +269,37 @@ def read_metrics(
     from kelpflow.sources.logs import read_topic
 
     return decoded(read_topic(spark, bootstrap_servers, topic, start_ms), on_error, ("broker_timestamp",))
+
+
+SILENCE_MS = 10 * 60 * 1000
+
+
+def metric_reporting_gaps(spark: SparkSession, base: str, silence_ms: int = SILENCE_MS) -> DataFrame:
+    """Silences: two consecutive messages of a host more than ``silence_ms`` apart by payload time.
+
+    Messages are decoded rows of both topics with host_ip and timestamp,
+    ordered per host by (timestamp, topic, partition, offset); a host sending
+    a tenth of all messages is split over time ranges. One row per gap:
+    host_ip, the two messages' positions, their times and the gap in ms.
+    """
+    from kelpflow.operators.sequence import with_previous
+
+    raw = log(spark, base)
+    bounds = bucket_bounds(raw.select(F.unix_millis("timestamp").alias("ms")), "ms")
+    msgs = decoded(raw).select(
+        F.col("tags")["host_ip"].alias("host_ip"), "timestamp", "topic", "partition", "offset"
+    ).where(F.col("host_ip").isNotNull() & F.col("timestamp").isNotNull())
+    paired = with_previous(msgs, ["timestamp", "topic", "partition", "offset"], ["host_ip"], ["timestamp", "topic", "partition", "offset"], bounds=bounds)
+    gap = F.col("timestamp") - F.col("previous_timestamp")
+    return paired.where(gap > silence_ms).select(
+        "host_ip",
+        F.col("previous_topic").alias("before_topic"),
+        F.col("previous_partition").alias("before_partition"),
+        F.col("previous_offset").alias("before_offset"),
+        F.col("previous_timestamp").alias("before_ms"),
+        F.col("topic").alias("after_topic"),
+        F.col("partition").alias("after_partition"),
+        F.col("offset").alias("after_offset"),
+        F.col("timestamp").alias("after_ms"),
+        gap.alias("gap_ms"),
+    )

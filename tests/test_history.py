@@ -58,3 +58,23 @@ def test_high_usage_pairs_against_loop(spark, sf001):
                 want.add((h, a[1], a[2], b[1], b[2]))
     got = {(r.host_ip, r.first_partition, r.first_offset, r.second_partition, r.second_offset) for r in M.metric_high_usage_pairs(spark, sf001).collect()}
     assert got == want and len(want) > 0
+
+
+def test_reporting_gaps_against_loop(spark, sf001):
+    d = M.decoded(M.log(spark, sf001)).select(
+        F.col("tags")["host_ip"].alias("h"), "timestamp", "topic", "partition", "offset"
+    ).where("h is not null and timestamp is not null")
+    by_host = collections.defaultdict(list)
+    for r in d.collect():
+        by_host[r.h].append((r.timestamp, r.topic, r.partition, r.offset))
+    want = set()
+    for h, rs in by_host.items():
+        rs.sort()
+        for a, b in zip(rs, rs[1:]):
+            if b[0] - a[0] > M.SILENCE_MS:
+                want.add((h, a[2], a[3], b[2], b[3], b[0] - a[0]))
+    got = {
+        (r.host_ip, r.before_partition, r.before_offset, r.after_partition, r.after_offset, r.gap_ms)
+        for r in M.metric_reporting_gaps(spark, sf001).collect()
+    }
+    assert got == want
