@@ -101,10 +101,17 @@ def with_parsed_json(df: DataFrame, value_col: str, prefix: str = "_j") -> tuple
     return step3, parsed
 
 
-def with_members(df: DataFrame, root: Column, names: list[str], prefix: str = "_m") -> DataFrame:
-    """Add ``<prefix>_<name>`` (member VARIANT) and ``<prefix>s_<name>`` (its schema) per name."""
+def with_members(
+    df: DataFrame, root: Column, names: list[str], prefix: str = "_m", schemas: list[str] | None = None
+) -> DataFrame:
+    """Add ``<prefix>_<name>`` (member VARIANT) per name and ``<prefix>s_<name>`` (its schema).
+
+    ``schemas`` limits the schema columns to the named members; a schema walks
+    the whole value, which matters for large objects.
+    """
     step = df.withColumns({f"{prefix}_{n}": member(root, n) for n in names})
-    return step.withColumns({f"{prefix}s_{n}": F.schema_of_variant(F.col(f"{prefix}_{n}")) for n in names})
+    wanted = names if schemas is None else schemas
+    return step.withColumns({f"{prefix}s_{n}": F.schema_of_variant(F.col(f"{prefix}_{n}")) for n in wanted})
 
 
 def kind_of_schema(v: Column, s: Column) -> Column:

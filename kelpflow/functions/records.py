@@ -84,12 +84,14 @@ def decode_metric_values(logs: DataFrame, value_col: str = "value") -> DataFrame
     strings).
     """
     parsed_df, p = with_parsed_json(logs, value_col)
-    df = with_members(parsed_df, p.root, METRIC_COLUMNS)
+    df = with_members(parsed_df, p.root, METRIC_COLUMNS, schemas=["name", "timestamp", "tags"])
     name, name_ok = string_member(*_m("name"))
     ts, ts_ok = integer_member(*_m("timestamp"), 64, "-?")
-    fields_v, fields_s = _m("fields")
+    fields_v = F.col("_m_fields")
     tags_v, tags_s = _m("tags")
-    fields_ok = fields_v.isNull() | (fields_s == "VOID") | fields_s.startswith("OBJECT")
+    # An object is exactly what converts to a map; no need to walk its schema.
+    fields_map = F.try_variant_get(fields_v, "$", "map<string,variant>")
+    fields_ok = fields_v.isNull() | F.is_variant_null(fields_v) | fields_map.isNotNull()
     tag_values = F.try_variant_get(tags_v, "$", "map<string,variant>")
     tags_ok = tags_v.isNull() | (tags_s == "VOID") | (
         tags_s.startswith("OBJECT")
@@ -109,7 +111,7 @@ def decode_metric_values(logs: DataFrame, value_col: str = "value") -> DataFrame
             "reason": reason,
             "name": name,
             "timestamp_ms": ts,
-            "fields": F.try_variant_get(fields_v, "$", "map<string,variant>"),
+            "fields": fields_map,
             "tags": F.try_variant_get(tags_v, "$", "map<string,string>"),
         }
     )
