@@ -124,18 +124,25 @@ group by stream, w
 
 
 def running_reduce_user_function(spark: SparkSession, base: str) -> DataFrame:
-    """A per-word running fold with a Python reduce function: the shipped doubling reducer.
-
-    Each token is (word, 1) and the reducer returns acc + acc in 32 bits, so
-    the output equals word_reduce; any ``f(acc, value)`` can be passed to
-    ``running_reduce`` the same way.
+    """A per-word running fold with a Python reduce function: (line_no, position, word, value).
+
+    Each token is (word, 1) and the user function is integer addition. Being
+    associative, it is folded by ranges of line_no, so a word holding a large
+    share of all tokens is spread over many tasks; the result equals
+    word_running_count. A function that is not associative, such as the
+    shipped doubling reducer, goes through ``operators.fold.running_reduce``
+    instead, which folds each word in one task.
     """
-    from pyspark.sql.types import IntegerType
+    import operator
+
+    from pyspark.sql.types import LongType
 
-    from kelpflow.operators.fold import doubling_reducer, running_reduce
+    from kelpflow.operators.fold import running_reduce_associative
 
-    toks = tokens_of(lines(spark, base)).withColumn("one", F.lit(1))
-    folded = running_reduce(toks, ["word"], ["line_no", "position"], "one", doubling_reducer, IntegerType(), "value")
+    text = lines(spark, base)
+    bounds = bucket_bounds(text, "line_no", LINES_PER_BUCKET)
+    toks = tokens_of(text).withColumn("one", F.lit(1).cast("long"))
+    folded = running_reduce_associative(toks, ["word"], ["line_no", "position"], "one", operator.add, LongType(), "value", bounds=bounds)
     return folded.select("line_no", "position", "word", "value")
 
 

@@ -2,6 +2,8 @@
 
 import collections
 
+from pyspark.sql import functions as F
+
 import duckdb
 import pytest
 
@@ -162,3 +164,40 @@ def test_stream_running_reduce_equals_batch(spark, sf0001, scratch):
     drain(to_files(out, os.path.join(scratch, "o"), os.path.join(scratch, "c")))
     got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "o")).select("line_no", "position", "word", "value").collect())
     assert got == sorted(tuple(r) for r in W.word_reduce(spark, sf0001).collect())
+
+
+@pytest.mark.parametrize("per_bucket", [1, 4, 1000])
+def test_associative_fold_matches_loop(spark, per_bucket):
+    import operator
+
+    from pyspark.sql.types import LongType, StringType
+
+    from kelpflow.operators.fold import running_reduce, running_reduce_associative
+
+    rows = [(k, t, (t * 5 + len(k)) % 9) for k in ("hot", "a", "b") for t in range(40 if k == "hot" else 5)]
+    df = spark.createDataFrame(rows, "k string, t long, v long")
+    got = {(r.k, r.t): r.value for r in running_reduce_associative(df, ["k"], ["t"], "v", operator.add, LongType(), rows_per_bucket=per_bucket).collect()}
+    seq = {(r.k, r.t): r.value for r in running_reduce(df, ["k"], ["t"], "v", operator.add, LongType()).collect()}
+    acc, want = collections.Counter(), {}
+    for k, t, v in sorted(rows):
+        acc[k] += v
+        want[(k, t)] = acc[k]
+    assert got == want == seq
+    words = df.withColumn("s", df.k.substr(1, 1))
+    cat = running_reduce_associative(words, ["k"], ["t"], "s", lambda a, b: a + b, StringType(), rows_per_bucket=per_bucket)
+    assert {(r.k, r.t): r.value for r in cat.collect()}[("hot", 39)] == "h" * 40
+
+
+def test_user_function_query_and_doubling_fold(spark, sf0001):
+    from pyspark.sql.types import IntegerType
+
+    from kelpflow.operators.fold import doubling_reducer, running_reduce
+
+    got = {(r.line_no, r.position, r.word, r.value) for r in W.running_reduce_user_function(spark, sf0001).collect()}
+    want = {(r.line_no, r.position, r.word, r["count"]) for r in W.word_running_count(spark, sf0001).collect()}
+    assert got == want
+    toks = tokens_of(W.lines(spark, sf0001)).withColumn("one", F.lit(1))
+    doubled = running_reduce(toks, ["word"], ["line_no", "position"], "one", doubling_reducer, IntegerType())
+    assert {tuple(r) for r in doubled.select("line_no", "position", "word", "value").collect()} == {
+        tuple(r) for r in W.word_reduce(spark, sf0001).collect()
+    }
