@@ -10,6 +10,7 @@ from kelpflow.functions import events as ev
 from kelpflow.operators.sequence import match_sequence
 from kelpflow.plans import events as E
 
+# Event lines made up for the test, including deliberately malformed ones.
 FIXTURE = [
     (0, "42,a"), (1, "42,b"), (2, "10,c"), (3, "42,d"), (4, "9,e"), (5, "11,f"), (6, "42,g"),
     (7, ""), (8, "1,x,y"), (9, "42,"), (10, "15,h,,"), (11, "42,i"),

@@ -31,6 +31,8 @@ def reasons(df):
     return [r.reason for r in df.orderBy("offset").collect()]
 
 
+# Every payload below is made up for the test, including the deliberately broken
+# JSON, the invalid UTF-8 bytes and the student names and passwords.
 METRIC_CASES = [
     ('{"fields":{"init":27244873.0,"used_percent":90.0},"name":"mem","tags":{"cluster":"demo","host_ip":"192.0.2.，1"},"timestamp":1704067200000}', None),
     (None, "tombstone"),

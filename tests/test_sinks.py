@@ -69,6 +69,7 @@ def test_hash_last_write(spark, scratch):
 
 
 def test_jdbc_round_trip(spark):
+    # Rows made up for the test; the passwords are not real.
     url = f"jdbc:derby:memory:kelpflow{uuid.uuid4().hex[:8]};create=true"
     rows = spark.createDataFrame(
         [(1, " a\t", "p1", None), (2, "b", None, 20), (None, "c", "p3", 30), (4, "\r\nd", "p4", 40)],

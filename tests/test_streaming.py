@@ -67,6 +67,7 @@ def test_totals_and_reduce_streams(spark, sf0001, scratch):
 
 
 def test_alert_streams_carry_pending_event(spark, scratch):
+    # Event lines made up for the test.
     rows = [(0, "a", "42,a"), (1, "a", "42,b"), (2, "b", "42,x"), (3, "a", "10,c"), (4, "b", "11,y"),
             (5, "a", "42,d"), (6, "a", "9,e"), (7, "b", "42,z"), (8, "a", "11,f"), (9, "b", "15,h,,")]
     df = spark.createDataFrame(rows, "seq long, stream string, value string").withColumn(
