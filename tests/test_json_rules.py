@@ -131,3 +131,33 @@ def test_reasons_match_rules(spark, data_root, folder, table, decoder, rule):
     want = {(r.topic, r.partition, r.offset): rule(None if r.value is None else bytes(r.value)) for r in rows}
     diff = {k: (got.get(k), want[k]) for k in want if got.get(k) != want[k]}
     assert not diff, list(diff.items())[:5]
+
+
+def strip_nulls(v):
+    if isinstance(v, dict):
+        return {k: strip_nulls(x) for k, x in v.items() if x is not None}
+    if isinstance(v, list):
+        return [strip_nulls(x) for x in v]
+    return v
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_index_documents_match_payloads(spark, data_root, folder):
+    from kelpflow.plans import metrics as M
+
+    base = os.path.join(data_root, folder)
+    docs = {(r.partition, r.offset): (r["index"], json.loads(r.document)) for r in M.metrics_to_index(spark, base).collect()}
+    logs = spark.read.parquet(os.path.join(base, "metric_log.parquet")).where("topic = 'node-metrics'").collect()
+    want = {}
+    for r in logs:
+        if r.value is None or metric_reason(bytes(r.value)) is not None:
+            continue
+        obj = json.loads(bytes(r.value).decode("utf-8"))
+        doc = {k: obj[k] for k in ("fields", "name", "tags", "timestamp") if obj.get(k) is not None}
+        if "timestamp" in doc:
+            doc["timestamp"] = int(doc["timestamp"])
+        name = obj.get("name")
+        want[(r.partition, r.offset)] = ("metrics_" + (name if name is not None else "null"), strip_nulls(doc))
+    assert docs.keys() == want.keys()
+    bad = [k for k in want if docs[k] != want[k]]
+    assert not bad, [(docs[k], want[k]) for k in bad[:3]]
