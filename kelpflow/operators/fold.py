@@ -30,6 +30,8 @@ def running_reduce(
 ) -> DataFrame:
     """All input columns plus ``out_col``: the key's accumulator after each row."""
     keys = list(key)
+    if not keys:
+        raise ValueError("running_reduce needs at least one key column")
     schema = StructType([*df.schema.fields, StructField(out_col, value_type)])
 
     def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -37,8 +39,7 @@ def running_reduce(
         acc = None
         for pdf in batches:
             out = []
-            key_rows = zip(*[pdf[k] for k in keys]) if keys else iter(lambda: (), None)
-            for k, v in zip(key_rows, pdf[value_col]):
+            for k, v in zip(zip(*[pdf[k] for k in keys]), pdf[value_col]):
                 if k != current:
                     current, acc = k, v
                 else:
