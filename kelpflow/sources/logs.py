@@ -105,3 +105,15 @@ def resume_from_commits(log: DataFrame, commits: DataFrame, group_id: str, topic
     )
     return topic_log.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
 
+
+
+def next_commits(read: DataFrame, group_id: str, committed_at: Column, metadata: str | None = None) -> DataFrame:
+    """The commits a group writes after processing ``read``: per (topic, partition), the largest offset read + 1.
+
+    Appending these rows to the commit table moves the group's resume point
+    past everything it has written.
+    """
+    return read.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("offset")).select(
+        F.lit(group_id).alias("group_id"), "topic", "partition", "offset",
+        committed_at.alias("committed_at"), F.lit(metadata).cast("string").alias("metadata"),
+    )

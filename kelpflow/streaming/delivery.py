@@ -148,3 +148,29 @@ def latest_version(spark: SparkSession, table_path: str, below: int | None = Non
             if below is None or v < below:
                 versions.append(v)
     return max(versions) if versions else None
+
+
+def republish_metrics(
+    logs: DataFrame, checkpoint: str, topic: str = "metrics-clean", bootstrap_servers: str | None = None,
+    path: str | None = None, on_error: str = "drop", available_now: bool = False,
+) -> StreamingQuery:
+    """Re-encode every valid metric message as canonical JSON with no key.
+
+    With ``bootstrap_servers`` the records go to ``topic`` (Kafka connector
+    needed); otherwise they are appended exactly once as files under ``path``.
+    """
+    from kelpflow.functions.records import metric_document
+    from kelpflow.plans.metrics import decoded
+
+    d = decoded(logs, on_error)
+    records = d.select(
+        F.lit(topic).alias("topic"),
+        F.lit(None).cast("binary").alias("key"),
+        metric_document(F.col("name"), F.col("timestamp"), F.col("fields"), F.col("tags")).alias("value"),
+    )
+    w = records.writeStream.option("checkpointLocation", checkpoint)
+    if bootstrap_servers:
+        w = w.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+    else:
+        w = w.format("parquet").option("path", path)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()

@@ -75,3 +75,33 @@ def test_topic_to_table_stream(spark, sf0001, scratch):
     want = sorted(tuple(r) for r in S.topic_to_table(spark, sf0001).collect())
     assert got == want
     assert spark.read.parquet(f"{scratch}/rej").count() == S.student_message_rejects(spark, sf0001).count()
+
+
+def test_republish_stream_and_commit_cycle(spark, sf0001, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from kelpflow.plans import logs as L
+    from kelpflow.sources.logs import next_commits, resume_from_commits
+
+    out = f"{scratch}/clean"
+    drain(D.republish_metrics(stream_table(spark, sf0001, "metric_log", 1), f"{scratch}/ckpt", path=out, available_now=True))
+    got = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in spark.read.parquet(out).collect())
+    want = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in M.republish_clean_metrics(spark, sf0001).collect())
+    assert got == want
+
+    log = spark.read.parquet(f"{sf0001}/product_log.parquet")
+    commits = L.commits(spark, sf0001)
+    first = resume_from_commits(log, commits, "hash-writer", "product")
+    later = F.lit(dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc))
+    updated = commits.unionByName(next_commits(first, "hash-writer", later).select(*commits.columns))
+    assert first.count() > 0
+    assert resume_from_commits(log, updated, "hash-writer", "product").count() == 0
+
+
+def test_merge_writes_new_version(spark, sf0001):
+    merged = S.students_merge_into_table(spark, sf0001)
+    target = S.table_dump(spark, sf0001).distinct()
+    want = sorted(tuple(r) for r in S.merge_into(target, S.students_upsert_by_id(spark, sf0001)).collect())
+    assert sorted(tuple(r) for r in merged.collect()) == want
