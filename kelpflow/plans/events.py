@@ -116,3 +116,73 @@ def sequence_alert_counts_by_stream(spark: SparkSession, base: str) -> DataFrame
         F.min("second_seq").alias("first_alert_seq"),
         F.max("second_seq").alias("last_alert_seq"),
     )
+
+
+def _events_sql() -> str:
+    from kelpflow.functions.digits import _FROM, _TO
+
+    digits_from = _FROM.replace("'", "''")
+    return f"""
+with split as (
+  select seq, stream, value, string_split(regexp_replace(value, ',+$', ''), ',') as f from event_lines
+), typed as (
+  select seq, stream, value, f,
+         case when regexp_full_match(f[1], '[+-]?\\p{{Nd}}+')
+              then try_cast(translate(f[1], '{digits_from}', '{_TO}') as INTEGER) end as id
+  from split
+), classified as (
+  select seq, stream, value, id, f[2] as name,
+         case when value is null or value = '' then 'empty'
+              when len(f) <> 2 then 'field_count'
+              when id is null then 'bad_id' end as reason
+  from typed
+)"""
+
+
+# DuckDB statements stating the event jobs' results over a view named event_lines.
+# Digits of every script are mapped to ASCII with the same rule-built table the
+# jobs use.
+PARSE_EVENT_LINES_SQL = _events_sql() + """
+select seq, stream, id, name from classified where reason is null
+"""
+
+EVENT_LINE_REJECTS_SQL = _events_sql() + """
+select seq, stream, value, reason from classified where reason is not null
+"""
+
+EVENT_ID_COUNTS_SQL = _events_sql() + """
+select stream, id, count(*)::BIGINT as events, min(seq) as first_seq, max(seq) as last_seq
+from classified where reason is null group by stream, id
+"""
+
+_PAIRS_SQL = _events_sql() + """
+, ev as (select * from classified where reason is null), nx as (
+  select KEY_COL seq as first_seq, id as first_id, name as first_name,
+         lead(seq) over w as second_seq, lead(id) over w as second_id, lead(name) over w as second_name
+  from ev window w as (PARTITION order by seq)
+)
+select * from nx where first_id = 42 and second_id >= 10
+"""
+
+MATCH_EVENT_PAIRS_SQL = _PAIRS_SQL.replace("KEY_COL", "").replace("PARTITION", "")
+MATCH_EVENT_PAIRS_BY_STREAM_SQL = _PAIRS_SQL.replace("KEY_COL", "stream,").replace("PARTITION", "partition by stream")
+
+SEQUENCE_ALERTS_SQL = f"""
+select first_seq, second_seq,
+       first_id::VARCHAR || ',' || first_name || chr(10) || second_id::VARCHAR || ',' || second_name as alert
+from ({MATCH_EVENT_PAIRS_SQL}) p
+"""
+
+SEQUENCE_ALERT_COUNTS_BY_STREAM_SQL = f"""
+select stream, count(*)::BIGINT as alerts, min(second_seq) as first_alert_seq, max(second_seq) as last_alert_seq
+from ({MATCH_EVENT_PAIRS_BY_STREAM_SQL}) p group by stream
+"""
+
+MATCH_EVENT_TRIPLES_SQL = _events_sql() + """
+, ev as (select * from classified where reason is null), nx as (
+  select seq as first_seq, id as a, lead(seq) over w as second_seq, lead(id) over w as b,
+         lead(seq, 2) over w as third_seq, lead(id, 2) over w as c
+  from ev window w as (order by seq)
+)
+select first_seq, second_seq, third_seq from nx where a = 42 and b >= 10 and c = 42
+"""
