@@ -186,3 +186,17 @@ MATCH_EVENT_TRIPLES_SQL = _events_sql() + """
 )
 select first_seq, second_seq, third_seq from nx where a = 42 and b >= 10 and c = 42
 """
+
+SEQUENCE_ALERTS_BY_STREAM_SQL = f"""
+select stream, first_seq, second_seq,
+       first_id::VARCHAR || ',' || first_name || chr(10) || second_id::VARCHAR || ',' || second_name as alert
+from ({MATCH_EVENT_PAIRS_BY_STREAM_SQL}) p
+"""
+
+# The landed event table: parsed events with their landing time and its UTC day.
+EVENTS_TO_TABLE_SQL = _events_sql() + """
+select c.seq, c.stream, e.received_at at time zone 'UTC' as received_at, c.id, c.name,
+       (e.received_at at time zone 'UTC')::DATE as day
+from classified c join event_lines e on e.seq = c.seq
+where c.reason is null
+"""

@@ -137,3 +137,10 @@ where value is not null
 group by topic, value
 having count(*) >= 2
 """
+
+# The archive of the three logs: every message once, with the UTC day of its broker time.
+ARCHIVE_TOPICS_SQL = """
+select topic, "partition", "offset", "timestamp" at time zone 'UTC' as "timestamp", "timestampType", key, value,
+       ("timestamp" at time zone 'UTC')::DATE as day
+from (select * from metric_log union all select * from student_log union all select * from product_log) l
+"""

@@ -201,3 +201,27 @@ select word, min(line_no) as first_line_no, arg_min(received_at, line_no) at tim
        count(*)::BIGINT as lines
 from t group by word
 """
+
+# DuckDB statements stating tokenize_lines', word_running_count's and word_reduce's results.
+_TOKENS_SQL = """
+select line_no, (generate_subscripts(w, 1) - 1)::INTEGER as position, unnest(w) as word
+from (select line_no, regexp_extract_all(lower(replace(value, 'İ', 'i' || chr(775))), '[a-z0-9_]+') as w
+      from text_lines)
+"""
+
+TOKENIZE_LINES_SQL = _TOKENS_SQL
+
+WORD_RUNNING_COUNT_SQL = f"""
+select line_no, position, word, row_number() over (partition by word order by line_no, position)::BIGINT as count
+from ({_TOKENS_SQL}) t
+"""
+
+WORD_REDUCE_SQL = f"""
+select line_no, position, word,
+       (case when count <= 31 then (1::BIGINT << (count - 1)::INTEGER) when count = 32 then -2147483648 else 0 end)::INTEGER as value
+from ({WORD_RUNNING_COUNT_SQL}) r
+"""
+
+RUNNING_REDUCE_USER_FUNCTION_SQL = f"""
+select line_no, position, word, count as value from ({WORD_RUNNING_COUNT_SQL}) r
+"""
