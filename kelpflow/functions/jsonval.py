@@ -114,19 +114,6 @@ def with_members(
     return step.withColumns({f"{prefix}s_{n}": F.schema_of_variant(F.col(f"{prefix}_{n}")) for n in wanted})
 
 
-def kind_of_schema(v: Column, s: Column) -> Column:
-    """JSON type from a VARIANT and its precomputed schema; SQL null when absent."""
-    return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(s == "VOID", "null")
-        .when(s.startswith("OBJECT"), "object")
-        .when(s.startswith("ARRAY"), "array")
-        .when(s == "STRING", "string")
-        .when(s == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
-
-
 def member(root: Column, name: str) -> Column:
     """The named member of an object as a VARIANT; SQL null when absent."""
     return F.try_variant_get(root, f'$["{name}"]', "variant")
@@ -146,11 +133,6 @@ def kind(v: Column) -> Column:
     )
 
 
-def absent(v: Column) -> Column:
-    """Missing or JSON null."""
-    return v.isNull() | (F.schema_of_variant(v) == "VOID")
-
-
 def integer_member(v: Column, s: Column, bits: int, sign: str = "[+-]?") -> tuple[Column, Column]:
     """(value, ok) for a member that must be a JSON integer or a string of digits.
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from kelpflow.functions.jsonval import (
     integer_member,
-    kind_of_schema,
     string_member,
     strip_null_members,
     value_text,

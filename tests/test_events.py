@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from kelpflow.functions import events as ev
