@@ -78,3 +78,19 @@ def test_reporting_gaps_against_loop(spark, sf001):
         for r in M.metric_reporting_gaps(spark, sf001).collect()
     }
     assert got == want
+
+
+def test_heavy_hitter_bounds(spark, sf001):
+    hosts = collections.Counter(
+        r.h for r in M.decoded(M.log(spark, sf001)).select(F.col("tags")["host_ip"].alias("h")).collect() if r.h is not None
+    )
+    ids = collections.Counter(r.id for r in P.counted(P.log(spark, sf001)).select("id").collect())
+    for exact, got_df, key in ((hosts, M.hot_hosts_approx(spark, sf001), "host_ip"), (ids, P.hot_products_approx(spark, sf001), "id")):
+        n = sum(exact.values())
+        got = {r[key]: r.estimate for r in got_df.collect()}
+        assert len(got) <= 20
+        for k, c in exact.items():
+            if c > 0.02 * n:
+                assert k in got
+        for k, e in got.items():
+            assert exact[k] >= 0.01 * n and abs(exact[k] - e) <= 0.001 * n
