@@ -27,29 +27,16 @@ def _prune(counts: pd.Series, k: int) -> pd.Series:
 
 def _summary_fn(k: int):
     def summarise(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
         counts = pd.Series(dtype="int64")
         total = 0
-        for batch in batches:
-            keys = batch.column(0)
+        for pdf in batches:
+            keys = pdf["_key"]
             total += len(keys)
-            vc = pc.value_counts(keys)  # counted in Arrow's C++ kernels
-            batch_counts = pd.Series(
-                vc.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                index=vc.field("values").to_pylist(),
-            )
-            counts = counts.add(batch_counts, fill_value=0).astype("int64")
+            counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
             counts = _prune(counts, k)
-        keys_out = list(counts.index) + [None]
-        yield pa.RecordBatch.from_pydict(
-            {
-                "_key": keys_out,
-                "_n": list(counts.to_numpy(dtype="int64")) + [0],
-                "_total": [0] * len(counts) + [total],
-            }
-        )
+        out = pd.DataFrame({"_key": list(counts.index), "_n": counts.to_numpy(dtype="int64"), "_total": 0})
+        tail = pd.DataFrame({"_key": [None], "_n": [0], "_total": [total]})
+        yield pd.concat([out, tail], ignore_index=True)
 
     return summarise
 
@@ -75,7 +62,7 @@ def heavy_hitters(
     schema = StructType(
         [StructField("_key", key_type), StructField("_n", LongType()), StructField("_total", LongType())]
     )
-    parts = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).mapInArrow(_summary_fn(k), schema)
+    parts = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).mapInPandas(_summary_fn(k), schema)
     # At most (tasks x k) rows, each task's summary being bounded by k.
     merged = parts.groupBy("_key").agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total")).cache()
     total = merged.agg(F.sum("_total")).first()[0] or 0
