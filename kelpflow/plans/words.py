@@ -67,7 +67,7 @@ def running_word_counts(text_lines: DataFrame, lines_per_bucket: int = LINES_PER
 
 def word_running_count(spark: SparkSession, base: str) -> DataFrame:
     """For every token, the running total of its word in (line_no, position) order."""
-    return running_word_counts(lines(spark, base))
+    return running_word_counts(lines(spark, base)).select("line_no", "position", "word", "count")
 
 
 def word_reduce(spark: SparkSession, base: str) -> DataFrame:
