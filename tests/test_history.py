@@ -94,3 +94,33 @@ def test_heavy_hitter_bounds(spark, sf001):
                 assert k in got
         for k, e in got.items():
             assert exact[k] >= 0.01 * n and abs(exact[k] - e) <= 0.001 * n
+
+
+def test_quantiles_and_distinct_hosts(spark, sf001):
+    import math
+
+    vals = collections.defaultdict(list)
+    for r in M.metric_field_values(spark, sf001).where("value_type = 'number'").select("name", "field", "value_double").collect():
+        vals[(r.name, r.field)].append(r.value_double)
+    got = {(r.name, r.field): r for r in M.metric_field_quantiles_approx(spark, sf001).collect()}
+    assert got.keys() == vals.keys()
+
+    def nearest_rank(xs, q):
+        q = min(max(q, 0.0), 1.0)
+        return xs[max(0, math.ceil(q * len(xs)) - 1)]
+
+    for k, xs in vals.items():
+        xs.sort()
+        r = got[k]
+        assert r["values"] == len(xs)
+        for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
+            assert nearest_rank(xs, q - 0.01) <= v <= nearest_rank(xs, q + 0.01)
+
+    hosts = collections.defaultdict(set)
+    for r in M.decode_metrics(spark, sf001).select("name", F.col("tags")["host_ip"].alias("h")).collect():
+        if r.name is not None and r.h is not None:
+            hosts[r.name].add(r.h)
+    est = {r.name: r.hosts for r in M.metric_hosts_approx(spark, sf001).collect()}
+    assert est.keys() == hosts.keys()
+    for n, hs in hosts.items():
+        assert abs(est[n] - len(hs)) <= (1 if len(hs) < 50 else 0.02 * len(hs))
