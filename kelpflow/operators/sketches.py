@@ -81,7 +81,13 @@ def heavy_hitters(
         .select(F.col("_key").alias(key), (F.col("_n") - F.lit(cut)).alias(name))
         .where((F.col(name) > 0) & (F.col(name) >= F.lit(floor)))
     )
-    return ranked.orderBy(F.col(name).desc(), F.col(key)).limit(max_rows)
+    # The answer is at most max_rows rows; it is computed now so that the
+    # summaries can be released from the cache.
+    top = ranked.orderBy(F.col(name).desc(), F.col(key)).limit(max_rows)
+    result = top.collect()
+    schema = top.schema
+    merged.unpersist()
+    return df.sparkSession.createDataFrame(result, schema)
 
 
 def approx_distinct(c: Column, rsd: float = 0.005) -> Column:
