@@ -144,3 +144,31 @@ select topic, "partition", "offset", "timestamp" at time zone 'UTC' as "timestam
        ("timestamp" at time zone 'UTC')::DATE as day
 from (select * from metric_log union all select * from student_log union all select * from product_log) l
 """
+
+
+def resume_and_commit(
+    spark: SparkSession, base: str, output: str, commits_table: str, group_id: str = "hash-writer", topic: str = "product"
+) -> int:
+    """Read what the group resumes with, write it to ``output``, then append the new commits.
+
+    Commits are written only after the batch is stored, so a failure in
+    between re-reads the batch on the next run (at least once) instead of
+    losing it. ``commits_table`` is a folder of commit rows read together
+    with the stored commit history. Returns the number of messages read.
+    """
+    import datetime as dt
+
+    from kelpflow.sources.logs import next_commits
+
+    history = commits(spark, base)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(commits_table)
+    if jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath):
+        history = history.unionByName(spark.read.parquet(commits_table))
+    batch = resume_from_commits(read_table(spark, base, "product_log"), history, group_id, topic)
+    batch.write.mode("append").parquet(output)
+    # The stored log is fixed, so reading the batch again gives the same rows.
+    n = batch.count()
+    if n:
+        now = F.lit(dt.datetime.now(dt.timezone.utc))
+        next_commits(batch, group_id, now).select(*history.columns).write.mode("append").parquet(commits_table)
+    return n

@@ -105,3 +105,13 @@ def test_merge_writes_new_version(spark, sf0001):
     target = S.table_dump(spark, sf0001).distinct()
     want = sorted(tuple(r) for r in S.merge_into(target, S.students_upsert_by_id(spark, sf0001)).collect())
     assert sorted(tuple(r) for r in merged.collect()) == want
+
+
+def test_resume_then_commit_reads_each_message_once(spark, sf0001, scratch):
+    from kelpflow.plans import logs as L
+
+    out, commits = f"{scratch}/read", f"{scratch}/commits"
+    first = L.resume_and_commit(spark, sf0001, out, commits)
+    assert first == L.resume_from_committed_offsets(spark, sf0001).count() and first > 0
+    again = L.resume_and_commit(spark, sf0001, f"{scratch}/read2", commits)
+    assert again == 0
