@@ -75,7 +75,7 @@ def _segments(keys: list[str], value_col: str, func, seeded: bool, out_col: str
             seg_cols = [pdf[k] for k in keys] + [pdf["_bucket"]]
             seeds = zip(pdf["_has_seed"], pdf["_seed"]) if seeded else None
             out = []
-            for i, (seg, v) in enumerate(zip(zip(*seg_cols), pdf[value_col])):
+            for seg, v in zip(zip(*seg_cols), pdf[value_col]):
                 seed = next(seeds) if seeds is not None else (False, None)
                 if seg != current:
                     if current is not None and out_col is None:
