@@ -1,9 +1,10 @@
-"""Metric, product and student jobs against plain Python over the stored logs (sf0.01)."""
+"""Metric, product and student jobs against plain Python over the stored logs (sf0.01 and the odd tables)."""
 
 import collections
 import datetime as dt
 import json
 import math
+import os
 import re
 
 import pytest
@@ -35,6 +36,11 @@ def utc(ts):
     return ts.replace(tzinfo=dt.timezone.utc) if ts.tzinfo is None else ts
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
 def metric_rows(spark, sf001):
     out = []
