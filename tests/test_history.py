@@ -1,7 +1,9 @@
 """Price history, latest values and consecutive readings against plain Python over decoded rows."""
 
 import collections
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kelpflow.operators.sequence import with_previous
@@ -9,6 +11,11 @@ from kelpflow.plans import metrics as M
 from kelpflow.plans import products as P
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def sf001(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 def test_price_history_against_loop(spark, sf001):
     rows = [tuple(r) for r in P.counted(P.log(spark, sf001)).select("id", "timestamp", "partition", "offset", "price").collect()]
     by_id = collections.defaultdict(list)
@@ -57,7 +64,9 @@ def test_high_usage_pairs_against_loop(spark, sf001):
             if a[3] >= 90 and b[3] >= 90:
                 want.add((h, a[1], a[2], b[1], b[2]))
     got = {(r.host_ip, r.first_partition, r.first_offset, r.second_partition, r.second_offset) for r in M.metric_high_usage_pairs(spark, sf001).collect()}
-    assert got == want and len(want) > 0
+    assert got == want
+    if sf001.endswith("sf0.01"):
+        assert len(want) > 0
 
 
 def test_reporting_gaps_against_loop(spark, sf001):
