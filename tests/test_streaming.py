@@ -128,3 +128,15 @@ def test_stream_triples_across_batches(spark, scratch):
     got = sorted((r.s0_seq, r.s1_seq, r.s2_seq) for r in spark.read.parquet(os.path.join(scratch, "o")).collect())
     want = [(a, a + 1, a + 2) for a in range(len(ids) - 2) if ids[a] == 42 and ids[a + 1] >= 10 and ids[a + 2] == 42]
     assert got == want
+
+
+def test_archive_rerun_adds_nothing(spark, sf0001, scratch):
+    out, ckpt = os.path.join(scratch, "arch"), os.path.join(scratch, "arch_ckpt")
+    J.run(spark, "archive_topics", sf0001, out, ckpt)
+    first = spark.read.parquet(out).count()
+    J.run(spark, "archive_topics", sf0001, out, ckpt)
+    landed = spark.read.parquet(out)
+    assert landed.count() == first
+    assert landed.select("topic", "partition", "offset").distinct().count() == first
+    days = {r.day for r in landed.select("day").distinct().collect()}
+    assert all(str(d).startswith("2024-03") for d in days)
