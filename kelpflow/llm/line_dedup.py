@@ -16,7 +16,7 @@ from kelpflow.llm.tables import settle
 
 def plain(line: Column) -> Column:
     """What lines are compared by: lower case, without white space around."""
-    return F.lower(F.regexp_replace(line, r"\A\s+|\s+\z", ""))
+    return F.lower(F.btrim(line, F.lit(" \t\r\f\v\u00a0\u3000")))
 
 
 def numbered_lines(docs: DataFrame, doc_id: str, text: str, least: int) -> DataFrame:
@@ -43,6 +43,18 @@ def without_block(key: Column, line: Column, blocks: int) -> Column:
     return F.flatten(F.transform(F.array(F.lit(0), F.lit(1)), lambda shorter: F.transform(every, lambda block: cut(shorter, block))))
 
 
+def half_keys(line: Column) -> Column:
+    """Hashes of the line with either half deleted, laid out as in ``without_block``."""
+    size = F.length(line)
+    halves = []
+    for shorter in (0, 1):
+        base = size - shorter
+        half = F.shiftright(base, 1)
+        halves.append(F.xxhash64(base, F.substring(line, half + shorter + 1, base - half)))
+        halves.append(F.xxhash64(base, F.lit(1), F.substring(line, F.lit(1), half)))
+    return F.array(*halves)
+
+
 def shared(rows: DataFrame) -> DataFrame:
     """Rows whose ``key`` occurs with at least two different lines."""
     keys = rows.groupBy("key").agg(F.min("a").alias("low"), F.max("a").alias("high")).where("low != high").select("key")
@@ -92,9 +104,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     first. Rows that repeat a document, id included, tie with it, so both keep their lines.
     """
     lines = numbered_lines(docs, doc_id, text, least)
-    keys = F.transform(without_block(F.lit(0).cast("long"), F.col("line"), 2), lambda cut: cut["key"])
     distinct = settle(
-        lines.select("a", "b", F.struct("doc_id", "line_no").alias("place"), keys.alias("keys")).groupBy("a", "b").agg(
+        lines.select("a", "b", F.struct("doc_id", "line_no").alias("place"), half_keys(F.col("line")).alias("keys")).groupBy("a", "b").agg(
             F.min("place").alias("first"), F.max("place").alias("last"), F.max("keys").alias("keys")
         ), "lines",
     )

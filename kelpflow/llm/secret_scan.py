@@ -127,6 +127,6 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     """Secrets of every document: counts by fixed form, a checksum of those spans, and all spans."""
     docs = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "text")
     scanned = scan_secrets(docs, train_ratio(docs)).select("doc_id", "found")
-    counts = [F.size(F.filter("found", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     fixed = F.filter("found", lambda s: s["rank"] < 3)
-    return scanned.select("doc_id", *counts, F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+    return scanned.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
