@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kelpflow.llm.slices import text_slices
 from kelpflow.llm.tables import settle
 
-GRAM = 24
+GRAM = 48
 CHUNK = 2 << 20
 BASE = 0x9E3779B97F4A7C15 | 3
 BYTES = np.random.default_rng(5).integers(1 << 63, size=256, dtype=np.uint64)
