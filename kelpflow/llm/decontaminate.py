@@ -1,7 +1,7 @@
 """Finds benchmark items in training texts with an inverted index of the items and a pruned BM25 search.
 
 Items of like length form a block of the index. Every passage of every text is a query: a passage's score for any
-item of a block is at most the sum of its words' best scores there, and blocks whose bound stays under the
+item of a block is at most the sum of its rare words' best scores there and what frequent words add to one item, and blocks whose bound stays under the
 threshold are skipped. What is left is scored exactly, and each item above the threshold is verified by how much of
 its question and of its answer the passage repeats word for word.
 """
@@ -72,7 +72,24 @@ class ItemIndex:
             term, item, impact = (np.array(c) for c in zip(*rows))
             best = np.zeros(len(self.terms) + 1)
             np.maximum.at(best, term, impact)
-            self.blocks[1 << size] = best, np.searchsorted(term, np.arange(len(self.terms) + 1)), item, impact
+            starts = np.searchsorted(term, np.arange(len(self.terms) + 1))
+            self.blocks[1 << size] = *self.rare_bound(best, starts, item, impact), starts, item, impact
+
+    def rare_bound(self, best: np.ndarray, starts: np.ndarray, item: np.ndarray, impact: np.ndarray) -> tuple[float, np.ndarray]:
+        """The most that frequent words add to any one item, and the best scores of all other words.
+
+        Frequent words score for many items, so summing their best scores would bound little; what they can add
+        to a single item is far less.
+        """
+        rare, added = best.copy(), np.zeros(len(self.ids))
+        most = 0.0
+        for t in np.argsort(-np.diff(starts), kind="stable").tolist():
+            own = slice(starts[t], starts[t + 1])
+            added[item[own]] += impact[own]
+            if added.max() > self.threshold / 2:
+                break
+            most, rare[t] = added.max(), 0
+        return most, rare
 
     def search(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
         """(row, start, end, item, score) of each passage and item at or above the threshold.
@@ -81,27 +98,38 @@ class ItemIndex:
         is twice as long as the block's items and starts at every item length, so it holds any item whole.
         """
         sizes = np.diff(offsets)
-        for step, (best, starts, item, impact) in self.blocks.items():
-            bound = np.concatenate([[0.0], np.cumsum(best[terms])])
+        for step, (most, rare, starts, item, impact) in self.blocks.items():
+            bound = np.concatenate([[0.0], np.cumsum(rare[terms])])
             count = np.maximum(1, -(-sizes // step) - 1)
             row = np.repeat(np.arange(len(sizes)), count)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
             lo = offsets[row] + nth * step
             hi = np.minimum(lo + 2 * step, offsets[row + 1])
-            for at in np.flatnonzero(bound[hi] - bound[lo] >= self.threshold - 1e-9).tolist():
-                own = np.unique(terms[lo[at] : hi[at]])
-                own = own[: -1 if own[-1] == len(self.terms) else None]
-                if best[own].sum() < self.threshold - 1e-9:
-                    continue
-                spots = np.concatenate([np.arange(starts[t], starts[t + 1]) for t in own.tolist()])
-                score = np.bincount(item[spots], impact[spots])
-                for found in np.flatnonzero(score >= self.threshold - 1e-9).tolist():
-                    yield int(row[at]), int(lo[at]), int(hi[at]), found, float(score[found])
+            near = np.flatnonzero(most + bound[hi] - bound[lo] >= self.threshold - 1e-9)
+            for part in (near[i : i + 20_000] for i in range(0, len(near), 20_000)):
+                for at, found in self.candidates(terms, lo[part], hi[part], most, rare, starts, item, impact):
+                    own = np.unique(terms[lo[part[at]] : hi[part[at]]])
+                    score = sum(impact[k] for t in own[own < len(self.terms)] for k in range(starts[t], starts[t + 1]) if item[k] == found)
+                    if score >= self.threshold - 1e-9:
+                        yield int(row[part[at]]), int(lo[part[at]]), int(hi[part[at]]), found, float(score)
+
+    def candidates(self, terms, lo, hi, most, rare, starts, item, impact) -> Iterator[tuple[int, int]]:
+        """(passage, item) pairs whose rare words alone leave the threshold within reach."""
+        size = hi - lo
+        passage = np.repeat(np.arange(len(lo)), size)
+        held = terms[np.arange(len(passage)) + np.repeat(lo - np.cumsum(size) + size, size)]
+        scored = rare[held] > 0
+        passage, held = np.divmod(np.unique(passage[scored] * len(rare) + held[scored]), len(rare))
+        many = starts[held + 1] - starts[held]
+        spots = np.arange(many.sum()) + np.repeat(starts[held + 1] - np.cumsum(many), many)
+        pairs, place = np.unique(np.repeat(passage, many) * len(self.ids) + item[spots], return_inverse=True)
+        near = pairs[most + np.bincount(place, impact[spots], len(pairs)) >= self.threshold - 1e-9]
+        yield from zip((near // len(self.ids)).tolist(), (near % len(self.ids)).tolist())
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float, float, float]]:
         """Verified (row, item id, score, question overlap, answer overlap), the best passage for each row and item."""
         offsets, codes, words = word_codes(pc.utf8_lower(texts))
-        words = [EDGES.sub("", w) for w in words]
+        words = [w if w.isalnum() else EDGES.sub("", w) for w in words]
         full = np.fromiter(map(bool, words), bool, len(words))[codes]
         term = np.fromiter((self.terms.get(w, len(self.terms)) for w in words), np.int64, len(words))
         offsets = np.concatenate([[0], np.cumsum(full)])[offsets]
