@@ -22,7 +22,7 @@ def _digit_table() -> tuple[str, str]:
 _FROM, _TO = _digit_table()
 
 # An optional sign then one or more decimal digits of any script; nothing else.
-SIGNED_DIGITS = r"^[+-]?\p{Nd}+$"
+SIGNED_DIGITS = r"\A[+-]?\p{Nd}+\z"
 
 
 def to_ascii_digits(text: Column) -> Column:

@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON string literal whose characters are all legal (no raw control characters).
-_STRICT_STRING = r'"(?:[^"\\\x00-\x1f]|\\.)*"'
-# An object member whose value is null, in compact JSON text. Inside a string
-# every quote is escaped, so '{"' and ',"' occur only where a key starts.
-_NULL_MEMBER_AFTER_COMMA = r',"(?:[^"\\]|\\.)*":null(?=[,}])'
-_NULL_MEMBER_FIRST = r'\{"(?:[^"\\]|\\.)*":null(?:,|(?=\}))'
+# Possessive repeats keep the matcher from recursing once per character.
+_STRICT_STRING = r'"(?:[^"\\\x00-\x1f]|\\.)*+"'
+# Compact JSON text is consumed string by string, so that no pattern starts
+# inside one: first members whose value is null go, with the comma after them,
+# then commas that are left before a closing brace.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_NULL_MEMBER = rf"({_STRING})(?!:null[,}}])|{_STRING}:null(?:,|(?=\}}))"
+_LAST_COMMA = rf"({_STRING})|,(?=\}})"
 
 _INTEGER_SCHEMAS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
@@ -71,9 +74,12 @@ def with_parsed_json(df: DataFrame, value_col: str, prefix: str = "_j") -> tuple
     t = F.col(f"{prefix}_text")
     wrapped = F.col(f"{prefix}_wrapped")
     root = F.try_variant_get(wrapped, "$[0]", "variant")
-    one_value = wrapped.isNotNull() & root.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    # A text holding "]" may close the added bracket itself; as an object member it cannot.
+    as_member = F.concat(F.lit('{"v":'), t, F.lit("}"))
+    enclosed = ~F.contains(t, F.lit("]")) | F.try_parse_json(as_member).isNotNull()
+    one_value = wrapped.isNotNull() & root.isNotNull() & F.try_variant_get(wrapped, "$[1]", "variant").isNull() & enclosed
     utf8 = F.is_valid_utf8(t)
-    lenient_ok = F.get_json_object(F.concat(F.lit("["), t, F.lit("]")), "$").isNotNull()
+    lenient_ok = F.get_json_object(F.concat(F.lit("["), t, F.lit("]")), "$").isNotNull() & F.get_json_object(as_member, "$").isNotNull()
     duplicate = F.when(
         wrapped.isNull(), lenient_ok & ~F.regexp_replace(t, _STRICT_STRING, "").rlike("[\"']")
     ).otherwise(F.lit(False))
@@ -144,7 +150,7 @@ def integer_member(v: Column, s: Column, bits: int, sign: str = "[+-]?") -> tupl
     as_text = F.try_variant_get(v, "$", "string")
     number = (
         F.when(s.isin(*_INTEGER_SCHEMAS), F.try_variant_get(v, "$", "bigint"))
-        .when((s == "STRING") & as_text.rlike(f"^{sign}[0-9]+$"), as_text.try_cast("bigint"))
+        .when((s == "STRING") & as_text.rlike(rf"\A{sign}[0-9]+\z"), as_text.try_cast("bigint"))
     )
     if bits == 32:
         value = F.when(number.between(-(2**31), 2**31 - 1), number.cast("int"))
@@ -163,5 +169,4 @@ def strip_null_members(json_text: Column) -> Column:
 
     Nulls inside arrays stay. Works on the compact text ``to_json`` writes.
     """
-    once = F.regexp_replace(json_text, _NULL_MEMBER_AFTER_COMMA, "")
-    return F.regexp_replace(once, _NULL_MEMBER_FIRST, "{")
+    return F.regexp_replace(F.regexp_replace(json_text, _NULL_MEMBER, "$1"), _LAST_COMMA, "$1")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = "[a-z0-9_]+"
 
 # Characters a table reader trims from both ends of a string: U+0000 to U+0020.
-EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROLS = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def word_tokens(text: Column) -> Column:

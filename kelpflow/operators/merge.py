@@ -40,11 +40,20 @@ def read_totals(spark: SparkSession, store: str, key: str = "word", value: str =
 def merge_slice(
     spark: SparkSession, store: str, slice_start: int, slice_end: int, slice_totals: DataFrame, key: str = "word", value: str = "total"
 ) -> bool:
-    """Merge one slice's totals; returns False when the slice was merged before."""
+    """Merge one slice's totals; returns False when earlier slices already cover it.
+
+    Slices are half-open. One that overlaps earlier slices without being covered by them is refused, because its
+    totals can't be told apart from what is stored.
+    """
     ledger = _ledger(spark, store)
-    seen = ledger.where((F.col("slice_start") == slice_start) & (F.col("slice_end") == slice_end)).limit(1).count()
-    if seen:
+    overlapping = ledger.where((F.col("slice_start") < slice_end) & (F.col("slice_end") > slice_start))
+    covered = slice_start
+    for start, end in overlapping.select("slice_start", "slice_end").orderBy("slice_start").collect():
+        covered = max(covered, end) if start <= covered else covered
+    if covered >= slice_end:
         return False
+    if overlapping.limit(1).count():
+        raise ValueError(f"slice {slice_start} to {slice_end} overlaps slices merged before; merge only its new part")
     v = current_version(spark, store)
     old = read_totals(spark, store, key, value).withColumnRenamed(value, "_old")
     new = slice_totals.select(key, F.col(value).alias("_new"))

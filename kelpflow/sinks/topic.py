@@ -13,6 +13,7 @@ def write_topic(records: DataFrame, bootstrap_servers: str, topic: str | None =
     w.save()
 
 
-def write_console(df: DataFrame, rows: int = 20) -> None:
-    """Print rows without truncating values."""
-    df.show(rows, truncate=False)
+def write_console(df: DataFrame) -> None:
+    """Print every row in full, its values parted by tabs; rows are fetched one partition at a time."""
+    for row in df.toLocalIterator():
+        print(*row, sep="\t", flush=True)

@@ -23,6 +23,7 @@ from kelpflow.plans.students import ROW, insertable
 from kelpflow.sinks.hash import write_hash
 from kelpflow.sinks.index import BULK_SIZE, WRITERS, write_index
 from kelpflow.sinks.jdbc import write_jdbc
+from kelpflow.sinks.tables import versions
 
 
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
@@ -135,19 +136,9 @@ def students_upsert(
 
 
 def latest_version(spark: SparkSession, table_path: str, below: int | None = None) -> int | None:
-    """The greatest version folder of a keyed table (below ``below`` when given)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jpath):
-        return None
-    versions = []
-    for st in fs.listStatus(jpath):
-        name = st.getPath().getName()
-        if name.startswith("version="):
-            v = int(name.split("=", 1)[1])
-            if below is None or v < below:
-                versions.append(v)
-    return max(versions) if versions else None
+    """The greatest complete version of a keyed table (below ``below`` when given)."""
+    complete = [v for v in versions(spark, table_path) if below is None or v < below]
+    return complete[-1] if complete else None
 
 
 def republish_metrics(

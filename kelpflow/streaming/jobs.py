@@ -47,7 +47,7 @@ def word_totals_stream_job(spark: SparkSession, source: str, output: str, checkp
     Writing a batch replaces its own folder, so a batch replayed after a
     failure overwrites its first attempt.
     """
-    totals = totals_updates(stream_table(spark, source, "text_lines", 1))
+    totals = totals_updates(stream_table(spark, source, "text_lines"))
     if console:
         return [to_console(totals, checkpoint, "update")]
 
@@ -101,7 +101,7 @@ def archive_topics_job(spark: SparkSession, source: str, output: str, checkpoint
     """The raw logs, bytes unchanged, into files partitioned by topic and UTC day."""
     logs = None
     for t in LOG_TABLES:
-        s = stream_table(spark, source, t, 1).select(*LOG_COLUMNS)
+        s = stream_table(spark, source, t).select(*LOG_COLUMNS)
         logs = s if logs is None else logs.unionByName(s)
     landed = logs.select(
         "topic", "partition", "offset", "timestamp", "timestampType", "key", "value", utc_day(F.col("timestamp")).alias("day")
@@ -115,7 +115,7 @@ def topic_tail_job(
     """Every message of one topic of the stored metric log as text, keys ignored."""
     from kelpflow.functions.jsonval import value_text
 
-    msgs = stream_table(spark, source, "metric_log", 1).where(F.col("topic") == topic)
+    msgs = stream_table(spark, source, "metric_log").where(F.col("topic") == topic)
     text = msgs.select("partition", "offset", value_text(F.col("value")).alias("value_text"))
     return [to_console(text, checkpoint) if console else to_files(text, output, checkpoint)]
 
@@ -188,7 +188,7 @@ def _log_stream(spark: SparkSession, args) -> DataFrame:
     if args.bootstrap:
         start = int(args.start_ms) if args.start_ms else None
         return read_topic(spark, args.bootstrap, args.topic, start)
-    logs = stream_table(spark, args.source, DELIVERY[args.job], 1)
+    logs = stream_table(spark, args.source, DELIVERY[args.job])
     return logs.where(F.col("topic") == args.topic) if args.topic else logs
 
 

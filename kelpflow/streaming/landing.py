@@ -2,7 +2,7 @@
 
 A socket source forgets what it sent once read. Each micro-batch is written
 to its own folder, ``batch=<id>``, with ``line_no`` = id * 2^40 plus the
-row's position in arrival order (gaps allowed), and ``received_at``. A
+row's position in the batch, counted over its partitions in order, and ``received_at``. A
 replayed batch overwrites its own folder, so a landed line appears once.
 """
 
@@ -20,12 +20,21 @@ def land_lines(lines: DataFrame, output: str, checkpoint: str, available_now: bo
 
     def land(batch: DataFrame, batch_id: int) -> None:
         received = F.col("timestamp") if "timestamp" in batch.columns else F.current_timestamp()
+        # The id's upper bits are the partition, so only the row's place within it is used.
+        batch = batch.withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)}).persist()
+        sizes = dict(batch.groupBy("_part").count().collect())
+        starts, total = [], batch_id * BATCH_STRIDE
+        for part in sorted(sizes):
+            starts += [F.lit(part), F.lit(total)]
+            total += sizes[part]
+        start = F.create_map(*starts)[F.col("_part")] if starts else F.lit(total)
         landed = batch.select(
-            (F.lit(batch_id * BATCH_STRIDE) + F.monotonically_increasing_id()).alias("line_no"),
+            (start.cast("long") + F.col("_row")).alias("line_no"),
             received.alias("received_at"),
             "value",
         )
         landed.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        batch.unpersist()
 
     w = lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kelpflow.sinks.topic import write_console
+
 
 def to_files(
     stream: DataFrame,
@@ -35,11 +37,9 @@ def to_files(
 
 
 def to_console(stream: DataFrame, checkpoint: str, output_mode: str = "append", processing_time: str | None = None) -> StreamingQuery:
-    """Print every row of each micro-batch to the console (no truncation, up to 10,000 rows a batch)."""
+    """Print every row of each micro-batch to the console, in full."""
     w = (
-        stream.writeStream.format("console")
-        .option("truncate", "false")
-        .option("numRows", 10_000)
+        stream.writeStream.foreachBatch(lambda batch, _batch_id: write_console(batch))
         .option("checkpointLocation", checkpoint)
         .outputMode(output_mode)
     )

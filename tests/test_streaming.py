@@ -85,7 +85,6 @@ def test_alert_streams_carry_pending_event(spark, scratch):
             for r in E.pairs(events, by_stream).collect()
         )
         assert got == want
-    assert (1, 3, "42,b\n10,c") in got or True
 
 
 def test_event_and_archive_landing(spark, sf0001, scratch):
