@@ -70,8 +70,8 @@ def latest_totals(spark: SparkSession, output: str) -> DataFrame:
     return updates.groupBy("word").agg(F.max_by("total", "batch").alias("total"))
 
 
-def event_stream(spark: SparkSession, source: str) -> DataFrame:
-    return stream_table(spark, source, "event_lines", 1).select("seq", "stream", "received_at", "value")
+def event_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
+    return stream_table(spark, source, "event_lines", files_per_batch).select("seq", "stream", "received_at", "value")
 
 
 def sequence_alerts_stream_job(
@@ -86,7 +86,7 @@ def sequence_alerts_stream_job(
 
 def events_to_table_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
     """Parsed events by UTC day into ``output/events``; rejected lines into ``output/rejects``."""
-    raw = event_stream(spark, source)
+    raw = event_stream(spark, source, None)
     parsed = ev.parse_event_lines(raw, "drop").select(
         "seq", "stream", "received_at", "id", "name", utc_day(F.col("received_at")).alias("day")
     )

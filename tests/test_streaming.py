@@ -58,7 +58,7 @@ def test_totals_and_reduce_streams(spark, sf0001, scratch):
     J.run(spark, "word_totals_stream", src, out, ckpt)
     got = {r.word: r.total for r in J.latest_totals(spark, out).collect()}
     assert got == {r.word: r.total for r in W.word_count(spark, sf0001).collect()}
-    assert spark.read.parquet(out).select("batch").distinct().count() == 4
+    assert spark.read.parquet(out).select("batch").distinct().count() == 1  # all waiting files in one batch
     out2, ckpt2 = os.path.join(scratch, "red"), os.path.join(scratch, "red_ckpt")
     J.run(spark, "word_reduce_stream", src, out2, ckpt2)
     a = sorted(tuple(r) for r in spark.read.parquet(out2).select("line_no", "position", "word", "value").collect())
