@@ -22,13 +22,15 @@ def running_count(
     name: str = "count",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     bounds: tuple[int, int] | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """For every row, the number of rows of its key at or before it in ``order_by``.
 
     This is the per-record output of a keyed running sum of ones: two rows of
-    one key give 1 and 2, not just the final 2.
+    one key give 1 and 2, not just the final 2. ``earlier`` (the keys and a
+    count) holds rows counted before.
     """
-    ranked = rank_within(df, order_by, key, "_rank", rows_per_bucket, bounds)
+    ranked = rank_within(df, order_by, key, "_rank", rows_per_bucket, bounds, earlier)
     return ranked.withColumn(name, F.col("_rank") + 1).drop("_rank")
 
 

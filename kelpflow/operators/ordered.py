@@ -54,11 +54,14 @@ def rank_within(
     rank_col: str = "_rank",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     bounds: tuple[int, int] | None = None,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: the 0-based position of each row within ``partition_by`` by ``order_by``.
 
     ``order_by`` must be unique within a key; its first column (numeric or
-    timestamp) is the one cut into buckets. Keys must not be null.
+    timestamp) is the one cut into buckets. Keys must not be null. ``earlier``
+    (the keys and a count) continues from rows numbered before; it is joined
+    to the small table of ranges, not to the rows.
     """
     order_by = list(order_by)
     keys = list(partition_by)
@@ -67,6 +70,12 @@ def rank_within(
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    if earlier is not None:
+        (count,) = [c for c in earlier.columns if c not in keys]
+        before_all = earlier.select(*keys, F.col(count).alias("_before"))
+        starts = starts.join(before_all, keys, "left").select(
+            *keys, "_bucket", (F.col("_base") + F.coalesce("_before", F.lit(0))).alias("_base")
+        )
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
     return (
         b.join(starts, [*keys, "_bucket"])

@@ -18,6 +18,10 @@ ALERT_ID = 42
 FOLLOW_MIN_ID = 10
 
 
+def pair_steps() -> list[tuple[str, Column]]:
+    return [("a", F.col("id") == ALERT_ID), ("b", F.col("id") >= FOLLOW_MIN_ID)]
+
+
 def lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "event_lines")
 
@@ -45,7 +49,7 @@ def pairs(events: DataFrame, by_stream: bool, bounds: tuple[int, int] | None = N
     keys = ["stream"] if by_stream else []
     m = match_sequence(
         events,
-        [("a", F.col("id") == ALERT_ID), ("b", F.col("id") >= FOLLOW_MIN_ID)],
+        pair_steps(),
         ["seq"],
         ["seq", "id", "name"],
         keys,

@@ -58,11 +58,11 @@ def top_words(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "word", "total")
 
 
-def running_word_counts(text_lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
-    """(line_no, position, word, count): count is the word's occurrences so far."""
+def running_word_counts(text_lines: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET, earlier: DataFrame | None = None) -> DataFrame:
+    """(line_no, position, word, count): count is the word's occurrences so far, on top of ``earlier`` (word, total)."""
     bounds = bucket_bounds(text_lines, "line_no", lines_per_bucket)
     toks = tokens_of(text_lines)
-    return running_count(toks, ["word"], ["line_no", "position"], "count", bounds=bounds)
+    return running_count(toks, ["word"], ["line_no", "position"], "count", bounds=bounds, earlier=earlier)
 
 
 def word_running_count(spark: SparkSession, base: str) -> DataFrame:
@@ -181,7 +181,7 @@ def land_socket_lines(spark: SparkSession, base: str) -> DataFrame:
     from kelpflow.streaming.runner import drain
 
     folder = run_folder(spark, "land_socket_lines")
-    src = stream_table(spark, base, "text_lines", 1).select("value", F.col("received_at").alias("timestamp"))
+    src = stream_table(spark, base, "text_lines").select("value", F.col("received_at").alias("timestamp"))
     drain(land_lines(src, f"{folder}/out", f"{folder}/checkpoint", available_now=True))
     return spark.read.parquet(f"{folder}/out").select("line_no", "received_at", "value")
 

@@ -29,9 +29,15 @@ def versions(spark: SparkSession, store: str) -> list[int]:
     return sorted(found)
 
 
-def read_current(spark: SparkSession, store: str) -> DataFrame | None:
-    v = versions(spark, store)
-    return spark.read.parquet(f"{store}/version={v[-1]}") if v else None
+def latest_version(spark: SparkSession, store: str, below: int | None = None) -> int | None:
+    """The greatest complete version (below ``below`` when given)."""
+    return max((v for v in versions(spark, store) if below is None or v < below), default=None)
+
+
+def read_current(spark: SparkSession, store: str, below: int | None = None) -> DataFrame | None:
+    """The latest complete version of the table, or None before the first."""
+    v = latest_version(spark, store, below)
+    return None if v is None else spark.read.parquet(f"{store}/version={v}")
 
 
 def replace_table(spark: SparkSession, store: str, df: DataFrame) -> int:

@@ -14,20 +14,17 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The same table read as a file stream.
 
     A table may be one parquet file or a folder of them. For a single file the
     stream reads its folder and keeps only that file's name, because a file
-    stream must watch a folder. New files landing in a folder become new
-    micro-batches; with ``max_files_per_trigger`` each file is its own batch,
-    so files named in order arrive in order.
+    stream must watch a folder. A micro-batch takes all files that wait, in no
+    order; ``streaming.ordered`` works on rows in the order of a column.
     """
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if fs.getFileStatus(jvm_path).isDirectory():

@@ -1,79 +1,58 @@
 """Strict sequence patterns on a stream of events, carried across micro-batches.
 
-The state of a key holds its last k-1 events for a k-step pattern, so a match
-whose first events arrived in earlier micro-batches is still found. Steps are
-predicates over a pandas DataFrame of events (one boolean per row). With no
-key all events share one state and one task, as in a single-threaded matcher;
-keying by stream spreads the work.
+A batch is matched together with the last k-1 events before it (of each key, for a k-step pattern), so a match whose
+first events arrived earlier is still found. Matching itself is ``operators.sequence.match_sequence``: positions are
+counted by ranges, so neither a busy key nor a stream matched without a key lands in one task.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kelpflow.plans.events import ALERT_ID, FOLLOW_MIN_ID
+from kelpflow.operators.ordered import bucket_bounds
+from kelpflow.operators.sequence import match_sequence
+from kelpflow.plans.events import alert_text, events_of, pair_steps
+from kelpflow.streaming.ordered import Step
 
-Step = Callable[[pd.DataFrame], "pd.Series"]
 
+def last_rows(rows: DataFrame, n: int, order_by: str, keys: Sequence[str] = ()) -> DataFrame:
+    """The last ``n`` rows of each key, or of all rows without keys."""
+    last_first = F.col(order_by).desc()
+    if not keys:
+        return rows.orderBy(last_first).limit(n)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(last_first))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
 
-def stream_match_sequence(
-    events: DataFrame,
-    steps: Sequence[Step],
-    order_by: str,
-    carry: Sequence[str],
-    key: str | None = None,
-) -> DataFrame:
-    """One row per match: the key (``_key``) and, per step i, ``s<i>_<column>`` for ``carry``.
 
-    ``order_by`` must be among ``carry``. Rows of a micro-batch are sorted by
-    it; the state (the key's last k-1 events, as JSON) is prepended before
-    matching.
-    """
-    k = len(steps)
-    carry = list(carry)
-    types = {f.name: f.dataType.simpleString() for f in events.schema.fields}
-    out_cols = [f"s{i}_{c}" for i in range(k) for c in carry]
-    out_schema = ", ".join(["_key string"] + [f"`s{i}_{c}` {types[c]}" for i in range(k) for c in carry])
-
-    def match(kv: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order_by, kind="stable")[carry]
-        if state.exists:
-            kept = pd.DataFrame(json.loads(state.get[0]), columns=carry)
-            rows = pd.concat([kept.astype(rows.dtypes.to_dict()), rows], ignore_index=True)
-        n = len(rows)
-        hit = np.ones(max(n - k + 1, 0), dtype=bool)
-        for i, step in enumerate(steps):
-            if len(hit):
-                hit &= np.asarray(step(rows), dtype=bool)[i : i + len(hit)]
-        starts = np.nonzero(hit)[0]
-        out = {"_key": [None if kv[0] is None else str(kv[0])] * len(starts)}
-        for i in range(k):
-            for c in carry:
-                out[f"s{i}_{c}"] = rows[c].to_numpy()[starts + i]
-        tail = rows.iloc[max(0, n - (k - 1)) :] if k > 1 else rows.iloc[0:0]
-        state.update((json.dumps(tail.astype(object).where(tail.notna(), None).values.tolist(), default=int),))
-        yield pd.DataFrame(out, columns=["_key", *out_cols])
-
-    keyed = events.select((F.col(key).cast("string") if key else F.lit(None).cast("string")).alias("_key"), *carry)
-    return keyed.groupBy("_key").applyInPandasWithState(match, out_schema, "tail string", "append", GroupStateTimeout.NoTimeout)
-
-
-def alerts_stream(events: DataFrame, by_stream: bool = True) -> DataFrame:
-    """Alerts (stream, first_seq, second_seq, alert) for id 42 directly followed by an id of at least 10.
-
-    Without ``by_stream`` the stream column of the output is null.
+def match_step(
+    parse: Callable[[DataFrame], DataFrame], steps: Sequence[tuple[str, Column]], order_by: str, carry: Sequence[str], keys: Sequence[str] = (),
+) -> Step:
+    """A step that gives out the matches completed by a batch: the keys, then a struct of ``carry`` per pattern step.
+
+    ``parse`` turns the batch's raw rows into events; ``order_by`` must be among ``carry`` and in the raw rows.
     """
-    steps = [lambda r: r["id"] == ALERT_ID, lambda r: r["id"] >= FOLLOW_MIN_ID]
-    m = stream_match_sequence(events, steps, "seq", ["seq", "id", "name"], "stream" if by_stream else None)
-    alert = F.concat(
-        F.col("s0_id").cast("string"), F.lit(","), F.col("s0_name"), F.lit("\n"),
-        F.col("s1_id").cast("string"), F.lit(","), F.col("s1_name"),
-    )
-    return m.select(F.col("_key").alias("stream"), F.col("s0_seq").alias("first_seq"), F.col("s1_seq").alias("second_seq"), alert.alias("alert"))
+
+    def step(batch: DataFrame, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        events = parse(batch).select(*keys, *carry)
+        if earlier is not None:
+            events = earlier.unionByName(events)
+        matches = match_sequence(events, steps, [order_by], carry, keys, bounds=bucket_bounds(batch, order_by))
+        return matches, last_rows(events, len(steps) - 1, order_by, keys)
+
+    return step
+
+
+def alerts_step(by_stream: bool = True) -> Step:
+    """Alerts (stream if ``by_stream``, first_seq, second_seq, alert) for id 42 directly followed by an id of at least 10."""
+    keys = ["stream"] if by_stream else []
+    matched = match_step(lambda lines: events_of(lines, "drop"), pair_steps(), "seq", ["seq", "id", "name"], keys)
+
+    def step(batch: DataFrame, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        pairs, left = matched(batch, earlier)
+        alert = alert_text(F.col("a.id"), F.col("a.name"), F.col("b.id"), F.col("b.name")).alias("alert")
+        return pairs.select(*keys, F.col("a.seq").alias("first_seq"), F.col("b.seq").alias("second_seq"), alert), left
+
+    return step

@@ -23,7 +23,7 @@ from kelpflow.plans.students import ROW, insertable
 from kelpflow.sinks.hash import write_hash
 from kelpflow.sinks.index import BULK_SIZE, WRITERS, write_index
 from kelpflow.sinks.jdbc import write_jdbc
-from kelpflow.sinks.tables import versions
+from kelpflow.sinks.tables import read_current
 
 
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
@@ -123,24 +123,17 @@ def students_upsert(
     ).select("id", "_w.name", "_w.password", "_w.age", "_w.partition", "_w.offset")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_version(spark, table_path, below=batch_id)
+        old = read_current(spark, table_path, below=batch_id)
         changed = batch.select("id", "name", "password", "age", "partition", "offset")
-        if prev is None:
+        if old is None:
             merged = changed
         else:
-            old = spark.read.parquet(f"{table_path}/version={prev}")
             merged = old.join(changed.select("id"), "id", "left_anti").unionByName(changed)
         merged.write.mode("overwrite").parquet(f"{table_path}/version={batch_id}")
 
     return _start(latest, handle, checkpoint, available_now, "update")
 
 
-def latest_version(spark: SparkSession, table_path: str, below: int | None = None) -> int | None:
-    """The greatest complete version of a keyed table (below ``below`` when given)."""
-    complete = [v for v in versions(spark, table_path) if below is None or v < below]
-    return complete[-1] if complete else None
-
-
 def republish_metrics(
     logs: DataFrame, checkpoint: str, topic: str = "metrics-clean", bootstrap_servers: str | None = None,
     path: str | None = None, on_error: str = "drop", available_now: bool = False,

@@ -22,23 +22,20 @@ from kelpflow.functions.text import utc_day
 from kelpflow.session import run_folder
 from kelpflow.sources.logs import LOG_COLUMNS
 from kelpflow.sources.tables import stream_table
-from kelpflow.streaming.alerts import alerts_stream
-from kelpflow.streaming.running import doubling_stream, running_counts_stream, totals_updates
+from kelpflow.streaming.alerts import alerts_step
+from kelpflow.streaming.ordered import run_in_order
+from kelpflow.streaming.running import count_step, doubling_step, totals_updates
 from kelpflow.streaming.runner import drain, to_console, to_files
 
 LOG_TABLES = ["metric_log", "student_log", "product_log"]
 
 
 def word_count_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
-    lines = stream_table(spark, source, "text_lines", 1)
-    counts = running_counts_stream(lines)
-    return [to_console(counts, checkpoint) if console else to_files(counts, output, checkpoint)]
+    return [run_in_order(stream_table(spark, source, "text_lines"), "line_no", count_step, checkpoint, None if console else output)]
 
 
 def word_reduce_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
-    lines = stream_table(spark, source, "text_lines", 1)
-    values = doubling_stream(lines)
-    return [to_console(values, checkpoint) if console else to_files(values, output, checkpoint)]
+    return [run_in_order(stream_table(spark, source, "text_lines"), "line_no", doubling_step, checkpoint, None if console else output)]
 
 
 def word_totals_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
@@ -70,23 +67,19 @@ def latest_totals(spark: SparkSession, output: str) -> DataFrame:
     return updates.groupBy("word").agg(F.max_by("total", "batch").alias("total"))
 
 
-def event_stream(spark: SparkSession, source: str, files_per_batch: int | None = 1) -> DataFrame:
-    return stream_table(spark, source, "event_lines", files_per_batch).select("seq", "stream", "received_at", "value")
+def event_stream(spark: SparkSession, source: str) -> DataFrame:
+    return stream_table(spark, source, "event_lines").select("seq", "stream", "received_at", "value")
 
 
 def sequence_alerts_stream_job(
     spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False, by_stream: bool = True
 ):
-    events = ev.parse_event_lines(event_stream(spark, source).drop("received_at"), "drop")
-    alerts = alerts_stream(events, by_stream)
-    if not by_stream:
-        alerts = alerts.drop("stream")
-    return [to_console(alerts, checkpoint) if console else to_files(alerts, output, checkpoint)]
+    return [run_in_order(event_stream(spark, source), "seq", alerts_step(by_stream), checkpoint, None if console else output)]
 
 
 def events_to_table_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
     """Parsed events by UTC day into ``output/events``; rejected lines into ``output/rejects``."""
-    raw = event_stream(spark, source, None)
+    raw = event_stream(spark, source)
     parsed = ev.parse_event_lines(raw, "drop").select(
         "seq", "stream", "received_at", "id", "name", utc_day(F.col("received_at")).alias("day")
     )
@@ -147,12 +140,12 @@ def _run_fresh(spark: SparkSession, job: str, base: str) -> str:
 
 def word_count_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running word count over the text stream, one row per token."""
-    return spark.read.parquet(_run_fresh(spark, "word_count_stream", base))
+    return spark.read.parquet(_run_fresh(spark, "word_count_stream", base)).drop("batch")
 
 
 def word_reduce_stream(spark: SparkSession, base: str) -> DataFrame:
     """The doubling reduce over the text stream, one row per token."""
-    return spark.read.parquet(_run_fresh(spark, "word_reduce_stream", base))
+    return spark.read.parquet(_run_fresh(spark, "word_reduce_stream", base)).drop("batch")
 
 
 def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
@@ -162,7 +155,7 @@ def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
 
 def sequence_alerts_by_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-stream sequence alerts from the event stream."""
-    return spark.read.parquet(_run_fresh(spark, "sequence_alerts_by_stream", base))
+    return spark.read.parquet(_run_fresh(spark, "sequence_alerts_by_stream", base)).drop("batch")
 
 
 def events_to_table(spark: SparkSession, base: str) -> DataFrame:

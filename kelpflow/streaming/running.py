@@ -1,59 +1,34 @@
-"""Per-record running state on streams: word counts, the doubling reduce, totals.
+"""Per-record running state on streams: word counts, the doubling reduce, a user's reduce, totals.
 
-The keyed state holds each word's count so far and never expires. Within a
-micro-batch a word's rows arrive in several unordered chunks; they are joined
-and sorted by (line_no, position) before numbering, so the output equals the
-batch job whenever micro-batches arrive in line order.
+The steps work on a batch in order (see ``streaming.ordered``) and leave one row per key, which never expires.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Sequence
+from typing import Any
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kelpflow.plans.words import tokens_of
+from kelpflow.operators.fold import running_reduce
+from kelpflow.operators.keyed import doubling_value
+from kelpflow.plans.words import running_word_counts, tokens_of, word_totals
+from kelpflow.streaming.ordered import Step
 
-_COUNT_SCHEMA = "line_no long, position int, word string, count long"
-_STATE_SCHEMA = "seen long"
 
+def count_step(batch: DataFrame, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """(line_no, position, word, count) for every token of a batch of lines; leaves each word's total."""
+    totals = word_totals(batch)
+    if earlier is not None:
+        totals = earlier.unionByName(totals).groupBy("word").agg(F.sum("total").alias("total"))
+    return running_word_counts(batch, earlier=earlier).select("line_no", "position", "word", "count"), totals
 
-def _number_occurrences(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    before = state.get[0] if state.exists else 0
-    parts = list(chunks)
-    line = np.concatenate([p["line_no"].to_numpy(dtype="int64") for p in parts])
-    pos = np.concatenate([p["position"].to_numpy(dtype="int32") for p in parts])
-    order = np.lexsort((pos, line))
-    n = len(order)
-    state.update((before + n,))
-    yield pd.DataFrame(
-        {
-            "line_no": line[order],
-            "position": pos[order],
-            "word": np.full(n, key[0], dtype=object),
-            "count": before + np.arange(1, n + 1, dtype="int64"),
-        }
-    )
 
-
-def running_counts_stream(lines: DataFrame) -> DataFrame:
-    """(line_no, position, word, count) for every token of a stream of lines, one row per token."""
-    toks = tokens_of(lines)
-    return toks.groupBy("word").applyInPandasWithState(
-        _number_occurrences, _COUNT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def doubling_stream(lines: DataFrame) -> DataFrame:
-    """The shipped doubling reducer on a stream: (line_no, position, word, value INT)."""
-    from kelpflow.operators.keyed import doubling_value
-
-    counted = running_counts_stream(lines)
-    return counted.select("line_no", "position", "word", doubling_value(F.col("count")).alias("value"))
+def doubling_step(batch: DataFrame, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The shipped doubling reducer: (line_no, position, word, value INT)."""
+    counted, totals = count_step(batch, earlier)
+    return counted.select("line_no", "position", "word", doubling_value(F.col("count")).alias("value")), totals
 
 
 def totals_updates(lines: DataFrame) -> DataFrame:
@@ -61,28 +36,24 @@ def totals_updates(lines: DataFrame) -> DataFrame:
     return tokens_of(lines, ()).groupBy("word").agg(F.count(F.lit(1)).alias("total"))
 
 
-def stream_running_reduce(
-    stream: DataFrame, key: str, order_by: list[str], value_col: str, func, value_type: str, out_col: str = "value"
-) -> DataFrame:
-    """A user reduce ``f(acc, value)`` per key on a stream, one output per input row.
+def reduce_step(
+    parse: Callable[[DataFrame], DataFrame], key: Sequence[str], order_by: Sequence[str], value_col: str,
+    func: Callable[[Any, Any], Any], out_col: str = "value",
+) -> Step:
+    """A step that folds ``func(acc, value)`` per key, one output per input row.
 
-    The accumulator is the key's state; the first row of a key seeds it. Rows
-    of a micro-batch are sorted by ``order_by`` before folding.
+    The accumulator has the type of ``value_col``. A key's first row seeds it; in later batches the accumulator left
+    before goes ahead of the key's rows and seeds the fold in their place.
     """
-    fields = [f for f in stream.schema.fields]
-    out_schema = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in fields] + [f"`{out_col}` {value_type}"])
-
-    def fold(k: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order_by, kind="stable")
-        has, acc = state.exists, (state.get[0] if state.exists else None)
-        out = []
-        for v in rows[value_col]:
-            acc = func(acc, v) if has else v
-            has = True
-            out.append(acc)
-        state.update((acc,))
-        yield rows.assign(**{out_col: out})
-
-    return stream.groupBy(key).applyInPandasWithState(
-        fold, out_schema, f"acc {value_type}", "append", GroupStateTimeout.NoTimeout
-    )
+
+    def step(batch: DataFrame, earlier: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        rows = parse(batch)
+        ahead = rows.withColumn("_new", F.lit(True))
+        if earlier is not None:
+            seeds = earlier.withColumnRenamed("_acc", value_col).withColumn("_new", F.lit(False))
+            ahead = ahead.unionByName(seeds, allowMissingColumns=True)
+        folded = running_reduce(ahead, key, ["_new", *order_by], value_col, func, rows.schema[value_col].dataType, "_acc")
+        left = folded.groupBy(*key).agg(F.max_by("_acc", F.struct("_new", *order_by)).alias("_acc"))
+        return folded.where("_new").select(*rows.columns, F.col("_acc").alias(out_col)), left
+
+    return step

@@ -5,7 +5,7 @@ import os
 from kelpflow.__main__ import main as run_batch
 from kelpflow.plans import events as E
 from kelpflow.plans import words as W
-from kelpflow.streaming import delivery as D
+from kelpflow.sinks.tables import latest_version
 from kelpflow.streaming.jobs import main as run_stream
 
 
@@ -30,4 +30,4 @@ def test_stream_jobs_from_command_line(spark, sf0001, scratch):
     assert spark.read.parquet(out).count() == W.tokenize_lines(spark, sf0001).count()
     table, ckpt2 = os.path.join(scratch, "students"), os.path.join(scratch, "st_ckpt")
     run_stream(["students_upsert", "--source", sf0001, "--checkpoint", ckpt2, "--output", table])
-    assert D.latest_version(spark, table) is not None
+    assert latest_version(spark, table) is not None

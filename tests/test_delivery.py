@@ -9,6 +9,7 @@ import uuid
 from kelpflow.plans import metrics as M
 from kelpflow.plans import products as P
 from kelpflow.plans import students as S
+from kelpflow.sinks.tables import latest_version
 from kelpflow.sources.tables import stream_table
 from kelpflow.streaming import delivery as D
 from kelpflow.streaming.runner import drain
@@ -24,7 +25,7 @@ def test_prices_to_hash_stream(spark, sf0001, scratch):
             with open(f"{out}/{time.time_ns()}-{uuid.uuid4().hex}.json", "w") as f:
                 json.dump(mapping, f)
 
-    q = D.prices_to_hash(stream_table(spark, sf0001, "product_log", 1), Recorder, f"{scratch}/ckpt", on_error="drop", available_now=True)
+    q = D.prices_to_hash(stream_table(spark, sf0001, "product_log"), Recorder, f"{scratch}/ckpt", on_error="drop", available_now=True)
     drain(q)
     final = {}
     for p in sorted(glob.glob(f"{out}/*.json")):
@@ -34,8 +35,8 @@ def test_prices_to_hash_stream(spark, sf0001, scratch):
 
 def test_students_upsert_stream(spark, sf0001, scratch):
     table = f"{scratch}/students"
-    drain(D.students_upsert(spark, stream_table(spark, sf0001, "student_log", 1), table, f"{scratch}/ckpt", available_now=True))
-    v = D.latest_version(spark, table)
+    drain(D.students_upsert(spark, stream_table(spark, sf0001, "student_log"), table, f"{scratch}/ckpt", available_now=True))
+    v = latest_version(spark, table)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{table}/version={v}").select("id", "name", "password", "age", "partition", "offset").collect())
     want = sorted(tuple(r) for r in S.students_upsert_by_id(spark, sf0001).collect())
     assert got == want
@@ -52,7 +53,7 @@ def test_metrics_to_index_stream_with_ids(spark, sf0001, scratch):
 
         return send
 
-    logs = M.of_topic(stream_table(spark, sf0001, "metric_log", 1), M.NODE_TOPIC)
+    logs = M.of_topic(stream_table(spark, sf0001, "metric_log"), M.NODE_TOPIC)
     drain(D.metrics_to_index(logs, factory, f"{scratch}/ckpt", with_ids=True, on_error="drop", available_now=True))
     got = set()
     for p in glob.glob(f"{sent}/*.ndjson"):
@@ -69,7 +70,7 @@ def test_metrics_to_index_stream_with_ids(spark, sf0001, scratch):
 
 def test_topic_to_table_stream(spark, sf0001, scratch):
     url = f"jdbc:derby:memory:k{uuid.uuid4().hex[:8]};create=true"
-    logs = stream_table(spark, sf0001, "student_log", 1)
+    logs = stream_table(spark, sf0001, "student_log")
     drain(D.topic_to_table(logs, url, "students", f"{scratch}/ckpt", DERBY, on_error="drop", rejects_path=f"{scratch}/rej", available_now=True))
     got = sorted(tuple(r) for r in spark.read.jdbc(url, "students", properties=DERBY).collect())
     want = sorted(tuple(r) for r in S.topic_to_table(spark, sf0001).collect())
@@ -86,7 +87,7 @@ def test_republish_stream_and_commit_cycle(spark, sf0001, scratch):
     from kelpflow.sources.logs import next_commits, resume_from_commits
 
     out = f"{scratch}/clean"
-    drain(D.republish_metrics(stream_table(spark, sf0001, "metric_log", 1), f"{scratch}/ckpt", path=out, available_now=True))
+    drain(D.republish_metrics(stream_table(spark, sf0001, "metric_log"), f"{scratch}/ckpt", path=out, available_now=True))
     got = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in spark.read.parquet(out).collect())
     want = sorted(json.dumps(json.loads(r.value), sort_keys=True) for r in M.republish_clean_metrics(spark, sf0001).collect())
     assert got == want

@@ -11,7 +11,7 @@ from kelpflow.functions.jsonval import strip_null_members, with_parsed_json
 from kelpflow.functions.text import trim_controls
 from kelpflow.operators.merge import merge_slice, read_totals
 from kelpflow.sinks.tables import replace_table
-from kelpflow.streaming.delivery import latest_version
+from kelpflow.sinks.tables import latest_version
 from kelpflow.streaming.landing import land_lines
 from kelpflow.streaming.runner import drain, to_console
 

@@ -3,6 +3,7 @@
 import os
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from kelpflow.plans import events as E
@@ -11,7 +12,7 @@ from kelpflow.streaming import jobs as J
 
 
 def write_slices(spark, src_table, folder, name, order_col, cuts):
-    """Write a table as several parquet files in one folder, one per range, oldest first."""
+    """Write a table as several parquet files in one folder, one per range; file times and names run against the order."""
     os.makedirs(folder, exist_ok=True)
     bounds = [None, *cuts, None]
     paths = []
@@ -24,10 +25,10 @@ def write_slices(spark, src_table, folder, name, order_col, cuts):
         tmp = os.path.join(folder, f"_tmp{i}")
         part.coalesce(1).write.parquet(tmp)
         (f,) = [p for p in os.listdir(tmp) if p.endswith(".parquet")]
-        dest = os.path.join(folder, f"{name}.parquet", f"part-{i:03d}.parquet")
+        dest = os.path.join(folder, f"{name}.parquet", f"part-{len(bounds) - i:03d}.parquet")
         os.makedirs(os.path.dirname(dest), exist_ok=True)
         os.replace(os.path.join(tmp, f), dest)
-        stamp = time.time() - 1000 + i
+        stamp = time.time() - 1000 - i
         os.utime(dest, (stamp, stamp))
         paths.append(dest)
     return paths
@@ -36,7 +37,7 @@ def write_slices(spark, src_table, folder, name, order_col, cuts):
 def test_running_count_stream_with_restart(spark, sf0001, scratch):
     lines = W.lines(spark, sf0001)
     src = os.path.join(scratch, "src")
-    files = write_slices(spark, lines, src, "text_lines", "line_no", [60, 130])
+    files = write_slices(spark, lines, src, "text_lines", "line_no", [60, 130, 160])
     held = os.path.join(scratch, "held.parquet")
     os.replace(files[-1], held)
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
@@ -50,6 +51,20 @@ def test_running_count_stream_with_restart(spark, sf0001, scratch):
     assert got == want
 
 
+def test_lines_that_belong_before_counted_ones_stop_the_stream(spark, sf0001, scratch):
+    src = os.path.join(scratch, "src")
+    files = write_slices(spark, W.lines(spark, sf0001), src, "text_lines", "line_no", [60])
+    held = os.path.join(scratch, "held.parquet")
+    os.replace(files[0], held)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    J.run(spark, "word_count_stream", src, out, ckpt)
+    before = spark.read.parquet(out).count()
+    os.replace(held, files[0])
+    with pytest.raises(Exception, match="arrived after"):
+        J.run(spark, "word_count_stream", src, out, ckpt)
+    assert spark.read.parquet(out).count() == before
+
+
 def test_totals_and_reduce_streams(spark, sf0001, scratch):
     lines = W.lines(spark, sf0001)
     src = os.path.join(scratch, "src")
@@ -74,17 +89,18 @@ def test_alert_streams_carry_pending_event(spark, scratch):
         "received_at", F.timestamp_seconds(F.col("seq"))
     ).select("seq", "stream", "received_at", "value")
     src = os.path.join(scratch, "src")
-    write_slices(spark, df, src, "event_lines", "seq", [2, 8])
+    *_, late = write_slices(spark, df, src, "event_lines", "seq", [2, 8])
+    held = os.path.join(scratch, "held.parquet")
     for job, by_stream in (("sequence_alerts_by_stream", True), ("sequence_alerts", False)):
         out, ckpt = os.path.join(scratch, job), os.path.join(scratch, job + "_ckpt")
+        os.replace(late, held)
+        J.run(spark, job, src, out, ckpt)
+        os.replace(held, late)
         J.run(spark, job, src, out, ckpt)
         got = sorted((r.first_seq, r.second_seq, r.alert) for r in spark.read.parquet(out).collect())
-        events = E.events_of(df)
-        want = sorted(
-            (r.first_seq, r.second_seq, f"{r.first_id},{r.first_name}\n{r.second_id},{r.second_name}")
-            for r in E.pairs(events, by_stream).collect()
-        )
-        assert got == want
+        pairs = [(0, 1), (1, 3), (2, 4), (7, 9)] if by_stream else [(0, 1), (1, 2), (2, 3), (7, 8)]
+        texts = {r[0]: r[2].rstrip(",") for r in rows}
+        assert got == sorted((a, b, f"{texts[a]}\n{texts[b]}") for a, b in pairs)
 
 
 def test_event_and_archive_landing(spark, sf0001, scratch):
@@ -110,23 +126,18 @@ def test_topic_tail_stream_matches_batch(spark, sf0001, scratch):
     assert got == sorted(tuple(r) for r in M.topic_tail(spark, sf0001).collect())
 
 
-def test_stream_triples_across_batches(spark, scratch):
-    from kelpflow.functions import events as ev
-    from kelpflow.sources.tables import stream_table
-    from kelpflow.streaming.alerts import stream_match_sequence
-    from kelpflow.streaming.runner import drain, to_files
+@pytest.mark.parametrize("cut", range(1, 11))
+def test_triples_across_batches(spark, cut):
+    from kelpflow.streaming.alerts import match_step
 
     ids = [42, 42, 42, 42, 10, 42, 9, 42, 11, 42, 42]
-    df = spark.createDataFrame([(i, "s", f"{v},n{i}") for i, v in enumerate(ids)], "seq long, stream string, value string")
-    src = os.path.join(scratch, "src")
-    write_slices(spark, df, src, "event_lines", "seq", [1, 2, 6])
-    events = ev.parse_event_lines(stream_table(spark, src, "event_lines", 1), "drop")
-    steps = [lambda r: r["id"] == 42, lambda r: r["id"] >= 10, lambda r: r["id"] == 42]
-    m = stream_match_sequence(events, steps, "seq", ["seq", "id"])
-    drain(to_files(m, os.path.join(scratch, "o"), os.path.join(scratch, "c")))
-    got = sorted((r.s0_seq, r.s1_seq, r.s2_seq) for r in spark.read.parquet(os.path.join(scratch, "o")).collect())
-    want = [(a, a + 1, a + 2) for a in range(len(ids) - 2) if ids[a] == 42 and ids[a + 1] >= 10 and ids[a + 2] == 42]
-    assert got == want
+    df = spark.createDataFrame([(i, f"{v},n{i}") for i, v in enumerate(ids)], "seq long, value string").withColumn("stream", F.lit("s"))
+    steps = [("a", F.col("id") == 42), ("b", F.col("id") >= 10), ("c", F.col("id") == 42)]
+    step = match_step(E.events_of, steps, "seq", ["seq", "id"])
+    first, left = step(df.where(F.col("seq") < cut), None)
+    second, _ = step(df.where(F.col("seq") >= cut), left)
+    got = sorted((r.a.seq, r.b.seq, r.c.seq) for r in first.union(second).collect())
+    assert got == [(a, a + 1, a + 2) for a in range(len(ids) - 2) if ids[a] == 42 and ids[a + 1] >= 10 and ids[a + 2] == 42]
 
 
 def test_archive_rerun_adds_nothing(spark, sf0001, scratch):

@@ -149,20 +149,17 @@ def test_running_sum_matches_loop(spark, per_bucket):
     assert got == want
 
 
-def test_stream_running_reduce_equals_batch(spark, sf0001, scratch):
-    import os
-
+def test_reduce_step_carries_accumulators(spark, sf0001):
     from pyspark.sql import functions as F
 
     from kelpflow.operators.fold import doubling_reducer
-    from kelpflow.sources.tables import stream_table
-    from kelpflow.streaming.running import stream_running_reduce
-    from kelpflow.streaming.runner import drain, to_files
-
-    toks = tokens_of(stream_table(spark, sf0001, "text_lines", 1)).withColumn("one", F.lit(1))
-    out = stream_running_reduce(toks, "word", ["line_no", "position"], "one", doubling_reducer, "int")
-    drain(to_files(out, os.path.join(scratch, "o"), os.path.join(scratch, "c")))
-    got = sorted(tuple(r) for r in spark.read.parquet(os.path.join(scratch, "o")).select("line_no", "position", "word", "value").collect())
+    from kelpflow.streaming.running import reduce_step
+
+    lines = W.lines(spark, sf0001)
+    step = reduce_step(lambda b: tokens_of(b).withColumn("one", F.lit(1)), ["word"], ["line_no", "position"], "one", doubling_reducer)
+    first, left = step(lines.where("line_no < 90"), None)
+    second, _ = step(lines.where("line_no >= 90"), left)
+    got = sorted(tuple(r) for r in first.union(second).select("line_no", "position", "word", "value").collect())
     assert got == sorted(tuple(r) for r in W.word_reduce(spark, sf0001).collect())
 
 
