@@ -82,3 +82,23 @@ def rank_within(
         .withColumn(rank_col, F.col("_base") + F.row_number().over(inside) - 1)
         .drop("_bucket", "_base")
     )
+
+
+def least_after(
+    rows: DataFrame, times: DataFrame, keys: Sequence[str], order_by: str, value: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET
+) -> DataFrame:
+    """``times`` (the keys and ``order_by``) with ``least``: the least ``value`` of the key's ``rows`` that come later.
+
+    Null when none comes later. A busy key is split over ranges of ``order_by``; what later ranges hold comes from the
+    small table of each range's least value.
+    """
+    keys = list(keys)
+    low, width = bucket_bounds(rows, order_by, rows_per_bucket)
+    asked = times.select(*keys, order_by, F.lit(None).cast(rows.schema[value].dataType).alias(value), F.lit(True).alias("_asked"))
+    both = with_bucket(rows.select(*keys, order_by, value, F.lit(False).alias("_asked")).unionByName(asked), order_by, low, width)
+    later = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = both.groupBy(*keys, "_bucket").agg(F.min(value).alias("_own")).select(*keys, "_bucket", F.min("_own").over(later).alias("_later"))
+    # From late to early; at the same time an asked row comes first, so it sees only what is later.
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(F.col(order_by).desc(), F.col("_asked").desc())
+    seen = both.withColumn("_seen", F.min(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))).where("_asked")
+    return seen.join(ranges, [*keys, "_bucket"]).select(*keys, order_by, F.least("_seen", "_later").alias("least"))

@@ -1,93 +1,31 @@
-"""Approximate aggregates in bounded memory: heavy hitters, distinct counts, quantiles.
-
-Heavy hitters use mergeable Misra-Gries summaries: every task keeps at most
-``k`` counters over its rows, the summaries are summed per key across tasks
-and pruned once more. An estimate is never above the true count and never
-below it by more than N / (k + 1), where N is the number of rows.
-"""
+"""Approximate aggregates in bounded memory: heavy hitters, distinct counts, quantiles."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest and drop the rest."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - cut
-    return counts[counts > 0]
-
 
-def _summary_fn(k: int):
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            keys = pdf["_key"]
-            total += len(keys)
-            counts = counts.add(keys.value_counts(), fill_value=0).astype("int64")
-            counts = _prune(counts, k)
-        out = pd.DataFrame({"_key": list(counts.index), "_n": counts.to_numpy(dtype="int64"), "_total": 0})
-        tail = pd.DataFrame({"_key": [None], "_n": [0], "_total": [total]})
-        yield pd.concat([out, tail], ignore_index=True)
+# Items that a task's summary follows. Spark's frequent-items sketch then errs by at most 3.5 / 16,384 of the rows.
+TRACKED = 10_000
+ERROR = 0.00025
 
-    return summarise
 
-
-def heavy_hitters(
-    df: DataFrame,
-    key: str,
-    support: float,
-    max_rows: int,
-    error: float = 0.0005,
-    name: str = "estimate",
-) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, support: float, name: str = "estimate") -> DataFrame:
     """Keys holding more than ``support`` of the rows, with estimated counts.
 
-    Every key above ``support * N`` is returned (up to ``max_rows``, largest
-    estimates first); a returned key has at least ``support * N - error * N``
-    rows; an estimate is within ``error * N`` of the true count. Null keys are
-    ignored. Each task holds at most ``1 / error`` counters, so memory does not
-    grow with the data or with the number of distinct keys.
+    Every key above ``support * N`` is returned, a returned key has at least ``(support - 0.0005) * N`` rows, and an
+    estimate is within 0.00025 N of the true count. Null keys are ignored. Summaries are combined before the shuffle
+    and don't grow with the data.
     """
-    k = max(1, math.ceil(1.0 / error))
-    key_type = df.schema[key].dataType
-    schema = StructType(
-        [StructField("_key", key_type), StructField("_n", LongType()), StructField("_total", LongType())]
-    )
-    parts = df.where(F.col(key).isNotNull()).select(F.col(key).alias("_key")).mapInPandas(_summary_fn(k), schema)
-    # At most (tasks x k) rows, each task's summary being bounded by k.
-    merged = parts.groupBy("_key").agg(F.sum("_n").alias("_n"), F.sum("_total").alias("_total")).cache()
-    total = merged.agg(F.sum("_total")).first()[0] or 0
-    top = (
-        merged.where(F.col("_key").isNotNull())
-        .select("_n")
-        .orderBy(F.col("_n").desc())
-        .limit(k + 1)
-        .agg(F.min("_n").alias("low"), F.count(F.lit(1)).alias("n"))
-        .first()
-    )
-    cut = int(top["low"]) if top["n"] == k + 1 else 0
-    floor = support * total - total / (k + 1)
-    ranked = (
-        merged.where(F.col("_key").isNotNull())
-        .select(F.col("_key").alias(key), (F.col("_n") - F.lit(cut)).alias(name))
-        .where((F.col(name) > 0) & (F.col(name) >= F.lit(floor)))
+    least = support - ERROR
+    most_keys = math.ceil(1 / (least - ERROR))  # no more keys than this can hold so large a share
+    found = df.where(F.col(key).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(key), F.lit(most_keys), F.lit(TRACKED)).alias("_top"), F.count(F.lit(1)).alias("_rows")
     )
-    # The answer is at most max_rows rows; it is computed now so that the
-    # summaries can be released from the cache.
-    top = ranked.orderBy(F.col(name).desc(), F.col(key)).limit(max_rows)
-    result = top.collect()
-    schema = top.schema
-    merged.unpersist()
-    return df.sparkSession.createDataFrame(result, schema)
+    top = found.select(F.explode("_top").alias("_item"), "_rows").where(F.col("_item.count") >= F.col("_rows") * least)
+    return top.select(F.col("_item.item").alias(key), F.col("_item.count").alias(name))
 
 
 def approx_distinct(c: Column, rsd: float = 0.005) -> Column:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelpflow.operators.ordered import least_after
 from kelpflow.sources.logs import LOG_COLUMNS, current_commits, partition_ends, resume_from_commits
 from kelpflow.sources.tables import read_table
 
@@ -54,6 +55,23 @@ def consumer_lag(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def consumer_lag_history(spark: SparkSession, base: str) -> DataFrame:
+    """How far each group trailed a partition's end at each of its commits, the end told by broker times.
+
+    The end at a commit is the least offset stamped later, or the offset after the last one when none is.
+    """
+    made = commits(spark, base).select("group_id", "topic", "partition", "committed_at", "offset").distinct()
+    logs = all_logs(spark, base).select("topic", "partition", "timestamp", "offset")
+    times = made.select("topic", "partition", F.col("committed_at").alias("timestamp")).distinct()
+    later = least_after(logs, times, ["topic", "partition"], "timestamp", "offset").withColumnRenamed("timestamp", "committed_at")
+    ends = partition_ends(logs).select("topic", "partition", F.col("end_offset").alias("_end"))
+    found = made.join(later, ["topic", "partition", "committed_at"], "left").join(ends, ["topic", "partition"], "left")
+    end = F.coalesce("least", "_end")
+    return found.select(
+        "group_id", "topic", "partition", "committed_at", "offset", end.alias("end_offset"), (end - F.col("offset")).alias("lag")
+    )
+
+
 def resume_from_committed_offsets(spark: SparkSession, base: str, group_id: str = "hash-writer", topic: str = "product") -> DataFrame:
     """Messages the group reads on restart: from its commit when in range, else nothing."""
     log = read_table(spark, base, "product_log")

@@ -241,7 +241,7 @@ def metric_late_messages(spark: SparkSession, base: str) -> DataFrame:
 def hot_hosts_approx(spark: SparkSession, base: str) -> DataFrame:
     """Hosts sending more than 2% of decoded messages, from bounded summaries."""
     d = decoded(log(spark, base)).select(F.col("tags")["host_ip"].alias("host_ip"))
-    return heavy_hitters(d, "host_ip", support=0.02, max_rows=20, error=0.0005, name="estimate")
+    return heavy_hitters(d, "host_ip", support=0.02)
 
 
 def index_bulk_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -101,7 +101,7 @@ def distinct_words_approx(spark: SparkSession, base: str) -> DataFrame:
 def top_words_approx(spark: SparkSession, base: str) -> DataFrame:
     """Words above 1% of all tokens, with estimates within 0.1%, from bounded summaries."""
     toks = tokens_of(lines(spark, base), ())
-    return heavy_hitters(toks, "word", support=0.01, max_rows=100, error=0.0005, name="estimate")
+    return heavy_hitters(toks, "word", support=0.01)
 
 
 # DuckDB statement stating word_count's result over a view named text_lines.

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from kelpflow.functions import events as ev
 from kelpflow.functions.text import utc_day
+from kelpflow.plans.words import tokens_of
 from kelpflow.session import run_folder
+from kelpflow.sinks.topic import write_console
 from kelpflow.sources.logs import LOG_COLUMNS
 from kelpflow.sources.tables import stream_table
 from kelpflow.streaming.alerts import alerts_step
@@ -67,6 +69,37 @@ def latest_totals(spark: SparkSession, output: str) -> DataFrame:
     return updates.groupBy("word").agg(F.max_by("total", "batch").alias("total"))
 
 
+def hourly_totals_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
+    """Each micro-batch's word counts by the hour in which lines were received, under ``batch=<id>``.
+
+    Counts of all batches add up, so a line counts in its own hour however late it is read, and no state is held.
+    """
+    lines = stream_table(spark, source, "text_lines")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        words = tokens_of(batch, ("received_at",)).groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "word")
+        counts = words.agg(F.count(F.lit(1)).alias("total"), F.max("received_at").alias("latest"))
+        if console:
+            write_console(counts.select("window_start", "word", "total"))
+        else:
+            counts.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    return [lines.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()]
+
+
+def hourly_totals(spark: SparkSession, output: str, delay: str | None = None) -> DataFrame:
+    """Word totals per hour (window_start, word, total).
+
+    With ``delay`` (such as ``"2 hours"``) only hours that ended that long before the latest line are given out: the
+    watermark decides when an hour is shown, never whether a line counts.
+    """
+    counts = spark.read.parquet(output)
+    if delay:
+        watermark = counts.agg(F.max("latest")).first()[0]
+        counts = counts.where(F.col("window_start") + F.expr("interval 1 hour") <= F.lit(watermark) - F.expr(f"interval {delay}"))
+    return counts.groupBy("window_start", "word").agg(F.sum("total").alias("total"))
+
+
 def event_stream(spark: SparkSession, source: str) -> DataFrame:
     return stream_table(spark, source, "event_lines").select("seq", "stream", "received_at", "value")
 
@@ -118,6 +151,7 @@ JOBS: dict[str, Callable] = {
     "word_count_stream": word_count_stream_job,
     "word_reduce_stream": word_reduce_stream_job,
     "word_totals_stream": word_totals_stream_job,
+    "stream_word_totals_windowed": hourly_totals_job,
     "sequence_alerts_by_stream": sequence_alerts_stream_job,
     "sequence_alerts": lambda spark, src, out, ckpt, console=False: sequence_alerts_stream_job(
         spark, src, out, ckpt, console, by_stream=False
@@ -153,6 +187,11 @@ def word_totals_stream(spark: SparkSession, base: str) -> DataFrame:
     return latest_totals(spark, _run_fresh(spark, "word_totals_stream", base))
 
 
+def stream_word_totals_windowed(spark: SparkSession, base: str) -> DataFrame:
+    """Word totals per hour of receipt from the text stream."""
+    return hourly_totals(spark, _run_fresh(spark, "stream_word_totals_windowed", base))
+
+
 def sequence_alerts_by_stream(spark: SparkSession, base: str) -> DataFrame:
     """Per-stream sequence alerts from the event stream."""
     return spark.read.parquet(_run_fresh(spark, "sequence_alerts_by_stream", base)).drop("batch")
