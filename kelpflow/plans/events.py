@@ -26,13 +26,13 @@ def lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "event_lines")
 
 
-def events_of(event_lines: DataFrame, on_error: str = "drop") -> DataFrame:
+def events_of(event_lines: DataFrame, on_error: str = "fail") -> DataFrame:
     return ev.parse_event_lines(event_lines.select("seq", "stream", "value"), on_error)
 
 
-def parse_event_lines(spark: SparkSession, base: str) -> DataFrame:
+def parse_event_lines(spark: SparkSession, base: str, on_error: str = "drop") -> DataFrame:
     """Typed events (seq, stream, id, name) in drop mode."""
-    return events_of(lines(spark, base))
+    return events_of(lines(spark, base), on_error=on_error)
 
 
 def event_line_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -76,13 +76,13 @@ def alert_text(first_id: Column, first_name: Column, second_id: Column, second_n
 def match_event_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Adjacent (42, >=10) event pairs over all streams in seq order."""
     raw = lines(spark, base)
-    return pairs(events_of(raw), by_stream=False, bounds=seq_bounds(raw))
+    return pairs(events_of(raw, on_error="drop"), by_stream=False, bounds=seq_bounds(raw))
 
 
 def match_event_pairs_by_stream(spark: SparkSession, base: str) -> DataFrame:
     """The same pattern with adjacency inside each stream."""
     raw = lines(spark, base)
-    return pairs(events_of(raw), by_stream=True, bounds=seq_bounds(raw))
+    return pairs(events_of(raw, on_error="drop"), by_stream=True, bounds=seq_bounds(raw))
 
 
 def sequence_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -97,7 +97,7 @@ def match_event_triples(spark: SparkSession, base: str) -> DataFrame:
     """Three adjacent events: id 42, then id >= 10, then id 42."""
     raw = lines(spark, base)
     m = match_sequence(
-        events_of(raw),
+        events_of(raw, on_error="drop"),
         [("a", F.col("id") == ALERT_ID), ("b", F.col("id") >= FOLLOW_MIN_ID), ("c", F.col("id") == ALERT_ID)],
         ["seq"],
         ["seq"],

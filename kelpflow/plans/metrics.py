@@ -35,7 +35,7 @@ def log(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "metric_log")
 
 
-def decoded(logs: DataFrame, on_error: str = "drop", extra: tuple[str, ...] = ()) -> DataFrame:
+def decoded(logs: DataFrame, on_error: str = "fail", extra: tuple[str, ...] = ()) -> DataFrame:
     """Valid metric messages as (topic, partition, offset, name, timestamp, fields, tags, *extra).
 
     ``timestamp`` is the payload's epoch milliseconds; ``broker_timestamp`` is
@@ -47,9 +47,9 @@ def decoded(logs: DataFrame, on_error: str = "drop", extra: tuple[str, ...] = ()
     return keep_valid(d, on_error, "metric", [*DECODED, *extra])
 
 
-def decode_metrics(spark: SparkSession, base: str) -> DataFrame:
+def decode_metrics(spark: SparkSession, base: str, on_error: str = "drop") -> DataFrame:
     """Typed metric rows from both topics (drop mode)."""
-    return decoded(log(spark, base))
+    return decoded(log(spark, base), on_error=on_error)
 
 
 def metric_message_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +59,7 @@ def metric_message_rejects(spark: SparkSession, base: str) -> DataFrame:
     return bad.select("topic", "partition", "offset", "reason", value_text(F.col("value")).alias("value_text"))
 
 
-def index_rows(logs: DataFrame, prefix: str = INDEX_PREFIX, on_error: str = "drop") -> DataFrame:
+def index_rows(logs: DataFrame, prefix: str = INDEX_PREFIX, on_error: str = "fail") -> DataFrame:
     """(topic, partition, offset, broker_timestamp, index, document) per valid message."""
     d = decoded(logs, on_error, ("broker_timestamp",))
     return d.select(
@@ -72,9 +72,9 @@ def index_rows(logs: DataFrame, prefix: str = INDEX_PREFIX, on_error: str = "dro
     )
 
 
-def metrics_to_index(spark: SparkSession, base: str) -> DataFrame:
+def metrics_to_index(spark: SparkSession, base: str, on_error: str = "drop") -> DataFrame:
     """Documents for the node-metrics topic, one per valid message, routed to ``metrics_<name>``."""
-    return index_rows(of_topic(log(spark, base), NODE_TOPIC)).select("partition", "offset", "index", "document")
+    return index_rows(of_topic(log(spark, base), NODE_TOPIC), on_error=on_error).select("partition", "offset", "index", "document")
 
 
 def doc_id(topic: Column, partition: Column, offset: Column) -> Column:
@@ -84,7 +84,7 @@ def doc_id(topic: Column, partition: Column, offset: Column) -> Column:
 
 def metrics_to_index_idempotent(spark: SparkSession, base: str) -> DataFrame:
     """Documents with ids from their log position, so re-reading overwrites instead of duplicating."""
-    rows = index_rows(of_topic(log(spark, base), NODE_TOPIC))
+    rows = index_rows(of_topic(log(spark, base), NODE_TOPIC), on_error="drop")
     return rows.select("index", doc_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"), "document")
 
 
@@ -97,18 +97,18 @@ def replay_metrics_from_time(spark: SparkSession, base: str, start: dt.datetime
 def metrics_to_index_from_time(spark: SparkSession, base: str, start: dt.datetime = REPLAY_START) -> DataFrame:
     """Index documents for the messages a replay from ``start`` reads."""
     replay = seek_by_time(of_topic(log(spark, base), NODE_TOPIC), F.lit(start))
-    return index_rows(replay).select("partition", "offset", "index", "document")
+    return index_rows(replay, on_error="drop").select("partition", "offset", "index", "document")
 
 
 def index_daily_counts(spark: SparkSession, base: str) -> DataFrame:
     """Documents sent to each index per UTC day of the broker timestamp."""
-    rows = index_rows(of_topic(log(spark, base), NODE_TOPIC))
+    rows = index_rows(of_topic(log(spark, base), NODE_TOPIC), on_error="drop")
     return rows.groupBy("index", utc_day(F.col("broker_timestamp")).alias("day")).agg(F.count(F.lit(1)).alias("documents"))
 
 
-def republish_clean_metrics(spark: SparkSession, base: str, topic: str = CLEAN_TOPIC) -> DataFrame:
+def republish_clean_metrics(spark: SparkSession, base: str, topic: str = CLEAN_TOPIC, on_error: str = "drop") -> DataFrame:
     """Every valid message re-encoded as canonical JSON for the clean topic, with no key."""
-    d = decoded(log(spark, base))
+    d = decoded(log(spark, base), on_error=on_error)
     return d.select(
         F.lit(topic).alias("topic"),
         F.lit(None).cast("binary").alias("key"),
@@ -137,7 +137,7 @@ def field_values(decoded_metrics: DataFrame) -> DataFrame:
 
 
 def metric_field_values(spark: SparkSession, base: str) -> DataFrame:
-    return field_values(decoded(log(spark, base)))
+    return field_values(decoded(log(spark, base), on_error="drop"))
 
 
 def metric_field_type_conflicts(spark: SparkSession, base: str) -> DataFrame:
@@ -173,7 +173,7 @@ def metric_field_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_latest_by_host(spark: SparkSession, base: str) -> DataFrame:
     """Latest reading per (name, host_ip) by payload time, then topic, partition, offset."""
-    d = decoded(log(spark, base)).withColumn("host_ip", F.col("tags")["host_ip"])
+    d = decoded(log(spark, base), on_error="drop").withColumn("host_ip", F.col("tags")["host_ip"])
     d = d.where(F.col("name").isNotNull() & F.col("timestamp").isNotNull() & F.col("host_ip").isNotNull())
     return latest_by_key(
         d,
@@ -185,7 +185,7 @@ def metric_latest_by_host(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_hosts_approx(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct reporting hosts per metric name."""
-    d = decoded(log(spark, base)).select("name", F.col("tags")["host_ip"].alias("host_ip"))
+    d = decoded(log(spark, base), on_error="drop").select("name", F.col("tags")["host_ip"].alias("host_ip"))
     d = d.where(F.col("name").isNotNull() & F.col("host_ip").isNotNull())
     return d.groupBy("name").agg(approx_distinct(F.col("host_ip")).cast("long").alias("hosts"))
 
@@ -193,7 +193,7 @@ def metric_hosts_approx(spark: SparkSession, base: str) -> DataFrame:
 def metric_high_usage_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Per host, two directly consecutive memory readings both at or above 90% used."""
     raw = of_topic(log(spark, base), NODE_TOPIC)
-    d = decoded(raw)
+    d = decoded(raw, on_error="drop")
     # Payload times lie close to broker times, so the broker range (no parsing
     # needed) sets the time ranges; any ranges keep the result exact.
     bounds = bucket_bounds(raw.select(F.unix_millis("timestamp").alias("ms")), "ms")
@@ -228,7 +228,7 @@ def metric_high_usage_pairs(spark: SparkSession, base: str) -> DataFrame:
 
 def metric_late_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages whose payload time is more than a minute before their broker time."""
-    d = decoded(log(spark, base), extra=("broker_timestamp",)).where(F.col("timestamp").isNotNull())
+    d = decoded(log(spark, base), extra=("broker_timestamp",), on_error="drop").where(F.col("timestamp").isNotNull())
     broker_ms = F.unix_millis("broker_timestamp")
     out = d.select(
         "topic", "partition", "offset", "name",
@@ -240,7 +240,7 @@ def metric_late_messages(spark: SparkSession, base: str) -> DataFrame:
 
 def hot_hosts_approx(spark: SparkSession, base: str) -> DataFrame:
     """Hosts sending more than 2% of decoded messages, from bounded summaries."""
-    d = decoded(log(spark, base)).select(F.col("tags")["host_ip"].alias("host_ip"))
+    d = decoded(log(spark, base), on_error="drop").select(F.col("tags")["host_ip"].alias("host_ip"))
     return heavy_hitters(d, "host_ip", support=0.02)
 
 
@@ -286,7 +286,7 @@ def metric_reporting_gaps(spark: SparkSession, base: str, silence_ms: int = SILE
 
     raw = log(spark, base)
     bounds = bucket_bounds(raw.select(F.unix_millis("timestamp").alias("ms")), "ms")
-    msgs = decoded(raw).select(
+    msgs = decoded(raw, on_error="drop").select(
         F.col("tags")["host_ip"].alias("host_ip"), "timestamp", "topic", "partition", "offset"
     ).where(F.col("host_ip").isNotNull() & F.col("timestamp").isNotNull())
     paired = with_previous(msgs, ["timestamp", "topic", "partition", "offset"], ["host_ip"], ["timestamp", "topic", "partition", "offset"], bounds=bounds)

@@ -10,9 +10,10 @@ index writes with ids and keyed-table upserts, and duplicates plain inserts.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +27,9 @@ from kelpflow.sinks.jdbc import write_jdbc
 from kelpflow.sinks.tables import read_current
 
 
+log = logging.getLogger(__name__)
+
+
 def _start(df: DataFrame, handler, checkpoint: str, available_now: bool, output_mode: str = "append") -> StreamingQuery:
     w = df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(output_mode)
     return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
@@ -37,17 +41,20 @@ def topic_to_table(
 ) -> StreamingQuery:
     """Insert every valid student message into a JDBC table.
 
-    Under ``"drop"`` invalid messages are skipped; with ``rejects_path`` each
-    batch's rejects (partition, offset, reason) are written there, so their
-    number per batch can be counted.
+    Under ``"drop"`` invalid messages are skipped and their number is logged for
+    each batch; with ``rejects_path`` they are written there with their reason.
     """
     decoded = decode_student_values(logs)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation()
+        batch = batch.observe(seen, F.count_if(F.col("reason").isNotNull()).alias("skipped"))
         good = rows_where(batch, F.col("reason").isNull(), ROW) if on_error == "drop" else _checked(batch)
         write_jdbc(good, url, table, properties, batch_size)
+        if seen.get["skipped"]:
+            log.warning("batch %d: skipped %d invalid student messages", batch_id, seen.get["skipped"])
         if rejects_path:
-            bad = rows_where(batch, F.col("reason").isNotNull(), ["partition", "offset", "reason"])
+            bad = rows_where(batch, F.col("reason").isNotNull(), ["partition", "offset", "reason", "value"])
             bad.write.mode("overwrite").parquet(f"{rejects_path}/batch={batch_id}")
 
     return _start(decoded, handle, checkpoint, available_now)

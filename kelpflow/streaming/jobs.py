@@ -21,10 +21,13 @@ from kelpflow.functions import events as ev
 from kelpflow.functions.text import utc_day
 from kelpflow.plans.words import tokens_of
 from kelpflow.session import run_folder
+from kelpflow.sinks.index import BULK_SIZE, WRITERS
 from kelpflow.sinks.topic import write_console
 from kelpflow.sources.logs import LOG_COLUMNS
+from kelpflow.sources.socket import read_socket
 from kelpflow.sources.tables import stream_table
 from kelpflow.streaming.alerts import alerts_step
+from kelpflow.streaming.landing import land_lines
 from kelpflow.streaming.ordered import run_in_order
 from kelpflow.streaming.running import count_step, doubling_step, totals_updates
 from kelpflow.streaming.runner import drain, to_console, to_files
@@ -242,7 +245,7 @@ def _deliver(spark: SparkSession, args) -> None:
     elif args.job == "metrics_to_index":
         hosts = args.hosts.split(",")
         q = delivery.metrics_to_index(
-            logs, lambda: http_bulk_sender(hosts), args.checkpoint, args.prefix, args.with_ids, mode, available_now=once
+            logs, lambda: http_bulk_sender(hosts), args.checkpoint, args.prefix, args.with_ids, mode, args.bulk_size, args.writers, available_now=once
         )
     elif args.job == "prices_to_hash":
         q = delivery.prices_to_hash(
@@ -255,11 +258,13 @@ def _deliver(spark: SparkSession, args) -> None:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a kelpflow streaming job.")
-    parser.add_argument("job", choices=sorted([*JOBS, *DELIVERY]))
+    parser.add_argument("job", choices=sorted([*JOBS, *DELIVERY, "land_socket_lines"]))
     parser.add_argument("--source", help="folder holding the input tables (stored logs)")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder; reuse it to resume")
     parser.add_argument("--output", help="output folder (not needed with --console)")
     parser.add_argument("--console", action="store_true", help="print rows instead of writing files")
+    parser.add_argument("--host", help="land_socket_lines: host to receive lines from")
+    parser.add_argument("--port", type=int, help="land_socket_lines: its port")
     parser.add_argument("--bootstrap", help="broker addresses, to read a live topic")
     parser.add_argument("--topic", help="topic to read")
     parser.add_argument("--start-ms", help="start each partition at its first offset at or after this time")
@@ -271,6 +276,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rejects", help="folder for per-batch rejected messages")
     parser.add_argument("--hosts", help="comma-separated index service URLs")
     parser.add_argument("--prefix", default="metrics")
+    parser.add_argument("--bulk-size", type=int, default=BULK_SIZE, help="most documents in a request to the index")
+    parser.add_argument("--writers", type=int, default=WRITERS, help="tasks that send requests at the same time")
     parser.add_argument("--with-ids", action="store_true", help="index with log-position ids")
     parser.add_argument("--redis-host")
     parser.add_argument("--redis-port", type=int, default=6379)
@@ -279,6 +286,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"kelpflow-{args.job}").getOrCreate()
     if args.job in DELIVERY:
         _deliver(spark, args)
+    elif args.job == "land_socket_lines":
+        land_lines(read_socket(spark, args.host, args.port), args.output, args.checkpoint, dealt=True).awaitTermination()
     else:
         run(spark, args.job, args.source, args.output or "", args.checkpoint, args.console)
 

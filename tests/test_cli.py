@@ -2,8 +2,11 @@
 
 import os
 
+import pytest
+
 from kelpflow.__main__ import main as run_batch
 from kelpflow.plans import events as E
+from kelpflow.plans import students as S
 from kelpflow.plans import words as W
 from kelpflow.sinks.tables import latest_version
 from kelpflow.streaming.jobs import main as run_stream
@@ -31,3 +34,11 @@ def test_stream_jobs_from_command_line(spark, sf0001, scratch):
     table, ckpt2 = os.path.join(scratch, "students"), os.path.join(scratch, "st_ckpt")
     run_stream(["students_upsert", "--source", sf0001, "--checkpoint", ckpt2, "--output", table])
     assert latest_version(spark, table) is not None
+
+
+def test_invalid_messages_stop_a_job_unless_dropped(spark, sf0001, scratch):
+    out = os.path.join(scratch, "students")
+    with pytest.raises(Exception, match="invalid student message"):
+        run_batch(["topic_to_table", "--source", sf0001, "--output", out])
+    run_batch(["topic_to_table", "--source", sf0001, "--output", out, "--drop"])
+    assert spark.read.parquet(out).count() == S.topic_to_table(spark, sf0001).count()

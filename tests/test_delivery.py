@@ -68,14 +68,16 @@ def test_metrics_to_index_stream_with_ids(spark, sf0001, scratch):
     assert got == want
 
 
-def test_topic_to_table_stream(spark, sf0001, scratch):
+def test_topic_to_table_stream(spark, sf0001, scratch, caplog):
     url = f"jdbc:derby:memory:k{uuid.uuid4().hex[:8]};create=true"
     logs = stream_table(spark, sf0001, "student_log")
     drain(D.topic_to_table(logs, url, "students", f"{scratch}/ckpt", DERBY, on_error="drop", rejects_path=f"{scratch}/rej", available_now=True))
     got = sorted(tuple(r) for r in spark.read.jdbc(url, "students", properties=DERBY).collect())
     want = sorted(tuple(r) for r in S.topic_to_table(spark, sf0001).collect())
     assert got == want
-    assert spark.read.parquet(f"{scratch}/rej").count() == S.student_message_rejects(spark, sf0001).count()
+    rejected = S.student_message_rejects(spark, sf0001).count()
+    assert spark.read.parquet(f"{scratch}/rej").count() == rejected
+    assert f"skipped {rejected} invalid" in caplog.text
 
 
 def test_republish_stream_and_commit_cycle(spark, sf0001, scratch):

@@ -17,7 +17,7 @@ def sf001(request, data_root):
 
 
 def test_price_history_against_loop(spark, sf001):
-    rows = [tuple(r) for r in P.counted(P.log(spark, sf001)).select("id", "timestamp", "partition", "offset", "price").collect()]
+    rows = [tuple(r) for r in P.counted(P.log(spark, sf001), on_error="drop").select("id", "timestamp", "partition", "offset", "price").collect()]
     by_id = collections.defaultdict(list)
     for r in rows:
         by_id[r[0]].append(r)
@@ -48,7 +48,7 @@ def test_with_previous_small_buckets(spark):
 
 
 def test_high_usage_pairs_against_loop(spark, sf001):
-    d = M.decoded(M.of_topic(M.log(spark, sf001), M.NODE_TOPIC))
+    d = M.decoded(M.of_topic(M.log(spark, sf001), M.NODE_TOPIC), on_error="drop")
     used = F.col("fields")["used_percent"]
     readings = d.where(
         (F.col("name") == "mem") & F.col("tags")["host_ip"].isNotNull() & F.col("timestamp").isNotNull()
@@ -70,7 +70,7 @@ def test_high_usage_pairs_against_loop(spark, sf001):
 
 
 def test_reporting_gaps_against_loop(spark, sf001):
-    d = M.decoded(M.log(spark, sf001)).select(
+    d = M.decoded(M.log(spark, sf001), on_error="drop").select(
         F.col("tags")["host_ip"].alias("h"), "timestamp", "topic", "partition", "offset"
     ).where("h is not null and timestamp is not null")
     by_host = collections.defaultdict(list)
@@ -91,9 +91,9 @@ def test_reporting_gaps_against_loop(spark, sf001):
 
 def test_heavy_hitter_bounds(spark, sf001):
     hosts = collections.Counter(
-        r.h for r in M.decoded(M.log(spark, sf001)).select(F.col("tags")["host_ip"].alias("h")).collect() if r.h is not None
+        r.h for r in M.decoded(M.log(spark, sf001), on_error="drop").select(F.col("tags")["host_ip"].alias("h")).collect() if r.h is not None
     )
-    ids = collections.Counter(r.id for r in P.counted(P.log(spark, sf001)).select("id").collect())
+    ids = collections.Counter(r.id for r in P.counted(P.log(spark, sf001), on_error="drop").select("id").collect())
     for exact, got_df, key in ((hosts, M.hot_hosts_approx(spark, sf001), "host_ip"), (ids, P.hot_products_approx(spark, sf001), "id")):
         n = sum(exact.values())
         got = {r[key]: r.estimate for r in got_df.collect()}

@@ -118,7 +118,7 @@ def test_product_reasons_and_hash(spark):
     third = df.where("offset = 2").first()
     assert third.status == 0 and third.type == 0 and third.tags == ["sale"]
     logs = log_df(spark, [p for p, _ in PRODUCT_CASES[:3]])
-    hashed = {r.field: r.value for r in P.hash_entries(P.counted(logs)).collect()}
+    hashed = {r.field: r.value for r in P.hash_entries(P.counted(logs, on_error="drop")).collect()}
     assert hashed == {"1": "450", "2": "-922337"}
 
 
@@ -147,7 +147,7 @@ def test_student_reasons(spark):
 
 def test_student_sample_load_and_clean(spark):
     payloads = [json.dumps({"age": n, "id": n, "name": f"student{n}", "password": f"password{n}"}) for n in range(1, 101)]
-    loaded = S.insertable(log_df(spark, payloads + payloads)).select(*S.ROW)
+    loaded = S.insertable(log_df(spark, payloads + payloads), on_error="drop").select(*S.ROW)
     assert loaded.count() == 200 and loaded.agg(F.sum("age")).first()[0] == 2 * 5050
     table = spark.createDataFrame(
         [(None, "\t a \n", None, None), (3, "　b　", " p ", 4)], "id int, name string, password string, age int"
