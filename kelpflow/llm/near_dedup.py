@@ -21,8 +21,8 @@ from kelpflow.llm.slices import text_slices, word_codes
 from kelpflow.llm.tables import settle
 
 TOKENS, TREES, DEPTHS = 128, 20, (4, 8, 12)
-#: Nodes of at most this many documents are compared exhaustively.
-LEAF = 32
+#: Nodes of at most LEAF documents are compared exhaustively; denser groups are dealt into blocks of about BLOCK.
+LEAF, BLOCK = 64, 16
 #: The estimate from 128 minwise tokens falls this far under the truth about once in 5,000.
 MARGIN = 0.125
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -103,8 +103,8 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
 def leaves(distinct: DataFrame) -> DataFrame:
     """``node, id`` for every node that is small enough to be compared exhaustively.
 
-    A node that stays large at the last depth holds a dense group. It is dealt into small blocks, and its first
-    document joins each block, which keeps the group connected without comparing all of its pairs.
+    A node that stays large at the last depth holds a dense group. It is dealt into small blocks, anew in each tree,
+    and its first document joins each block, which keeps the group connected without comparing all of its pairs.
     """
     levels = len(DEPTHS)
     trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("paths", t * levels + 1, levels))
@@ -115,7 +115,7 @@ def leaves(distinct: DataFrame) -> DataFrame:
         rows = settle(rows.join(sizes, "node"), "leaves")
         found.append(rows.where(F.col("size") <= LEAF).select("node", "id"))
         rows = rows.where(F.col("size") > LEAF).select("id", "path", "size", "first") if level == levels - 1 else rows.where(F.col("size") > LEAF).select("id", "path")
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / (LEAF // 2)))
+    block = F.pmod(F.xxhash64("id", F.get("path", levels - 1)), F.ceil(F.col("size") / BLOCK))
     dealt = rows.select(F.xxhash64(F.get("path", levels - 1), block).alias("node"), "id", "first")
     found += [dealt.select("node", "id"), dealt.select("node", "first").distinct()]
     out = found[0]

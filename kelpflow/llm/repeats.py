@@ -83,6 +83,23 @@ def anchors(hasher: Hasher, data: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return grams[at], around, text, at - starts[text]
 
 
+def spread_known(gram: np.ndarray, around: np.ndarray, ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Odd ``gram`` values, replaced by a scattered even one where an earlier row of the same slice is equal.
+
+    Such rows are known to be repeats and need no comparison, so a string that fills the corpus doesn't fill a task.
+    """
+    order = np.lexsort((place, ids, around, gram))
+    gram, around, ids, place = (c[order] for c in (gram, around, ids, place))
+    fresh = np.ones(len(order), bool)
+    fresh[1:] = (gram[1:] != gram[:-1]) | (around[1:] != around[:-1])
+    lead = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
+    known = (ids != ids[lead]) | (place != place[lead])
+    scattered = (ids.view(np.uint64) * np.uint64(BASE) + place.view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    out = np.empty_like(gram)
+    out[order] = np.where(known, scattered & ~np.uint64(1), gram)
+    return out
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     flat = pa.compute.fill_null(texts.cast(pa.large_string()), "").cast(pa.large_binary())
     offsets = np.frombuffer(flat.buffers()[1], np.int64)[flat.offset : flat.offset + len(flat) + 1]
@@ -107,8 +124,10 @@ def corpus_anchors(docs: DataFrame, length: int) -> DataFrame:
                 if len(job[0]) < length:
                     continue
                 gram, around, text, place = anchors(hasher, *job, length)
+                ids, place = part.column("id").to_numpy()[text], place + base
+                gram = spread_known(gram, around, ids, place)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), part.column("id").take(pa.array(text)), pa.array(place + base)],
+                    [pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), pa.array(ids), pa.array(place)],
                     names=["gram", "around", "id", "place"],
                 )
 
@@ -118,7 +137,8 @@ def corpus_anchors(docs: DataFrame, length: int) -> DataFrame:
 def compare_sorted(rows: DataFrame) -> DataFrame:
     """``id, place, later``: rows that repeat an earlier one, and first rows whose gram has other surroundings too.
 
-    A gram's rows are streamed in order and never held together, however many there are.
+    Even grams mark rows that ``spread_known`` found to be repeats. A gram's rows are streamed in order and never held
+    together, however many there are.
     """
     order = ["gram", "around", "id", "place"]
 
@@ -128,7 +148,10 @@ def compare_sorted(rows: DataFrame) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            table = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            rows = np.stack([c.to_numpy() for c in batch.columns])
+            unsure = rows[0] & 1 == 1
+            known = rows[2:, ~unsure]
+            table = np.concatenate([held, rows[:, unsure]], axis=1)
             gram, around, ids, place = table
             fresh = np.ones(table.shape[1], bool)
             fresh[1:] = (gram[1:] != gram[:-1]) | (around[1:] != around[:-1])
@@ -139,7 +162,9 @@ def compare_sorted(rows: DataFrame) -> DataFrame:
             before, after = np.concatenate([[other], same]), np.concatenate([same, [False]])
             mixed = runs[:-1][(before | after)[:-1]]
             at = np.concatenate([np.flatnonzero(later), mixed])
-            yield pa.RecordBatch.from_arrays([pa.array(ids[at]), pa.array(place[at]), pa.array(later[at])], names=["id", "place", "later"])
+            found = np.concatenate([table[2:, at], known], axis=1)
+            repeats = np.concatenate([later[at], np.ones(known.shape[1], bool)])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found), pa.array(repeats)], names=["id", "place", "later"])
             held, other = table[:, runs[-1:]], bool(before[-1])
         if held.shape[1] and other:
             yield pa.RecordBatch.from_arrays([pa.array(held[2]), pa.array(held[3]), pa.array([False])], names=["id", "place", "later"])
@@ -163,8 +188,10 @@ def window_hashes(docs: DataFrame, length: int) -> DataFrame:
                 found.append(windows + lo)
                 rows.append(np.full(len(windows), row))
             at, row = np.concatenate(found), np.concatenate(rows)
+            ids, place = part.column("id").to_numpy()[row], at - offsets[row]
+            gram = spread_known(hasher.between(sums, at, at + length) | np.uint64(1), np.zeros(len(at), np.uint64), ids, place)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hasher.between(sums, at, at + length).view(np.int64)), part.column("id").take(pa.array(row)), pa.array(at - offsets[row])],
+                [pa.array(gram.view(np.int64)), pa.array(ids), pa.array(place)],
                 names=["gram", "id", "place"],
             )
 

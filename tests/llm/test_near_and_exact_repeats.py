@@ -3,6 +3,8 @@
 import random
 import re
 
+import numpy as np
+
 from kelpflow.llm import near_dedup, repeats
 
 
@@ -36,7 +38,7 @@ def check(docs, size):
     return got
 
 
-def test_near_duplicates_of_edited_texts(spark):
+def test_near_duplicates_of_edited_texts(spark, monkeypatch):
     rng = random.Random(3)
     words = [f"w{i}" for i in range(400)]
     rows = [(0, None, 1), (1, "", 1), (2, " \n", 1), (3, "One", 1), (4, "one ", 1), (5, "É x", 1), (6, "é x", 1)]
@@ -47,8 +49,10 @@ def test_near_duplicates_of_edited_texts(spark):
             for _ in range(rng.randrange(1 + len(own) // 15)):
                 own[rng.randrange(len(own))] = rng.choice(words)
             rows.append((1000 * base + copy + 10, " ".join(own), 1))
-    got = check(spark.createDataFrame(rows, "doc_id long, text string, id int"), 2)
-    assert sum(not kept for _, _, kept in got.values()) > 20
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id int")
+    assert sum(not kept for _, _, kept in check(docs, 2).values()) > 20
+    monkeypatch.setattr(near_dedup, "LEAF", 24)  # groups of 60 copies are dealt into blocks
+    check(docs, 2)
 
 
 def test_near_duplicates_of_stored_documents(spark, sf0001):
@@ -92,5 +96,13 @@ def test_repeated_strings(spark, monkeypatch):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_repeats_within_a_slice_are_spread():
+    gram, around = np.array([7, 7, 9, 7, 7, 7], np.uint64), np.array([1, 1, 1, 2, 1, 1], np.uint64)
+    ids, place = np.array([5, 3, 3, 8, 3, 3]), np.array([0, 4, 4, 0, 9, 4])
+    out = repeats.spread_known(gram, around, ids, place)
+    assert (out % 2 == 0).tolist() == [True, False, False, False, True, False]  # one row given twice repeats nothing
+    assert len(set(out.tolist())) == 4
+
+
 def test_repeated_strings_of_stored_documents(spark, sf0001):
     check_repeats(spark.read.parquet(f"{sf0001}/documents.parquet"))
