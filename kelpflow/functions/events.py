@@ -12,22 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelpflow.functions.digits import parse_int32
+from kelpflow.functions.records import rows_where
 
 EMPTY, FIELD_COUNT, BAD_ID = "empty", "field_count", "bad_id"
 
 
 def classify_event_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
-    """Add ``_reason`` (null for a good line), ``id`` and ``name`` to every line."""
+    """Add ``_reason`` (null for a good line), ``id`` and ``name`` to every line.
+
+    Each step is a projection of its own, so a line is split once and its id read once.
+    """
     text = F.col(text_col)
-    fields = F.split(F.regexp_replace(text, r",+\z", ""), ",", -1)
-    first = F.get(fields, 0)
-    ident = parse_int32(first)
     reason = (
         F.when(text.isNull() | (F.length(text) == 0), F.lit(EMPTY))
-        .when(F.size(fields) != 2, F.lit(FIELD_COUNT))
-        .when(ident.isNull(), F.lit(BAD_ID))
+        .when(F.size("_fields") != 2, F.lit(FIELD_COUNT))
+        .when(F.col("id").isNull(), F.lit(BAD_ID))
     )
-    return lines.withColumn("_reason", reason).withColumn("id", ident).withColumn("name", F.get(fields, 1))
+    split = lines.withColumn("_fields", F.split(F.regexp_replace(text, r",+\z", ""), ",", -1))
+    read = split.withColumns({"id": parse_int32(F.get("_fields", 0)), "name": F.get("_fields", 1)})
+    return read.withColumn("_reason", reason).drop("_fields")
 
 
 def parse_event_lines(lines: DataFrame, on_error: str = "fail", text_col: str = "value") -> DataFrame:
@@ -41,7 +44,7 @@ def parse_event_lines(lines: DataFrame, on_error: str = "fail", text_col: str =
     classified = classify_event_lines(lines, text_col)
     keep = [c for c in lines.columns if c != text_col]
     if on_error == "drop":
-        return classified.where(F.col("_reason").isNull()).select(*keep, "id", "name")
+        return rows_where(classified, F.col("_reason").isNull(), [*keep, "id", "name"])
     bad = F.col("_reason") == BAD_ID
     checked_id: Column = F.when(
         bad, F.raise_error(F.concat(F.lit("event line with a bad id: "), F.col(text_col)))
@@ -55,6 +58,5 @@ def parse_event_lines(lines: DataFrame, on_error: str = "fail", text_col: str =
 def event_line_rejects(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """The lines parsing skips or cannot parse, with ``reason``; the raw text is kept."""
     keep = [c for c in lines.columns if c != text_col]
-    return classify_event_lines(lines, text_col).where(F.col("_reason").isNotNull()).select(
-        *keep, text_col, F.col("_reason").alias("reason")
-    )
+    bad = rows_where(classify_event_lines(lines, text_col), F.col("_reason").isNotNull(), [*keep, text_col, "_reason"])
+    return bad.withColumnRenamed("_reason", "reason")

@@ -46,20 +46,31 @@ def of_topic(log: DataFrame, topic: str) -> DataFrame:
     return log.where(F.col("topic") == topic)
 
 
+def read_from(log: DataFrame, starts: DataFrame, most: int = 100_000) -> DataFrame:
+    """The messages at or after their partition's ``_start``; partitions that ``starts`` lacks give nothing.
+
+    The start offsets are looked up first. Those of up to ``most`` partitions are broadcast, so the log itself isn't
+    shuffled; more are joined by partition.
+    """
+    found = starts.limit(most + 1).collect()
+    if len(found) <= most:
+        starts = F.broadcast(log.sparkSession.createDataFrame(found, starts.schema))
+    return log.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
+
+
 def seek_by_time(log: DataFrame, start: Column) -> DataFrame:
     """Messages from each partition's first offset stamped at or after ``start``.
 
     This is a seek, not a filter: an older record after the start offset is
     read and a newer one before it is not. Partitions with no record that late
-    give nothing. The start table has one row per partition; the join is
-    broadcast at run time only when its measured size allows it.
+    give nothing.
     """
     starts = (
         log.where(F.col("timestamp") >= start)
         .groupBy("topic", "partition")
         .agg(F.min("offset").alias("_start"))
     )
-    return log.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
+    return read_from(log, starts)
 
 
 def current_commits(commits: DataFrame) -> DataFrame:
@@ -103,8 +114,7 @@ def resume_from_commits(log: DataFrame, commits: DataFrame, group_id: str, topic
             ).otherwise(F.col("end_offset")).alias("_start"),
         )
     )
-    return topic_log.join(starts, ["topic", "partition"]).where(F.col("offset") >= F.col("_start")).drop("_start")
-
+    return read_from(topic_log, starts)
 
 
 def next_commits(read: DataFrame, group_id: str, committed_at: Column, metadata: str | None = None) -> DataFrame:

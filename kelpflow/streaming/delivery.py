@@ -60,6 +60,18 @@ def topic_to_table(
     return _start(decoded, handle, checkpoint, available_now)
 
 
+def store_rejects(
+    logs: DataFrame, decode: Callable[[DataFrame], DataFrame], path: str, checkpoint: str, available_now: bool = False
+) -> StreamingQuery:
+    """Append each message that ``decode`` gives a reason against to files, once, with its position and that reason.
+
+    It runs beside a delivery that skips such messages and has a checkpoint of its own.
+    """
+    bad = rows_where(decode(logs), F.col("reason").isNotNull(), ["topic", "partition", "offset", "reason", "value"])
+    w = bad.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
+
+
 def _checked(batch: DataFrame) -> DataFrame:
     stop = F.raise_error(F.concat(F.lit("invalid student message: "), F.col("reason")))
     return rows_where(batch, F.col("reason").isNull(), ROW, stop)

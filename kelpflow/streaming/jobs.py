@@ -230,6 +230,7 @@ def _log_stream(spark: SparkSession, args) -> DataFrame:
 def _deliver(spark: SparkSession, args) -> None:
     import os
 
+    from kelpflow.functions.records import decode_metric_values, decode_product_values
     from kelpflow.sinks.hash import redis_client_factory
     from kelpflow.sinks.index import http_bulk_sender
     from kelpflow.streaming import delivery
@@ -237,6 +238,10 @@ def _deliver(spark: SparkSession, args) -> None:
     logs = _log_stream(spark, args)
     mode = "drop" if args.drop else "fail"
     once = not args.bootstrap  # a stored log is drained and the job stops
+    queries = []
+    decode = {"metrics_to_index": decode_metric_values, "prices_to_hash": decode_product_values}.get(args.job)
+    if args.rejects and decode:  # started first, so that it reads all that the delivery reads
+        queries.append(delivery.store_rejects(logs, decode, args.rejects, f"{args.checkpoint}/rejects", once))
     if args.job == "topic_to_table":
         props = {"user": args.user or "", "password": os.environ.get(args.password_env or "", "")}
         q = delivery.topic_to_table(
@@ -253,7 +258,8 @@ def _deliver(spark: SparkSession, args) -> None:
         )
     else:
         q = delivery.students_upsert(spark, logs, args.output, args.checkpoint, available_now=once)
-    q.awaitTermination()
+    for query in [q, *queries]:
+        query.awaitTermination()
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -273,7 +279,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--table")
     parser.add_argument("--user")
     parser.add_argument("--password-env", help="environment variable holding the database password")
-    parser.add_argument("--rejects", help="folder for per-batch rejected messages")
+    parser.add_argument("--rejects", help="folder for rejected messages and their reasons")
     parser.add_argument("--hosts", help="comma-separated index service URLs")
     parser.add_argument("--prefix", default="metrics")
     parser.add_argument("--bulk-size", type=int, default=BULK_SIZE, help="most documents in a request to the index")

@@ -6,10 +6,12 @@ import os
 import time
 import uuid
 
+from kelpflow.functions.records import decode_metric_values, decode_product_values
 from kelpflow.plans import metrics as M
 from kelpflow.plans import products as P
 from kelpflow.plans import students as S
 from kelpflow.sinks.tables import latest_version
+from kelpflow.sources.logs import read_from
 from kelpflow.sources.tables import stream_table
 from kelpflow.streaming import delivery as D
 from kelpflow.streaming.runner import drain
@@ -80,6 +82,25 @@ def test_topic_to_table_stream(spark, sf0001, scratch, caplog):
     assert f"skipped {rejected} invalid" in caplog.text
 
 
+def test_rejects_of_metrics_and_products_are_stored(spark, sf0001, scratch):
+    for table, decode, want in (
+        ("metric_log", decode_metric_values, M.metric_message_rejects), ("product_log", decode_product_values, P.product_message_rejects)
+    ):
+        drain(D.store_rejects(stream_table(spark, sf0001, table), decode, f"{scratch}/{table}", f"{scratch}/ckpt-{table}", available_now=True))
+        at = ["partition", "offset", "reason"]
+        got = sorted(map(tuple, spark.read.parquet(f"{scratch}/{table}").select(*at).collect()))
+        assert got and got == sorted(map(tuple, want(spark, sf0001).select(*at).collect()))
+
+
+def test_seek_does_not_shuffle_the_log(spark, sf0001):
+    log = spark.read.parquet(f"{sf0001}/metric_log.parquet")
+    starts = spark.createDataFrame([("node-metrics", 0, 5), ("node-metrics", 1, 10**9)], "topic string, partition int, _start long")
+    found = read_from(log, starts)
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    want = log.where("topic = 'node-metrics' and partition = 0 and offset >= 5").count()
+    assert want and found.count() == read_from(log, starts, most=1).count() == want
+
+
 def test_republish_stream_and_commit_cycle(spark, sf0001, scratch):
     import datetime as dt
 
