@@ -1,8 +1,9 @@
 """Near-duplicate documents by a chosen-path similarity join over word shingles.
 
-Each tree sends a document down a path of minwise tokens: similar documents choose the same tokens. Nodes with few
-documents are compared exhaustively, larger ones branch further, and enough independent trees are grown that a pair
-at the similarity bound is missed about once in 40,000. Links are confirmed on the full shingle sets.
+Each tree sends a document down a path of minwise tokens: similar documents choose the same tokens. Enough independent
+trees are grown that a pair at the similarity bound shares no node of the first depth about once in 40,000. Nodes with
+few documents are compared exhaustively. Larger ones branch further, which links most of a dense group at little cost;
+what is still apart is then compared with the whole node. Links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ from kelpflow.llm.slices import text_slices, word_codes
 from kelpflow.llm.tables import settle
 
 TOKENS, TREES, DEPTHS = 128, 20, (4, 8, 12)
-#: Nodes of at most LEAF documents are compared exhaustively; denser groups are dealt into blocks of about BLOCK.
-LEAF, BLOCK = 64, 16
+#: Nodes of at most LEAF documents are compared at once; larger ones in blocks, after their first document has met all.
+LEAF = 64
+#: A task that compares part of a large node holds about so many documents, and shingles, on either side.
+SIDE, SIDE_SHINGLES = 1024, 4_000_000
 #: The estimate from 128 minwise tokens falls this far under the truth about once in 5,000.
 MARGIN = 0.125
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -100,11 +103,11 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(build, "id long, n_shingles long, name binary, tokens binary, paths array<long>")
 
 
-def leaves(distinct: DataFrame) -> DataFrame:
-    """``node, id`` for every node that is small enough to be compared exhaustively.
+def leaves(distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node, id`` for every node that is small enough to be compared exhaustively, and for the large first nodes.
 
-    A node that stays large at the last depth holds a dense group. It is dealt into small blocks, anew in each tree,
-    and its first document joins each block, which keeps the group connected without comparing all of its pairs.
+    A node that stays large at the last depth holds a dense group. Each of its documents gets a node of its own with
+    the group's first document. That links much of the group; ``links_across`` compares all that it leaves apart.
     """
     levels = len(DEPTHS)
     trees = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.slice("paths", t * levels + 1, levels))
@@ -114,14 +117,15 @@ def leaves(distinct: DataFrame) -> DataFrame:
         sizes = rows.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("first")).where("size > 1")
         rows = settle(rows.join(sizes, "node"), "leaves")
         found.append(rows.where(F.col("size") <= LEAF).select("node", "id"))
-        rows = rows.where(F.col("size") > LEAF).select("id", "path", "size", "first") if level == levels - 1 else rows.where(F.col("size") > LEAF).select("id", "path")
-    block = F.pmod(F.xxhash64("id", F.get("path", levels - 1)), F.ceil(F.col("size") / BLOCK))
-    dealt = rows.select(F.xxhash64(F.get("path", levels - 1), block).alias("node"), "id", "first")
-    found += [dealt.select("node", "id"), dealt.select("node", "first").distinct()]
+        if level == 0:
+            large = rows.where(F.col("size") > LEAF).select("node", "id")
+        rows = rows.where(F.col("size") > LEAF).select("id", "path", "first") if level == levels - 1 else rows.where(F.col("size") > LEAF).select("id", "path")
+    pair = F.xxhash64(F.get("path", levels - 1), "id").alias("node")
+    found += [rows.select(pair, "id"), rows.select(pair, F.col("first").alias("id"))]
     out = found[0]
     for part in found[1:]:
         out = out.union(part)
-    return out
+    return out, large
 
 
 def likely_pairs(nodes: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
@@ -163,6 +167,54 @@ def confirmed(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
+def links_across(large: DataFrame, groups: DataFrame, distinct: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """Links ``a, b`` that join what is still apart within each large node.
+
+    Every document outside a node's largest group is compared with all documents of the node, on full shingle sets.
+    Each task compares one block of the former with one of the latter and returns only links that join something new.
+    """
+    rows = large.join(distinct.select("id", "n_shingles"), "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    rows = rows.select("node", "id", "n_shingles", F.coalesce("component", "id").alias("group"))
+    parts = rows.groupBy("node", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"))
+    order = F.struct("n", "group")
+    nodes = parts.groupBy("node").agg(
+        F.max_by("group", order).alias("main"), F.sum("n").alias("n"), F.sum("shingles").alias("shingles"),
+        (F.sum("n") - F.max("n")).alias("n_apart"), (F.sum("shingles") - F.max_by("shingles", order)).alias("shingles_apart"),
+    ).where("n_apart > 0")
+    blocks = lambda n, shingles: F.ceil(F.greatest(F.col(n) / SIDE, F.col(shingles) / SIDE_SHINGLES)).cast("int")
+    nodes = nodes.select("node", "main", blocks("n", "shingles").alias("all"), blocks("n_apart", "shingles_apart").alias("apart"))
+    rows = rows.join(nodes, "node")
+    each, own = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)), lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    seeking = rows.where("group != main").select("node", own("apart").alias("x"), each("all").alias("y"), "id", F.lit(True).alias("seeks"))
+    sought = rows.select("node", each("apart").alias("x"), own("all").alias("y"), "id", F.lit(False).alias("seeks"))
+
+    def compare(part: pa.Table) -> pa.Table:
+        seeks, ids = part.column("seeks").to_numpy(), part.column("id").to_numpy()
+        hashes = [np.frombuffer(v.as_buffer(), np.uint32) for v in part.column("hashes")]
+        ours, theirs = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+        a, b = [], []
+        if len(ours) and len(theirs):
+            sizes = np.array([len(hashes[i]) for i in theirs])
+            words, codes = np.unique(np.concatenate([hashes[i] for i in theirs]), return_inverse=True)
+            starts, joined = np.cumsum(sizes) - sizes, np.arange(len(theirs))
+            has = np.zeros(len(words), bool)
+            for i in ours:
+                at = np.minimum(np.searchsorted(words, hashes[i]), len(words) - 1)
+                at = at[words[at] == hashes[i]]
+                has[at] = True
+                shared = np.add.reduceat(has[codes], starts, dtype=np.int64)
+                has[at] = False
+                near = np.flatnonzero(100 * shared >= least * (len(hashes[i]) + sizes - shared))
+                names, first = np.unique(joined[near], return_index=True)
+                a += [ids[i]] * len(names)
+                b += ids[theirs[near[first]]].tolist()
+                if len(names) > 1:
+                    joined[np.isin(joined, names)] = names[0]
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return seeking.union(sought).join(sets, "id").groupBy("node", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, least: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept``: documents linked at a similarity of ``least`` percent or more.
 
@@ -174,11 +226,13 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     built = settle(sketches(rows, size), "sketches")
     distinct = settle(
         built.where("name is not null and id is not null").groupBy("name").agg(
-            F.min("id").alias("id"), F.any_value("tokens").alias("tokens"), F.any_value("paths").alias("paths")
+            F.min("id").alias("id"), F.any_value("n_shingles").alias("n_shingles"),
+            F.any_value("tokens").alias("tokens"), F.any_value("paths").alias("paths"),
         ), "sketches",
     )
-    likely = settle(likely_pairs(leaves(distinct), distinct, least / 100 - MARGIN), "pairs")
-    members = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    small, large = leaves(distinct)
+    likely = settle(likely_pairs(small, distinct, least / 100 - MARGIN), "pairs")
+    members = likely.select(F.explode(F.array("a", "b")).alias("id")).union(large.select("id")).distinct()
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
@@ -196,7 +250,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     copies = built.where("name is not null and id is not null").select("id", "name").join(
         distinct.select("name", F.col("id").alias("first")), "name"
     )
-    groups = connected_components(links.union(confirmed(apart, sets, least)))
+    across = links_across(large, groups, distinct, sets, least)
+    groups = connected_components(links.union(confirmed(apart, sets, least)).union(across))
     found = copies.join(groups.withColumnRenamed("node", "first"), "first", "left").select(
         "id", F.coalesce("component", "first").alias("component")
     ).groupBy("id").agg(F.min("component").alias("component"))

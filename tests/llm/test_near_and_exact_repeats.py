@@ -51,10 +51,26 @@ def test_near_duplicates_of_edited_texts(spark, monkeypatch):
             rows.append((1000 * base + copy + 10, " ".join(own), 1))
     docs = spark.createDataFrame(rows, "doc_id long, text string, id int")
     assert sum(not kept for _, _, kept in check(docs, 2).values()) > 20
-    monkeypatch.setattr(near_dedup, "LEAF", 24)  # groups of 60 copies are dealt into blocks
+    monkeypatch.setattr(near_dedup, "LEAF", 24)  # groups of 60 copies are compared in parts
     check(docs, 2)
 
 
+def test_copies_are_linked_through_a_source_with_a_middle_id(spark):
+    rng = random.Random(5)
+    source = [f"w{i}" for i in range(200)]
+    rows = [(500, " ".join(source))]
+    for copy in (i for i in range(1001) if i != 500):
+        own = list(source)
+        for at in rng.sample(range(5, 195), 8):
+            own[at] = f"new{rng.randrange(10**9)}"
+        rows.append((copy, " ".join(own)))
+    sets = [shingles(text, 2) for _, text in rows]
+    alike = lambda x, y: len(x & y) / len(x | y)
+    assert min(alike(sets[0], s) for s in sets) >= 0.8 and sum(alike(sets[1], s) >= 0.8 for s in sets) < 100
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), size=2).collect()
+    assert {r["component_id"] for r in found} == {0} and [r["doc_id"] for r in found if r["kept"]] == [0]
+
+
 def test_near_duplicates_of_stored_documents(spark, sf0001):
     check(spark.read.parquet(f"{sf0001}/documents.parquet"), 2)
 
