@@ -1,4 +1,4 @@
-"""Removes lines that repeat an earlier line, up to one edited character.
+"""Removes lines that repeat an earlier line, up to one edited character; short lines must be equal.
 
 Two strings are one edit apart exactly if deleting one character from either or both, at the same place, makes them
 equal. Deleting characters from every line of a corpus would be too much, so whole blocks are deleted first: lines
@@ -19,9 +19,10 @@ def plain(line: Column) -> Column:
     return F.lower(F.btrim(line, F.lit(" \t\r\f\v\u00a0\u3000")))
 
 
-def numbered_lines(docs: DataFrame, doc_id: str, text: str, least: int) -> DataFrame:
+def numbered_lines(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Every line that isn't blank, with two hashes."""
     lines = docs.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(text, "\n")).alias("line_no", "line"))
-    lines = lines.select("doc_id", "line_no", plain(F.col("line")).alias("line")).where(F.length("line") >= least)
+    lines = lines.select("doc_id", "line_no", plain(F.col("line")).alias("line")).where("line != ''")
     return lines.select("*", F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b"))
 
 
@@ -100,12 +101,13 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Lines are compared without case and outer white space. A line is a repeat if a line with a smaller document
     id, or an earlier line of the same document, equals it up to one inserted, deleted or replaced character.
-    Lines of fewer than ``least`` characters are never repeats, and a null text has no lines. A null id sorts
-    first. Rows that repeat a document, id included, tie with it, so both keep their lines.
+    Lines of fewer than ``least`` characters, where one character can change the meaning, repeat only equal lines.
+    Blank lines are never repeats, and a null text has no lines. A null id sorts first. Rows that repeat a document, id included, tie with it, so both keep their lines.
     """
-    lines = numbered_lines(docs, doc_id, text, least)
+    lines = numbered_lines(docs, doc_id, text)
+    keys = F.when(F.length("line") >= least, half_keys(F.col("line")))
     distinct = settle(
-        lines.select("a", "b", F.struct("doc_id", "line_no").alias("place"), half_keys(F.col("line")).alias("keys")).groupBy("a", "b").agg(
+        lines.select("a", "b", F.struct("doc_id", "line_no").alias("place"), keys.alias("keys")).groupBy("a", "b").agg(
             F.min("place").alias("first"), F.max("place").alias("last"), F.max("keys").alias("keys")
         ), "lines",
     )

@@ -16,8 +16,9 @@ def edits(a, b):
 
 def brute(rows):
     lines = [(d is not None, d or 0, i, x.strip().lower()) for d, t in rows for i, x in enumerate((t or "").split("\n"))]
-    lines = [x for x in lines if len(x[3]) >= 16]
-    return {(x[1] if x[0] else None, x[2]) for x in lines for y in lines if y[:3] < x[:3] and abs(len(x[3]) - len(y[3])) < 2 and edits(x[3], y[3]) < 2}
+    lines = [x for x in lines if x[3]]
+    near = lambda a, b: a == b or min(len(a), len(b)) >= 16 and abs(len(a) - len(b)) < 2 and edits(a, b) < 2
+    return {(x[1] if x[0] else None, x[2]) for x in lines for y in lines if y[:3] < x[:3] and near(x[3], y[3])}
 
 
 def changed(line, rng, times):
@@ -44,6 +45,15 @@ def test_matches_all_pairs(spark):
         assert left.get(d) == (t if t is None else want if want.strip() or not any((d, i) in gone for i in range(len(lines))) else None)
 
 
+def test_short_lines_repeat_only_equal_lines(spark):
+    rows = [(0, "Yes.\n\nNo.\nA line that is long enough"), (1, "yes. \n\nNo.\nA line that is long enough"), (2, "Yes!\n\nno.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {(r["doc_id"], r["line_no"], r["kept_doc_id"], r["kept_line_no"]) for r in line_dedup.repeated_lines(docs).collect()}
+    assert found == {(1, 0, 0, 0), (1, 2, 0, 2), (1, 3, 0, 3), (2, 2, 0, 2)}
+    left = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert left == {0: rows[0][1], 2: "Yes!\n"}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert line_dedup.remove_repeated_lines(docs).count() == 0
