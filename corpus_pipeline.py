@@ -15,7 +15,10 @@ from kelpflow.llm.tables import settle
 
 def drop_undetermined(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Leaves out documents without a language: null texts and those without a letter."""
-    found = language_id.identify_language(docs, language_id.document_model(docs))
+    model = language_id.document_model(docs)
+    if not model.languages:  # nothing to learn from: every text would be undetermined
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_language(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 
