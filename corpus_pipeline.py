@@ -28,9 +28,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps one document of each group that shares four fifths of its five-word shingles."""
+    """Keeps one document of each group that shares four fifths of its five-word shingles, and one row of each document."""
     gone = near_dedup.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

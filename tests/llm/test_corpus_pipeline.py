@@ -13,3 +13,11 @@ def test_unlabelled_corpus_keeps_every_text_with_a_letter(spark):
     docs = table(spark, enumerate([None, "", "12 !?", "A clean text.", "1\n2 été", "日本"]))
     left = corpus_pipeline.drop_undetermined(spark, docs, "")
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {3, 4, 5}
+
+
+def test_a_document_loaded_twice_is_kept_once(spark):
+    texts = ["one two three four five six seven", "a text of its own with other words", "another text under the same id"]
+    docs = table(spark, [(1, texts[0]), (1, texts[0]), (2, texts[1]), (2, texts[2]), (3, texts[0]), (4, None), (4, None)])
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"] or "") for r in left.collect()) == [(1, texts[0]), (2, texts[1]), (2, texts[2]), (4, "")]
