@@ -10,6 +10,7 @@ follows visible text, so texts are cut there and each different part is aligned
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 from kelpflow.llm.slices import text_slices
 from kelpflow.llm.tables import settle
 
+#: How a byte-level vocabulary parts text before it merges bytes.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PART_BORDER = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 
 
@@ -67,20 +70,29 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def merge_ranks(byte_bpe: str) -> dict[bytes, int]:
+    """The bytes and id of each token of a byte-level BPE file, special tokens left out.
+
+    Merging by the least id gives the same tokens as the file's list of merges only if ids follow that list.
+    """
+    model, symbols = json.loads(byte_bpe)["model"], byte_symbols()
+    made = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    if [model["vocab"][token] for token in made] != list(range(len(symbols), len(symbols) + len(made))):
+        raise ValueError("the ids of this vocabulary don't follow its merges")
+    return {bytes(symbols[c] for c in token): model["vocab"][token] for token in [*symbols, *made]}
+
+
 class Aligner:
     """Aligns texts part by part, keeping each different part for at most ``limit`` parts."""
 
-    def __init__(self, byte_bpe: str, piece_model: bytes, limit: int = 200_000):
+    def __init__(self, byte_bpe: str, piece_model: bytes, limit: int = 300_000):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.a, self.b = Tokenizer.from_str(byte_bpe), SentencePieceProcessor(model_proto=piece_model)
-        self.a.encode_special_tokens = True
-        symbols = byte_symbols()
-        self.a_bytes = [b""] * self.a.get_vocab_size()
-        for token, i in self.a.get_vocab().items():
-            self.a_bytes[i] = bytes(symbols[c] for c in token) if all(c in symbols for c in token) else token.encode()
+        from tiktoken import Encoding
+
+        ranks = merge_ranks(byte_bpe)
+        self.a = Encoding("byte_bpe", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=piece_model)
+        self.a_bytes = sorted(ranks, key=ranks.__getitem__)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.a_sizes, self.b_sizes = (np.array([len(x) for x in table]) for table in (self.a_bytes, self.b_bytes))
@@ -95,7 +107,7 @@ class Aligner:
     def learn(self, parts: list[str]) -> None:
         """Align parts of which none but a single one ends in white space, so that they can be read as one text."""
         text = " " + " ".join(parts)
-        a_ids = np.array(self.a.encode(text, add_special_tokens=False).ids, np.int64)
+        a_ids = np.array(self.a.encode_ordinary(text), np.int64)
         b_ids = np.array(self.b.encode(text[1:]), np.int64)
         if any(b"".join(map(table.__getitem__, ids.tolist())) != text.encode() for table, ids in ((self.a_bytes, a_ids), (self.b_bytes, b_ids))):
             half = len(parts) // 2

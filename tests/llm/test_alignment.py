@@ -23,10 +23,14 @@ def aligner():
 
 def by_loops(tools, text):
     """Ids and end bytes of both encodes of the whole text, or nothing where bytes get lost."""
+    from tokenizers import Tokenizer
+
     if not text:
         return [], []
+    whole = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    whole.encode_special_tokens = True
     out = []
-    for ids, table in ((tools.a.encode(" " + text, add_special_tokens=False).ids, tools.a_bytes), (tools.b.encode(text), tools.b_bytes)):
+    for ids, table in ((whole.encode(" " + text, add_special_tokens=False).ids, tools.a_bytes), (tools.b.encode(text), tools.b_bytes)):
         if b"".join(table[i] for i in ids) != (" " + text).encode():
             return [], []
         out.append(list(zip(ids, np.cumsum([len(table[i]) for i in ids]).tolist())))
