@@ -231,7 +231,7 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     often = listed.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     often = settle(often.withColumn("_hash", F.pmod(F.xxhash64("lang", "word"), F.lit(1 << 40))), "collocations")
     size, total = often.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    ranked = rank_within(often, ["_hash", "lang", "word"], bounds=(0, (1 << 40) // (size // 1_000_000 + 1) + 1))
+    ranked = rank_within(often, ["_hash", "lang", "word"])
     words = settle(ranked.select((F.col("_rank") + 1).alias("id"), "lang", "word", "n"), "collocations")
 
     known = listed.join(words.drop("n"), ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("pos", "id")).alias("known"))
