@@ -144,7 +144,8 @@ def decode_product_values(logs: DataFrame, value_col: str = "value") -> DataFram
 
     Reasons, first that applies: not_json (null value included), not_object,
     duplicate_key, bad_member, then missing_id and missing_price for records
-    that cannot feed the price hash. Absent status and type become 0.
+    that cannot feed the price hash. Absent status and type become 0; ``status_given`` and ``type_given`` tell a sent 0
+    from that.
     """
     parsed_df, p = with_parsed_json(logs, value_col)
     df = with_members(parsed_df, p.root, PRODUCT_COLUMNS)
@@ -156,7 +157,7 @@ def decode_product_values(logs: DataFrame, value_col: str = "value") -> DataFram
         oks.append(ok)
     for m in _PRODUCT_INTS:
         v, ok = integer_member(*_m(m), 32, "-?")
-        cols[m] = F.coalesce(v, F.lit(0))
+        cols[m], cols[f"{m}_given"] = F.coalesce(v, F.lit(0)), v.isNotNull()
         oks.append(ok)
     for m in _PRODUCT_STRINGS:
         v, ok = string_member(*_m(m))
@@ -175,8 +176,8 @@ def decode_product_values(logs: DataFrame, value_col: str = "value") -> DataFram
     members_ok = oks[0]
     for ok in oks[1:]:
         members_ok = members_ok & ok
-    staged = df.withColumns({f"_m_ok": members_ok, **{f"_m_val_{c}": cols[c] for c in PRODUCT_COLUMNS}})
-    val = {c: F.col(f"_m_val_{c}") for c in PRODUCT_COLUMNS}
+    staged = df.withColumns({f"_m_ok": members_ok, **{f"_m_val_{c}": v for c, v in cols.items()}})
+    val = {c: F.col(f"_m_val_{c}") for c in cols}
     reason = _first_reason(
         [
             (p.is_null | p.not_json, "not_json"),
@@ -187,7 +188,7 @@ def decode_product_values(logs: DataFrame, value_col: str = "value") -> DataFram
             (val["price"].isNull(), "missing_price"),
         ]
     )
-    out = staged.withColumns({"reason": reason, **{c: val[c] for c in PRODUCT_COLUMNS}})
+    out = staged.withColumns({"reason": reason, **val})
     return out.drop(*_internal(out))
 
 

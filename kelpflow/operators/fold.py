@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, DataType, LongType, StructField, StructType
 
+from kelpflow.operators.ordered import Ranges, bucket_bounds, with_bucket
+
 
 def running_reduce(
     df: DataFrame,
@@ -103,7 +105,7 @@ def running_reduce_associative(
     value_type: DataType,
     out_col: str = "value",
     rows_per_bucket: int = 2_000_000,
-    bounds: tuple[int, int] | None = None,
+    bounds: Ranges | None = None,
 ) -> DataFrame:
     """``running_reduce`` for an associative ``func``, with hot keys split over ranges.
 
@@ -115,12 +117,10 @@ def running_reduce_associative(
     """
     from pyspark.sql import functions as F
 
-    from kelpflow.operators.ordered import bucket_bounds, with_bucket
 
     keys = list(key)
     order_by = list(order_by)
-    low, width = bounds if bounds is not None else bucket_bounds(df, order_by[0], rows_per_bucket)
-    b = with_bucket(df, order_by[0], low, width)
+    b = with_bucket(df, order_by[0], bounds or bucket_bounds(df, order_by[0], rows_per_bucket))
     key_fields = [df.schema[k] for k in keys]
     seg = [*keys, "_bucket"]
 

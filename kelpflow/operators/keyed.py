@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kelpflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, rank_within
+from kelpflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Ranges, bucket_bounds, rank_within, with_bucket
 
 
 def keyed_count(df: DataFrame, keys: Sequence[str], name: str = "total") -> DataFrame:
@@ -21,7 +21,7 @@ def running_count(
     order_by: Sequence[str],
     name: str = "count",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: tuple[int, int] | None = None,
+    bounds: Ranges | None = None,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
     """For every row, the number of rows of its key at or before it in ``order_by``.
@@ -68,7 +68,7 @@ def running_sum(
     value_col: str,
     name: str = "running",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: tuple[int, int] | None = None,
+    bounds: Ranges | None = None,
 ) -> DataFrame:
     """For every row, the sum of ``value_col`` over its key's rows at or before it in ``order_by``.
 
@@ -76,14 +76,9 @@ def running_sum(
     come from a window over the small (key, range) totals and are added to a
     window inside each (key, range), so a hot key is spread over its ranges.
     """
-    from pyspark.sql import Window
-
-    from kelpflow.operators.ordered import bucket_bounds, with_bucket
-
     keys = list(key)
     order_by = list(order_by)
-    low, width = bounds if bounds is not None else bucket_bounds(df, order_by[0], rows_per_bucket)
-    b = with_bucket(df, order_by[0], low, width)
+    b = with_bucket(df, order_by[0], bounds or bucket_bounds(df, order_by[0], rows_per_bucket))
     totals = b.groupBy(*keys, "_bucket").agg(F.sum(value_col).alias("_t"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = totals.select(*keys, "_bucket", F.sum("_t").over(before).alias("_base"))

@@ -13,11 +13,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+#: Most quantiles that set range borders; where more ranges are needed, each span between two of them is cut evenly.
+MOST_QUANTILES = 64
 
 
 def _as_long(c: Column, dtype: str) -> Column:
@@ -26,25 +29,56 @@ def _as_long(c: Column, dtype: str) -> Column:
     return c.cast("long")
 
 
-def bucket_bounds(df: DataFrame, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[int, int]:
-    """``(low, width)`` that cut ``column`` into ranges of about ``rows_per_bucket`` rows.
+@dataclass(frozen=True)
+class Ranges:
+    """Ranges of a column: the spans between ``borders`` (ascending), each cut into ``parts`` of equal width.
 
-    One small aggregate (min, max, count) is the only pass; its single result
-    row is all that reaches the driver.
+    Values beyond the first and last border belong to the first and last range.
+    """
+
+    borders: tuple[int, ...] = (0, 1)
+    parts: int = 1
+
+    def number_of(self, value: Column) -> Column:
+        """The range of ``value``, counted from 0, found by halving. No step can overflow."""
+
+        def part(i: int) -> Column:
+            if self.parts == 1:
+                return F.lit(i)
+            width = (self.borders[i + 1] - self.borders[i]) / self.parts
+            inside = F.greatest(F.lit(0.0), F.least(F.lit(self.parts - 1.0), (value.cast("double") - self.borders[i]) / width))
+            return F.floor(inside) + i * self.parts
+
+        def pick(low: int, high: int) -> Column:
+            if high - low == 1:
+                return part(low)
+            middle = (low + high) // 2
+            return F.when(value < self.borders[middle], pick(low, middle)).otherwise(pick(middle, high))
+
+        return pick(0, len(self.borders) - 1).cast("long")
+
+
+def bucket_bounds(df: DataFrame, column: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> Ranges:
+    """Ranges of ``column`` that hold about ``rows_per_bucket`` rows each, however unevenly its values lie.
+
+    Borders come from a quantile summary. One aggregate is the only pass; its single result row is all that reaches the
+    driver.
     """
     dtype = dict(df.dtypes)[column]
     k = _as_long(F.col(column), dtype)
-    row = df.agg(F.min(k).alias("lo"), F.max(k).alias("hi"), F.count(k).alias("n")).first()
-    if row is None or row["n"] == 0:
-        return 0, 1
+    steps = F.array(*[F.lit(i / MOST_QUANTILES) for i in range(1, MOST_QUANTILES)])
+    row = df.agg(F.min(k).alias("lo"), F.max(k).alias("hi"), F.count(k).alias("n"), F.percentile_approx(k, steps, F.lit(1000)).alias("q")).first()
+    if not row["n"]:
+        return Ranges()
     buckets = max(1, math.ceil(row["n"] / max(1, rows_per_bucket)))
-    width = max(1, math.ceil((row["hi"] - row["lo"] + 1) / buckets))
-    return int(row["lo"]), int(width)
+    count = min(buckets, MOST_QUANTILES)
+    inner = {row["q"][round(i * MOST_QUANTILES / count) - 1] for i in range(1, count)}
+    return Ranges(tuple(sorted({row["lo"], *inner, row["hi"] + 1})), math.ceil(buckets / count))
 
 
-def with_bucket(df: DataFrame, column: str, low: int, width: int, name: str = "_bucket") -> DataFrame:
+def with_bucket(df: DataFrame, column: str, ranges: Ranges, name: str = "_bucket") -> DataFrame:
     dtype = dict(df.dtypes)[column]
-    return df.withColumn(name, F.floor((_as_long(F.col(column), dtype) - F.lit(low)) / F.lit(width)).cast("long"))
+    return df.withColumn(name, ranges.number_of(_as_long(F.col(column), dtype)))
 
 
 def rank_within(
@@ -53,7 +87,7 @@ def rank_within(
     partition_by: Sequence[str] = (),
     rank_col: str = "_rank",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: tuple[int, int] | None = None,
+    bounds: Ranges | None = None,
     earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: the 0-based position of each row within ``partition_by`` by ``order_by``.
@@ -65,8 +99,7 @@ def rank_within(
     """
     order_by = list(order_by)
     keys = list(partition_by)
-    low, width = bounds if bounds is not None else bucket_bounds(df, order_by[0], rows_per_bucket)
-    b = with_bucket(df, order_by[0], low, width)
+    b = with_bucket(df, order_by[0], bounds or bucket_bounds(df, order_by[0], rows_per_bucket))
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
@@ -93,12 +126,33 @@ def least_after(
     small table of each range's least value.
     """
     keys = list(keys)
-    low, width = bucket_bounds(rows, order_by, rows_per_bucket)
+    ranges_of = bucket_bounds(rows, order_by, rows_per_bucket)
     asked = times.select(*keys, order_by, F.lit(None).cast(rows.schema[value].dataType).alias(value), F.lit(True).alias("_asked"))
-    both = with_bucket(rows.select(*keys, order_by, value, F.lit(False).alias("_asked")).unionByName(asked), order_by, low, width)
+    both = with_bucket(rows.select(*keys, order_by, value, F.lit(False).alias("_asked")).unionByName(asked), order_by, ranges_of)
     later = Window.partitionBy(*keys).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranges = both.groupBy(*keys, "_bucket").agg(F.min(value).alias("_own")).select(*keys, "_bucket", F.min("_own").over(later).alias("_later"))
     # From late to early; at the same time an asked row comes first, so it sees only what is later.
     inside = Window.partitionBy(*keys, "_bucket").orderBy(F.col(order_by).desc(), F.col("_asked").desc())
     seen = both.withColumn("_seen", F.min(value).over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))).where("_asked")
     return seen.join(ranges, [*keys, "_bucket"]).select(*keys, order_by, F.least("_seen", "_later").alias("least"))
+
+
+def with_latest(
+    df: DataFrame, is_reading: Column, keys: Sequence[str], order_by: Sequence[str], carry: Sequence[str], name: str = "latest",
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """An as-of join inside one table: rows that are no readings, with the reading of their key that held at that moment.
+
+    ``name`` is a struct of ``order_by`` and ``carry`` from the reading with the greatest ``order_by`` among those whose
+    first order column is at or before the row's; null if there is none. A busy key is split over ranges of that column;
+    the last reading of earlier ranges comes from a small table with one row per key and range. Keys must not be null.
+    """
+    keys, time = list(keys), order_by[0]
+    reading = F.when(is_reading, F.struct(*order_by, *carry))
+    rows = with_bucket(df.withColumns({"_reading": reading, "_asks": ~is_reading}), time, bucket_bounds(df, time, rows_per_bucket))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    last = rows.groupBy(*keys, "_bucket").agg(F.max("_reading").alias("_own")).select(*keys, "_bucket", F.max("_own").over(before).alias("_before"))
+    # At the same time readings come first, and all of them are seen.
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(time, "_asks")
+    seen = rows.withColumn("_seen", F.max("_reading").over(inside)).where("_asks").join(last, [*keys, "_bucket"])
+    return seen.select(*df.columns, F.coalesce("_seen", "_before").alias(name))

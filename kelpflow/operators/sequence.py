@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelpflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, rank_within
+from kelpflow.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Ranges, rank_within
 
 
 def match_sequence(
@@ -27,11 +27,11 @@ def match_sequence(
     carry: Sequence[str],
     partition_by: Sequence[str] = (),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: tuple[int, int] | None = None,
+    bounds: Ranges | None = None,
 ) -> DataFrame:
     """One row per match: the keys, then one struct per step holding ``carry``.
 
-    ``steps`` is a list of (name, predicate). ``bounds`` (low, width) cuts the
+    ``steps`` is a list of (name, predicate). ``bounds`` cuts the
     first order column into ranges; any values keep the result exact and only
     change how evenly work is spread, so they may come from a cheap scan of
     the raw input.
@@ -62,7 +62,7 @@ def with_previous(
     partition_by: Sequence[str],
     previous: Sequence[str],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    bounds: tuple[int, int] | None = None,
+    bounds: Ranges | None = None,
     prefix: str = "previous_",
 ) -> DataFrame:
     """Every row with the ``previous`` columns of the row directly before it in its key.

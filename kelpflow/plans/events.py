@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpflow.functions import events as ev
-from kelpflow.operators.ordered import bucket_bounds
+from kelpflow.operators.ordered import Ranges, bucket_bounds
 from kelpflow.operators.sequence import match_sequence
 from kelpflow.sources.tables import read_table
 
@@ -40,12 +40,12 @@ def event_line_rejects(spark: SparkSession, base: str) -> DataFrame:
     return ev.event_line_rejects(lines(spark, base).select("seq", "stream", "value"))
 
 
-def seq_bounds(event_lines: DataFrame) -> tuple[int, int]:
+def seq_bounds(event_lines: DataFrame) -> Ranges:
     """Ranges of seq for spreading the matching, from the raw lines' seq column alone."""
     return bucket_bounds(event_lines.select("seq"), "seq")
 
 
-def pairs(events: DataFrame, by_stream: bool, bounds: tuple[int, int] | None = None) -> DataFrame:
+def pairs(events: DataFrame, by_stream: bool, bounds: Ranges | None = None) -> DataFrame:
     keys = ["stream"] if by_stream else []
     m = match_sequence(
         events,

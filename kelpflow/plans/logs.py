@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelpflow.functions.records import decode_metric_values, decode_product_values, decode_student_values
+from kelpflow.functions.text import utc_day
 from kelpflow.operators.ordered import least_after
 from kelpflow.sources.logs import LOG_COLUMNS, current_commits, partition_ends, resume_from_commits
 from kelpflow.sources.tables import read_table
@@ -36,6 +38,14 @@ def topic_offset_ranges(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def delivery_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Messages per topic, UTC day of the broker and outcome: ``accepted``, or the reason why a message is rejected."""
+    decoders = {"metric_log": decode_metric_values, "student_log": decode_student_values, "product_log": decode_product_values}
+    outcomes = [decode(read_table(spark, base, t)).select("topic", "timestamp", "reason") for t, decode in decoders.items()]
+    outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    return reduce(DataFrame.unionByName, outcomes).groupBy("topic", utc_day(F.col("timestamp")).alias("day"), outcome).agg(F.count("*").alias("messages"))
+
+
 def latest_commits(spark: SparkSession, base: str) -> DataFrame:
     """Current committed offset of every group on every partition it committed."""
     return current_commits(commits(spark, base))

@@ -15,9 +15,10 @@ from kelpflow.functions.jsonval import kind, value_text
 from kelpflow.functions.text import utc_day
 from kelpflow.functions.records import decode_metric_values, index_name, keep_valid, metric_document, rows_where
 from kelpflow.operators.keyed import latest_by_key
-from kelpflow.operators.ordered import bucket_bounds
+from kelpflow.operators.ordered import with_latest
 from kelpflow.operators.sequence import match_sequence
 from kelpflow.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from kelpflow.sinks.tables import store_rows
 from kelpflow.sources.logs import of_topic, seek_by_time
 from kelpflow.sources.tables import read_table
 
@@ -190,30 +191,26 @@ def metric_hosts_approx(spark: SparkSession, base: str) -> DataFrame:
     return d.groupBy("name").agg(approx_distinct(F.col("host_ip")).cast("long").alias("hosts"))
 
 
+def usage_readings(spark: SparkSession, base: str, names: list[str]) -> DataFrame:
+    """Readings of used_percent from node-metrics: (host_ip, timestamp, partition, offset, name, used), decoded once and stored."""
+    used = F.col("fields")["used_percent"]
+    host = F.col("tags")["host_ip"]
+    readings = decoded(of_topic(log(spark, base), NODE_TOPIC), on_error="drop").where(
+        F.col("name").isin(names) & host.isNotNull() & F.col("timestamp").isNotNull() & (kind(used) == "number")
+    )
+    columns = [host.alias("host_ip"), "timestamp", "partition", "offset", "name", F.try_variant_get(used, "$", "double").alias("used")]
+    return store_rows(readings.select(*columns), "usage_readings")
+
+
 def metric_high_usage_pairs(spark: SparkSession, base: str) -> DataFrame:
     """Per host, two directly consecutive memory readings both at or above 90% used."""
-    raw = of_topic(log(spark, base), NODE_TOPIC)
-    d = decoded(raw, on_error="drop")
-    # Payload times lie close to broker times, so the broker range (no parsing
-    # needed) sets the time ranges; any ranges keep the result exact.
-    bounds = bucket_bounds(raw.select(F.unix_millis("timestamp").alias("ms")), "ms")
-    used_v = F.col("fields")["used_percent"]
-    readings = d.where(
-        (F.col("name") == "mem")
-        & F.col("tags")["host_ip"].isNotNull()
-        & F.col("timestamp").isNotNull()
-        & (kind(used_v) == "number")
-    ).select(
-        F.col("tags")["host_ip"].alias("host_ip"), "timestamp", "partition", "offset",
-        F.try_variant_get(used_v, "$", "double").alias("used"),
-    )
+    readings = usage_readings(spark, base, ["mem"])
     m = match_sequence(
         readings,
         [("a", F.col("used") >= HIGH_USAGE), ("b", F.col("used") >= HIGH_USAGE)],
         ["timestamp", "partition", "offset"],
         ["partition", "offset", "used"],
         ["host_ip"],
-        bounds=bounds,
     )
     return m.select(
         "host_ip",
@@ -226,6 +223,22 @@ def metric_high_usage_pairs(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def host_cpu_with_memory(spark: SparkSession, base: str) -> DataFrame:
+    """Each CPU reading beside the memory reading that its host had at that moment, however old; null if there was none."""
+    readings = usage_readings(spark, base, ["cpu", "mem"])
+    found = with_latest(readings, F.col("name") == "mem", ["host_ip"], ["timestamp", "partition", "offset"], ["used"], "memory")
+    return found.select(
+        "partition", "offset", "host_ip", "timestamp", F.col("used").alias("cpu_used_percent"),
+        F.col("memory.timestamp").alias("mem_timestamp"), F.col("memory.used").alias("mem_used_percent"),
+    )
+
+
+def milliseconds_between(earlier: Column, later: Column) -> Column:
+    """The difference of two times in milliseconds; one beyond 64 bits counts as the longest or shortest that fits."""
+    most = F.when(later > earlier, F.lit(2**63 - 1)).otherwise(F.lit(-(2**63)))
+    return F.coalesce(F.try_subtract(later, earlier), F.when(earlier.isNotNull() & later.isNotNull(), most))
+
+
 def metric_late_messages(spark: SparkSession, base: str) -> DataFrame:
     """Messages whose payload time is more than a minute before their broker time."""
     d = decoded(log(spark, base), extra=("broker_timestamp",), on_error="drop").where(F.col("timestamp").isNotNull())
@@ -233,7 +246,7 @@ def metric_late_messages(spark: SparkSession, base: str) -> DataFrame:
     out = d.select(
         "topic", "partition", "offset", "name",
         F.col("timestamp").alias("payload_ms"), broker_ms.alias("broker_ms"),
-        (broker_ms - F.col("timestamp")).alias("delay_ms"),
+        milliseconds_between(F.col("timestamp"), broker_ms).alias("delay_ms"),
     )
     return out.where(F.col("delay_ms") > LATE_AFTER_MS)
 
@@ -284,13 +297,11 @@ def metric_reporting_gaps(spark: SparkSession, base: str, silence_ms: int = SILE
     """
     from kelpflow.operators.sequence import with_previous
 
-    raw = log(spark, base)
-    bounds = bucket_bounds(raw.select(F.unix_millis("timestamp").alias("ms")), "ms")
-    msgs = decoded(raw, on_error="drop").select(
-        F.col("tags")["host_ip"].alias("host_ip"), "timestamp", "topic", "partition", "offset"
-    ).where(F.col("host_ip").isNotNull() & F.col("timestamp").isNotNull())
-    paired = with_previous(msgs, ["timestamp", "topic", "partition", "offset"], ["host_ip"], ["timestamp", "topic", "partition", "offset"], bounds=bounds)
-    gap = F.col("timestamp") - F.col("previous_timestamp")
+    place = ["timestamp", "topic", "partition", "offset"]
+    msgs = decoded(log(spark, base), on_error="drop").select(F.col("tags")["host_ip"].alias("host_ip"), *place)
+    msgs = store_rows(msgs.where(F.col("host_ip").isNotNull() & F.col("timestamp").isNotNull()), "reporting_gaps")
+    paired = with_previous(msgs, place, ["host_ip"], place)
+    gap = milliseconds_between(F.col("previous_timestamp"), F.col("timestamp"))
     return paired.where(gap > silence_ms).select(
         "host_ip",
         F.col("previous_topic").alias("before_topic"),

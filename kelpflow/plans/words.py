@@ -99,9 +99,12 @@ def distinct_words_approx(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_words_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Words above 1% of all tokens, with estimates within 0.1%, from bounded summaries."""
-    toks = tokens_of(lines(spark, base), ())
-    return heavy_hitters(toks, "word", support=0.01)
+    """Words above 1% of all tokens, with estimates within 0.1%, from bounded summaries; at most 100 words.
+
+    No more than 99 words can exceed 1%, so the limit only takes words that lie below it.
+    """
+    found = heavy_hitters(tokens_of(lines(spark, base), ()), "word", support=0.01)
+    return found.orderBy(F.desc(found.columns[1]), "word").limit(100)
 
 
 # DuckDB statement stating word_count's result over a view named text_lines.

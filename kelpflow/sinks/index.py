@@ -66,13 +66,14 @@ def bulk_requests(
     id_col: str | None = None,
     bulk_size: int = BULK_SIZE,
     writers: int = WRITERS,
+    mapping_type: str | None = None,
 ) -> DataFrame:
     """The requests a bulk writer sends: (writer, request, actions, body as NDJSON).
 
     Rows go to writers by a hash of ``order_by`` and are sent in that order,
-    so the requests are the same on every run.
+    so the requests are the same on every run. Index services up to version 6 need a ``mapping_type``.
     """
-    action = action_line(F.col(index_col), F.col(id_col) if id_col else None)
+    action = action_line(F.col(index_col), F.col(id_col) if id_col else None, mapping_type)
     prepared = (
         docs.select(*order_by, action.alias("action"), F.col(document_col).alias("document"))
         .repartition(writers, *order_by)
@@ -116,6 +117,7 @@ def write_index(
     id_col: str | None = None,
     bulk_size: int = BULK_SIZE,
     writers: int = WRITERS,
+    mapping_type: str | None = None,
 ) -> None:
     """Send every document in bulk requests from ``writers`` tasks.
 
@@ -123,7 +125,7 @@ def write_index(
     one request body. Without ``id_col`` a re-run duplicates documents; with
     it, repeats overwrite.
     """
-    requests = bulk_requests(docs, index_col, document_col, order_by, id_col, bulk_size, writers)
+    requests = bulk_requests(docs, index_col, document_col, order_by, id_col, bulk_size, writers, mapping_type)
 
     def send_all(rows) -> None:
         send = sender_factory()

@@ -8,8 +8,12 @@ write overwrites only its own unfinished folder.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kelpflow.session import run_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,9 +44,45 @@ def read_current(spark: SparkSession, store: str, below: int | None = None) -> D
     return None if v is None else spark.read.parquet(f"{store}/version={v}")
 
 
+def store_rows(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` below the cluster's shared folder and read it back, so that later steps don't compute it again."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def replace_table(spark: SparkSession, store: str, df: DataFrame) -> int:
     """Write ``df`` as the next version of the table at ``store``; returns its number."""
     v = versions(spark, store)
     nxt = (v[-1] + 1) if v else 0
     df.write.mode("overwrite").parquet(f"{store}/version={nxt}")
     return nxt
+
+
+def read_parts(spark: SparkSession, store: str, part: str, below: int | None = None, only: set | None = None) -> DataFrame | None:
+    """A table that is kept in parts (the values of column ``part``): the latest version of each, or None if there are none.
+
+    ``only`` limits the parts that are read. The folders are listed, not the rows.
+    """
+    newest: dict[str, str] = {}
+    for v in versions(spark, store):
+        if below is None or v < below:
+            jpath, fs = _fs(spark, f"{store}/version={v}")
+            names = [st.getPath().getName() for st in fs.listStatus(jpath)]
+            newest |= {n: f"{store}/version={v}/{n}" for n in names if n.startswith(f"{part}=")}
+    wanted = newest if only is None else {f"{part}={x}" for x in only}.intersection(newest)
+    if not wanted:
+        return None
+    return spark.read.option("basePath", store).parquet(*[newest[n] for n in sorted(wanted)]).drop("version")
+
+
+def merge_parts(spark: SparkSession, store: str, part: str, version: int, new: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge ``new`` rows into the stored table, writing only the parts that they touch.
+
+    ``merge`` turns stored and new rows together into rows of the same columns. Versions from ``version`` on are not
+    read, so a repeated merge starts from the same state and replaces its first attempt.
+    """
+    touched = {r[0] for r in new.select(part).distinct().collect()}
+    old = read_parts(spark, store, part, version, touched)
+    rows = new if old is None else old.withColumn(part, old[part].cast(new.schema[part].dataType)).unionByName(new)
+    merge(rows).hint("rebalance", part).write.mode("overwrite").partitionBy(part).parquet(f"{store}/version={version}")

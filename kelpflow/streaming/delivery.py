@@ -80,7 +80,7 @@ def _checked(batch: DataFrame) -> DataFrame:
 def metrics_to_index(
     logs: DataFrame, sender_factory: Callable[[], Callable[[str], None]], checkpoint: str, prefix: str = "metrics",
     with_ids: bool = False, on_error: str = "fail", bulk_size: int = BULK_SIZE, writers: int = WRITERS,
-    available_now: bool = False,
+    available_now: bool = False, mapping_type: str | None = None,
 ) -> StreamingQuery:
     """Index every valid metric message into ``<prefix>_<name>`` in bulk requests.
 
@@ -94,7 +94,7 @@ def metrics_to_index(
         docs = docs.withColumn("doc_id", doc_id(F.col("topic"), F.col("partition"), F.col("offset")))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        write_index(batch, sender_factory, id_col="doc_id" if with_ids else None, bulk_size=bulk_size, writers=writers)
+        write_index(batch, sender_factory, id_col="doc_id" if with_ids else None, bulk_size=bulk_size, writers=writers, mapping_type=mapping_type)
 
     return _start(docs, handle, checkpoint, available_now)
 
@@ -127,7 +127,7 @@ def prices_to_hash(
 
 
 def students_upsert(
-    spark: SparkSession, logs: DataFrame, table_path: str, checkpoint: str, available_now: bool = False
+    spark: SparkSession, logs: DataFrame, table_path: str, checkpoint: str, available_now: bool = False, on_error: str = "fail"
 ) -> StreamingQuery:
     """Maintain a table keyed by id from student messages.
 
@@ -136,7 +136,7 @@ def students_upsert(
     ``batch_id``. A replayed batch rewrites the same version from the one
     before it, so the table never holds an id twice.
     """
-    msgs = insertable(logs, "drop")
+    msgs = insertable(logs, on_error)
     latest = msgs.groupBy("id").agg(
         F.max_by(F.struct("name", "password", "age", "partition", "offset"), F.struct("timestamp", "partition", "offset")).alias("_w")
     ).select("id", "_w.name", "_w.password", "_w.age", "_w.partition", "_w.offset")

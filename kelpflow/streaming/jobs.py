@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelpflow.functions import events as ev
-from kelpflow.functions.text import utc_day
+from kelpflow.functions.records import decode_metric_values
+from kelpflow.functions.text import utc_day, utc_hour
 from kelpflow.plans.words import tokens_of
 from kelpflow.session import run_folder
 from kelpflow.sinks.index import BULK_SIZE, WRITERS
@@ -26,7 +27,10 @@ from kelpflow.sinks.topic import write_console
 from kelpflow.sources.logs import LOG_COLUMNS
 from kelpflow.sources.socket import read_socket
 from kelpflow.sources.tables import stream_table
+from kelpflow.streaming import upkeep
 from kelpflow.streaming.alerts import alerts_step
+from kelpflow.streaming.deadlines import numbered_socket_lines, unanswered_requests
+from kelpflow.streaming.delivery import store_rejects
 from kelpflow.streaming.landing import land_lines
 from kelpflow.streaming.ordered import run_in_order
 from kelpflow.streaming.running import count_step, doubling_step, totals_updates
@@ -80,7 +84,7 @@ def hourly_totals_job(spark: SparkSession, source: str, output: str, checkpoint:
     lines = stream_table(spark, source, "text_lines")
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        words = tokens_of(batch, ("received_at",)).groupBy(F.date_trunc("hour", "received_at").alias("window_start"), "word")
+        words = tokens_of(batch, ("received_at",)).groupBy(utc_hour(F.col("received_at")).alias("window_start"), "word")
         counts = words.agg(F.count(F.lit(1)).alias("total"), F.max("received_at").alias("latest"))
         if console:
             write_console(counts.select("window_start", "word", "total"))
@@ -113,6 +117,38 @@ def sequence_alerts_stream_job(
     return [run_in_order(event_stream(spark, source), "seq", alerts_step(by_stream), checkpoint, None if console else output)]
 
 
+def unanswered_events_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False, lines: DataFrame | None = None,
+    every: str | None = None, **options,
+):
+    """Requests without a reply in time; ``options`` are those of ``deadlines.unanswered_requests``.
+
+    ``lines`` takes the place of the stored event lines, and ``every`` (such as "1 second") keeps the job running.
+    """
+    alerts = unanswered_requests(event_stream(spark, source) if lines is None else lines, **options)
+    if console:
+        return [to_console(alerts, checkpoint, processing_time=every)]
+    return [to_files(alerts, output, checkpoint, processing_time=every)]
+
+
+def metrics_hourly_rollup_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
+    """Hourly metric figures in ``output/rollup``; messages that do not decode in ``output/rejects``."""
+    logs = stream_table(spark, source, "metric_log")
+    return [
+        upkeep.keep_hourly_rollup(logs, f"{output}/rollup", f"{checkpoint}/rollup"),
+        store_rejects(logs, decode_metric_values, f"{output}/rejects", f"{checkpoint}/rejects", available_now=True),
+    ]
+
+
+def product_catalog_merged_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
+    """The merged product catalogue in ``output/catalog``; messages that do not decode in ``output/rejects``."""
+    logs = stream_table(spark, source, "product_log")
+    return [
+        upkeep.keep_catalog(logs, f"{output}/catalog", f"{checkpoint}/catalog"),
+        store_rejects(logs, upkeep.product_record_values, f"{output}/rejects", f"{checkpoint}/rejects", available_now=True),
+    ]
+
+
 def events_to_table_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
     """Parsed events by UTC day into ``output/events``; rejected lines into ``output/rejects``."""
     raw = event_stream(spark, source)
@@ -159,6 +195,9 @@ JOBS: dict[str, Callable] = {
     "sequence_alerts": lambda spark, src, out, ckpt, console=False: sequence_alerts_stream_job(
         spark, src, out, ckpt, console, by_stream=False
     ),
+    "unanswered_events": unanswered_events_job,
+    "metrics_hourly_rollup": metrics_hourly_rollup_job,
+    "product_catalog_merged": product_catalog_merged_job,
     "events_to_table": events_to_table_job,
     "archive_topics": archive_topics_job,
 }
@@ -200,6 +239,21 @@ def sequence_alerts_by_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(_run_fresh(spark, "sequence_alerts_by_stream", base)).drop("batch")
 
 
+def unanswered_events(spark: SparkSession, base: str) -> DataFrame:
+    """Every 'ping' event without a 'pong' in its stream within 30 minutes."""
+    return spark.read.parquet(_run_fresh(spark, "unanswered_events", base))
+
+
+def metrics_hourly_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """The hourly figures that the metric stream leaves."""
+    return upkeep.read_rollup(spark, f"{_run_fresh(spark, 'metrics_hourly_rollup', base)}/rollup")
+
+
+def product_catalog_merged(spark: SparkSession, base: str) -> DataFrame:
+    """The catalogue that the product stream leaves."""
+    return upkeep.read_catalog(spark, f"{_run_fresh(spark, 'product_catalog_merged', base)}/catalog")
+
+
 def events_to_table(spark: SparkSession, base: str) -> DataFrame:
     """The day-partitioned event table landed by the stream."""
     out = _run_fresh(spark, "events_to_table", base)
@@ -230,7 +284,7 @@ def _log_stream(spark: SparkSession, args) -> DataFrame:
 def _deliver(spark: SparkSession, args) -> None:
     import os
 
-    from kelpflow.functions.records import decode_metric_values, decode_product_values
+    from kelpflow.functions.records import decode_product_values, decode_student_values
     from kelpflow.sinks.hash import redis_client_factory
     from kelpflow.sinks.index import http_bulk_sender
     from kelpflow.streaming import delivery
@@ -239,7 +293,9 @@ def _deliver(spark: SparkSession, args) -> None:
     mode = "drop" if args.drop else "fail"
     once = not args.bootstrap  # a stored log is drained and the job stops
     queries = []
-    decode = {"metrics_to_index": decode_metric_values, "prices_to_hash": decode_product_values}.get(args.job)
+    decode = {
+        "metrics_to_index": decode_metric_values, "prices_to_hash": decode_product_values, "students_upsert": decode_student_values,
+    }.get(args.job)
     if args.rejects and decode:  # started first, so that it reads all that the delivery reads
         queries.append(delivery.store_rejects(logs, decode, args.rejects, f"{args.checkpoint}/rejects", once))
     if args.job == "topic_to_table":
@@ -250,14 +306,15 @@ def _deliver(spark: SparkSession, args) -> None:
     elif args.job == "metrics_to_index":
         hosts = args.hosts.split(",")
         q = delivery.metrics_to_index(
-            logs, lambda: http_bulk_sender(hosts), args.checkpoint, args.prefix, args.with_ids, mode, args.bulk_size, args.writers, available_now=once
+            logs, lambda: http_bulk_sender(hosts), args.checkpoint, args.prefix, args.with_ids, mode, args.bulk_size, args.writers, available_now=once,
+            mapping_type=args.mapping_type,
         )
     elif args.job == "prices_to_hash":
         q = delivery.prices_to_hash(
             logs, redis_client_factory(args.redis_host, args.redis_port), args.checkpoint, args.hash, mode, available_now=once
         )
     else:
-        q = delivery.students_upsert(spark, logs, args.output, args.checkpoint, available_now=once)
+        q = delivery.students_upsert(spark, logs, args.output, args.checkpoint, once, mode)
     for query in [q, *queries]:
         query.awaitTermination()
 
@@ -269,7 +326,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder; reuse it to resume")
     parser.add_argument("--output", help="output folder (not needed with --console)")
     parser.add_argument("--console", action="store_true", help="print rows instead of writing files")
-    parser.add_argument("--host", help="land_socket_lines: host to receive lines from")
+    parser.add_argument("--host", help="land_socket_lines, unanswered_events: host to receive lines from")
     parser.add_argument("--port", type=int, help="land_socket_lines: its port")
     parser.add_argument("--bootstrap", help="broker addresses, to read a live topic")
     parser.add_argument("--topic", help="topic to read")
@@ -285,6 +342,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bulk-size", type=int, default=BULK_SIZE, help="most documents in a request to the index")
     parser.add_argument("--writers", type=int, default=WRITERS, help="tasks that send requests at the same time")
     parser.add_argument("--with-ids", action="store_true", help="index with log-position ids")
+    parser.add_argument("--mapping-type", help="metrics_to_index: type of the documents, for index services up to version 6")
+    parser.add_argument("--request", default="ping", help="unanswered_events: name of the events that want a reply")
+    parser.add_argument("--reply", default="pong", help="unanswered_events: name of the events that answer")
+    parser.add_argument("--limit", type=float, default=1800, help="unanswered_events: seconds in which a reply counts")
+    parser.add_argument("--delay", type=float, default=0, help="unanswered_events: seconds by which lines may come late")
     parser.add_argument("--redis-host")
     parser.add_argument("--redis-port", type=int, default=6379)
     parser.add_argument("--hash", default="product_price")
@@ -294,6 +356,14 @@ def main(argv: list[str] | None = None) -> None:
         _deliver(spark, args)
     elif args.job == "land_socket_lines":
         land_lines(read_socket(spark, args.host, args.port), args.output, args.checkpoint, dealt=True).awaitTermination()
+    elif args.job == "unanswered_events":
+        live = numbered_socket_lines(read_socket(spark, args.host, args.port)) if args.host else None
+        queries = unanswered_events_job(
+            spark, args.source, args.output, args.checkpoint, args.console, live, "1 second" if args.host else None,
+            request=args.request, reply=args.reply, limit_seconds=args.limit, delay_seconds=args.delay,
+        )
+        for q in queries:
+            drain(q)
     else:
         run(spark, args.job, args.source, args.output or "", args.checkpoint, args.console)
 
