@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelpflow.llm.pieces import byte_symbols
 from kelpflow.llm.slices import text_slices
 from kelpflow.llm.tables import settle
 
@@ -63,13 +64,6 @@ class Incidence:
         return *np.divmod(places, max(1, other.width)), values
 
 
-def byte_symbols() -> dict[str, int]:
-    """The character that a byte-level vocabulary writes for each byte: itself if visible, else one from U+0100 on."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
-
-
 def merge_ranks(byte_bpe: str) -> dict[bytes, int]:
     """The bytes and id of each token of a byte-level BPE file, special tokens left out.
 

@@ -9,7 +9,8 @@ its question and of its answer the passage repeats word for word.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +25,20 @@ from kelpflow.llm.slices import text_slices, with_fields, word_codes
 EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
+def lower_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Row offsets, codes and words of texts, in lower case, split at any white space, without the signs around words.
+
+    Items and texts both go through here, so they can't differ in how words are cut or lower-cased.
+    """
+    offsets, codes, words = word_codes(pc.utf8_lower(texts), pc.utf8_split_whitespace)
+    words = [w if w.isascii() and w.isalnum() else EDGES.sub("", w.casefold()) for w in words]
+    full = np.fromiter(map(bool, words), bool, len(words))[codes]
+    return np.concatenate([[0], np.cumsum(full)])[offsets], codes[full], words
+
+
 def plain_words(text: str) -> list[str]:
-    """Lower-case words without the signs around them."""
-    return [w for w in (EDGES.sub("", x) for x in text.lower().split()) if w]
+    _, codes, words = lower_words(pa.array([text]))
+    return [words[c] for c in codes.tolist()]
 
 
 def question_and_answer(text: str) -> tuple[list[str], list[str]]:
@@ -45,20 +57,34 @@ def grams(words: list[str], n: int = 3) -> set[tuple[str, ...]]:
     return {tuple(words[i : i + n]) for i in range(len(words) - n + 1)} if n else set()
 
 
+class ItemStatistics:
+    """How many items hold each word, and how long items are, over all items of a benchmark."""
+
+    def __init__(self, shards: Iterable[list[tuple[int, str]]]):
+        self.held, self.items, self.words = Counter(), 0, 0
+        for items in shards:
+            for _, text in items:
+                own = plain_words(text)
+                self.held.update(set(own))
+                self.items += 1
+                self.words += len(own)
+
+
 class ItemIndex:
     """BM25 impacts of each word for each item, as shares of the item's score for its own text."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float, overlap: float, k1: float = 1.2, b: float = 0.75):
+    def __init__(
+        self, items: list[tuple[int, str]], threshold: float, overlap: float, statistics: ItemStatistics | None = None, k1: float = 1.2, b: float = 0.75
+    ):
         self.threshold, self.overlap = threshold, overlap
         words = [plain_words(text) for _, text in items]
         self.ids = [item for item, _ in items]
         self.parts = [[grams(p) for p in question_and_answer(text)] for _, text in items]
         self.terms = {w: i for i, w in enumerate(sorted({w for own in words for w in own}))}
-        held = np.zeros(len(self.terms))
-        for own in words:
-            held[[self.terms[w] for w in set(own)]] += 1
-        idf = np.log1p((len(items) - held + 0.5) / (held + 0.5))
-        mean = sum(map(len, words)) / max(1, len(words))
+        known = statistics or ItemStatistics([items])
+        held = np.array([known.held[w] for w in self.terms], float)
+        idf = np.log1p((known.items - held + 0.5) / (held + 0.5))
+        mean = known.words / max(1, known.items)
         postings: dict[int, list[tuple[int, int, float]]] = {}
         self.empty = not self.terms
         for i, own in enumerate(words):
@@ -128,12 +154,8 @@ class ItemIndex:
 
     def matches(self, texts: pa.Array) -> list[tuple[int, int, float, float, float]]:
         """Verified (row, item id, score, question overlap, answer overlap), the best passage for each row and item."""
-        offsets, codes, words = word_codes(pc.utf8_lower(texts))
-        words = [w if w.isalnum() else EDGES.sub("", w) for w in words]
-        full = np.fromiter(map(bool, words), bool, len(words))[codes]
+        offsets, codes, words = lower_words(texts)
         term = np.fromiter((self.terms.get(w, len(self.terms)) for w in words), np.int64, len(words))
-        offsets = np.concatenate([[0], np.cumsum(full)])[offsets]
-        codes = codes[full]
         best: dict[tuple[int, int], tuple[float, float, float]] = {}
         for row, lo, hi, item, score in self.search(term[codes], offsets):
             passage = [words[c] for c in codes[lo:hi].tolist()]
@@ -146,8 +168,17 @@ class ItemIndex:
         return [(row, self.ids[item], *found) for (row, item), found in sorted(best.items())]
 
 
+def item_indexes(
+    benchmark: DataFrame, item_id: str, text: str, shard_items: int, threshold: float, overlap: float
+) -> Iterator[ItemIndex]:
+    """Indexes of about ``shard_items`` items each, so that one stays small. All score words by the whole benchmark."""
+    statistics = ItemStatistics(item_shards(benchmark, item_id, text, shard_items))
+    for items in item_shards(benchmark, item_id, text, shard_items):
+        yield ItemIndex(items, threshold, overlap, statistics)
+
+
 def item_shards(benchmark: DataFrame, item_id: str, text: str, shard_items: int) -> Iterator[list[tuple[int, str]]]:
-    """The items in shards of about ``shard_items``, so that an index stays small however many there are."""
+    """The items in shards of about ``shard_items``."""
     items = benchmark.select(F.col(item_id).alias("item"), F.col(text).alias("text")).where("item is not null and text is not null")
     shards = -(-items.count() // shard_items)
     for shard in range(shards):
@@ -172,8 +203,7 @@ def benchmark_matches(
     item_type = to_arrow_type(benchmark.schema[item_id].dataType)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     found = docs.sparkSession.createDataFrame([], schema)
-    for items in item_shards(benchmark, item_id, item_text, shard_items):
-        index = ItemIndex(items, threshold, overlap)
+    for index in item_indexes(benchmark, item_id, item_text, shard_items, threshold, overlap):
 
         def search(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for part in text_slices(batches, "text"):
@@ -193,8 +223,7 @@ def remove_contaminated(
     threshold: float = 0.6, overlap: float = 0.6, shard_items: int = 20_000,
 ) -> DataFrame:
     """``docs`` without the rows that repeat a benchmark item, found as in ``benchmark_matches``; nothing is shuffled."""
-    for items in item_shards(benchmark, item_id, item_text, shard_items):
-        index = ItemIndex(items, threshold, overlap)
+    for index in item_indexes(benchmark, item_id, item_text, shard_items, threshold, overlap):
 
         def keep(batches: Iterator[pa.RecordBatch], index: ItemIndex = index) -> Iterator[pa.RecordBatch]:
             for part in text_slices(batches, text):

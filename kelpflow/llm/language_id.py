@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
@@ -32,6 +33,7 @@ class SegmentationModel:
         self.pieces, self.languages, self.index = pieces, languages, PieceIndex(pieces)
         self.chances = np.full((len(pieces) + 2, len(languages)), 1 / max(1, len(pieces)))
         self.set_fixed()
+        self.block = max(16, 8192 // max(1, len(languages)))  # words worked on together
 
     def set_fixed(self) -> None:
         self.chances[-2], self.chances[-1] = np.exp(UNKNOWN), 0  # an unknown character; no piece
@@ -51,7 +53,7 @@ class SegmentationModel:
         sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         counts = counts[owner]
         order = np.argsort(sizes, kind="stable")
-        blocks = [order[lo : lo + 4096] for lo in range(0, len(order), 4096)]
+        blocks = [order[lo : lo + self.block] for lo in range(0, len(order), self.block)]
         for _ in range(rounds):
             seen = sum(self.expected([parts[i] for i in rows.tolist()], counts[rows]) for rows in blocks) + 0.01
             self.chances = seen / seen[:-2].sum(axis=0)
@@ -97,8 +99,8 @@ class SegmentationModel:
             parts, owner = word_parts([words[i] for i in at])
             sizes = np.fromiter(map(len, parts), np.int64, len(parts))
             order = np.argsort(sizes, kind="stable")
-            for lo in range(0, len(order), 4096):  # words of like length together, so that little is padding
-                rows = order[lo : lo + 4096]
+            for lo in range(0, len(order), self.block):  # words of like length together, so that little is padding
+                rows = order[lo : lo + self.block]
                 np.add.at(out, np.array(at)[owner[rows]], score_parts([parts[i] for i in rows.tolist()]))
             return out
 
@@ -107,27 +109,38 @@ class SegmentationModel:
 
 def train(
     labelled: DataFrame, text: str, lang: str, order: Column, vocabulary: str,
-    documents_per_language: int = 500, max_words: int = 200_000, max_languages: int = 200,
+    documents_per_language: int = 500, words_per_language: int = 50_000,
 ) -> SegmentationModel:
     """Fit the model on a bounded sample: about ``documents_per_language`` texts of each language.
 
-    ``order`` gives each row a hash; the lowest hashes are taken. Only the ``max_words`` most frequent
-    (language, word) counts of the sample and the ``max_languages`` most frequent labels reach the driver.
+    ``order`` gives each row a hash; the lowest hashes are taken. Each language brings its ``words_per_language`` most
+    frequent words of the sample, and one task fits all languages on them.
     """
     labelled = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    sizes = labelled.groupBy(F.col(lang).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    languages = sorted(r["lang"] for r in sizes)
-    model = SegmentationModel(load_pieces(vocabulary), languages)
+    sizes = labelled.groupBy(F.col(lang).alias("lang")).count().orderBy("lang").collect()
+    languages = [r["lang"] for r in sizes]
+    pieces = load_pieces(vocabulary)
+    model = SegmentationModel(pieces, languages)
     if not languages:
         return model
     share = F.create_map(*[F.lit(x) for r in sizes for x in (r["lang"], min(1.0, documents_per_language / r["count"]))])
     sample = labelled.where(F.pmod(order, F.lit(1_000_000)) < share[F.col(lang)] * 1_000_000)
     words = sample.select(F.col(lang).alias("lang"), F.explode(F.split(F.lower(F.col(text)), r"[ \t-\r]+")).alias("word"))
-    counted = words.where("word != ''").groupBy("lang", "word").count().orderBy(F.desc("count"), "lang", "word").limit(max_words)
-    table = counted.toPandas().pivot_table(index="word", columns="lang", values="count", fill_value=0)
-    table = table.reindex(columns=languages, fill_value=0)
-    if len(table):
-        model.fit(table.index.tolist(), table.to_numpy(float))
+    counted = words.where("word != ''").groupBy("lang", "word").count()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    counted = counted.withColumn("_place", place).where(F.col("_place") <= words_per_language).drop("_place")
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [b.to_pandas() for b in batches]
+        fitted = SegmentationModel(pieces, languages)
+        if rows:
+            table = pd.concat(rows).pivot_table(index="word", columns="lang", values="count", fill_value=0)
+            table = table.reindex(columns=languages, fill_value=0)
+            fitted.fit(table.index.tolist(), table.to_numpy(float))
+        yield pa.RecordBatch.from_arrays([pa.array([fitted.chances.tobytes()], pa.binary())], names=["chances"])
+
+    row = counted.repartition(1).mapInArrow(fit, "chances binary").first()
+    model.chances = np.frombuffer(row["chances"]).reshape(model.chances.shape)
     return model
 
 

@@ -6,6 +6,7 @@ bucket, and a batch is drawn from one bucket, so nothing is padded.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -14,12 +15,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelpflow.llm.pieces import byte_symbols
 from kelpflow.llm.slices import text_slices, word_codes
 
 #: Marks the borders between words that are encoded together; a word holding it is encoded alone.
 MARK = "!"
 
 
+def word_ranks(tokenizer_json: str) -> dict[bytes, int]:
+    """Bytes and id of each token of a vocabulary with word ends, a word end written as a line end.
+
+    The ids are the order of merging: bytes, bytes that end a word, then the merges.
+    """
+    model, symbols, end = json.loads(tokenizer_json)["model"], byte_symbols(), "</w>"
+    made = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+    tokens = [*symbols, *(c + end for c in symbols), *made]
+    if model["end_of_word_suffix"] != end or [model["vocab"].get(t) for t in tokens] != list(range(len(tokens))):
+        raise ValueError("the ids of this vocabulary don't follow its merges")
+    return {bytes(symbols[c] for c in t.removesuffix(end)) + b"\n" * t.endswith(end): i for i, t in enumerate(tokens)}
+
+
 class WordEncoder:
     """Token ids of white-space separated words, each encoded once and kept for at most ``limit`` words.
 
@@ -27,16 +42,27 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer_json: str, limit: int = 600_000):
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.limit, self.known = limit, {}
+        self.limit, self.known = limit, {"": b""}
         self.mark = self.ids(MARK)[0]
+        ranks = {token: i for token, i in word_ranks(tokenizer_json).items() if token != b"\n\n"}
+        self.letters = Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self.ends_word = np.zeros(max(ranks.values()) + 1, bool)
+        self.ends_word[[i for token, i in ranks.items() if token.endswith(b"\n")]] = True
 
     def ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def learn_letters(self, words: list[str]) -> None:
+        """Words of lower-case letters up to U+00FF, which the tokenizer neither changes nor cuts before merging."""
+        ids = np.array(self.letters.encode_ordinary("\n".join([*words, ""])), np.uint32)
+        cuts = [0, *(np.flatnonzero(self.ends_word[ids]) + 1).tolist()]
+        self.known.update((w, ids[a:b].tobytes()) for w, a, b in zip(words, cuts, cuts[1:]))
+
     def learn(self, words: list[str]) -> None:
         alone = [w for w in words if MARK in w]
         self.known.update((w, np.array(self.ids(w), np.uint32).tobytes()) for w in alone)
@@ -52,16 +78,21 @@ class WordEncoder:
         """Letters and the final stops or commas after them: the tokenizer always parts the two."""
         head = word.rstrip(".,")
         if head.isalpha():
-            return (head.lower() if head.isascii() else head), word[len(head) :]
+            return (head.lower() if max(head) <= "ÿ" else head), word[len(head) :]
         return word, ""
 
     def __call__(self, words: list[str]) -> list[bytes]:
         if len(self.known) > self.limit:
-            self.known = {}
-        stems = [self.stem(w) for w in words]
-        self.learn(list({x for pair in stems for x in pair}.difference(self.known)))
+            self.known = {"": b""}
         known = self.known
-        return [known[a] + known[b] if b else known[a] for a, b in stems]
+        new = [w for w in words if w not in known]
+        stems = [self.stem(w) for w in new]
+        missing = {x for pair in stems for x in pair}.difference(known)
+        letters = [w for w in missing if w.isalpha() and max(w) <= "ÿ" and w == w.lower()]
+        self.learn_letters(letters)
+        self.learn(list(missing.difference(letters)))
+        known.update((w, known[a] + known[b]) for w, (a, b) in zip(new, stems))
+        return list(map(known.__getitem__, words))
 
 
 def text_ids(texts: pa.Array, encode: WordEncoder) -> tuple[np.ndarray, np.ndarray]:

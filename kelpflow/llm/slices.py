@@ -31,9 +31,9 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int =
             yield batch.slice(lo, hi - lo)
 
 
-def word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """Split texts at ASCII white space: row offsets, a code per word, and the distinct words the codes name."""
-    lists = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+def word_codes(texts: pa.Array, split: Callable[[pa.Array], pa.Array] = pc.ascii_split_whitespace) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Split texts at white space (ASCII unless said otherwise): row offsets, a code per word, and the words the codes name."""
+    lists = split(pc.fill_null(texts.cast(pa.large_string()), ""))
     offsets = lists.offsets.to_numpy()
     coded = lists.flatten().dictionary_encode()
     return offsets - offsets[0], coded.indices.to_numpy(zero_copy_only=False), coded.dictionary.to_pylist()

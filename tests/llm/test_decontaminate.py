@@ -28,3 +28,19 @@ def test_stored_documents_match_a_plain_search(spark, sf001):
     want = {(r["doc_id"], i) for r in read("documents") for i, t in items.items() if t in squeeze(r["text"])}
     got = {(r["doc_id"], r["item_id"]) for r in decontaminate.document_benchmark_matches(spark, sf001).collect()}
     assert want and got == want
+
+
+def test_spaces_case_and_shards_make_no_difference(spark):
+    # Items made up for the test: no-break and ideographic spaces, Greek with a final sigma.
+    items = [
+        (1, "What stands on the hill　above the old town?\nA tower of grey stone"), (2, "Ποιος είναι ο λόγος της μεγάλης σιωπής;\nΟ φόβος του λαού"),
+        (3, "Which river runs past the mill and the bridge?\nThe slow green one"),
+    ]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    texts = [t for _, t in items] + [t.upper() for _, t in items] + [" ".join(t.split()) for _, t in items] + ["Nothing of the kind stands here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [
+        sorted((r["doc_id"], r["item_id"], round(r["score"], 9)) for r in decontaminate.benchmark_matches(docs, benchmark, shard_items=n).collect())
+        for n in (100, 1)
+    ]
+    assert found[0] == found[1] and [r[:2] for r in found[0]] == [(i, i % 3 + 1) for i in range(9)]

@@ -115,3 +115,24 @@ def test_token_counts_of_odd_texts(spark):
     assert [(r["n_words"], r["n_tokens"]) for r in rows[:3]] == [(0, 0)] * 3
     assert rows[8]["n_words"] == 9000 and rows[8]["n_tokens"] == rows[10]["n_tokens"] == 9000
     assert "TOKENIZER_DIR" in os.environ
+
+
+def test_words_of_letters_get_the_tokenizers_ids():
+    rng = np.random.default_rng(5)
+    letters = list("abcdefghijklmnopqrstuvwxyzäöüßéñçµªºABCÄÉ") + ["ing", "tion", "the", "ÿ"]
+    words = sorted({"".join(rng.choice(letters, rng.integers(1, 12))) for _ in range(20_000)})
+    with open(packing.tokenizer_path(), encoding="utf-8") as file:
+        encode = packing.WordEncoder(file.read())
+    want = [np.array(e.ids, np.uint32).tobytes() for e in encode.tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert encode(words) == want and encode(words[::-1]) == want[::-1]
+
+
+def test_every_language_can_be_predicted(spark):
+    # 201 invented languages, each with a word of its own; the last ones are rare.
+    own = [p[1:] for p in load_pieces(vocabulary_path()) if p.startswith("▁") and p[1:].isalpha() and len(p) > 5][:201]
+    rows = [(f"shared words and {own[i]} {own[i]}", f"l{i:03}") for i in range(201) for _ in range(1 + (i < 190))]
+    labelled = spark.createDataFrame(rows, "text string, lang string")
+    model = language_id.train(labelled, "text", "lang", F.xxhash64("text"), vocabulary_path(), words_per_language=10)
+    assert len(model.languages) == 201
+    docs = spark.createDataFrame([(200, own[200]), (3, f"words {own[3]}")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify_language(docs, model).collect()} == {200: "l200", 3: "l003"}
