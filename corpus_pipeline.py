@@ -18,13 +18,16 @@ def drop_undetermined(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
     model = language_id.document_model(docs)
     if not model.languages:  # nothing to learn from: every text would be undetermined
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language_id.identify_language(docs, model)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    own = {c: f"_own_{c}" for c in ("lang_pred", "score") if c in docs.columns}  # the model's columns take these names
+    found = language_id.identify_language(docs.withColumnsRenamed(own), model)
+    found = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+    return found.select(*[F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Removes lines that an earlier document or line has, and documents that lose all of theirs."""
-    return line_dedup.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    kept = line_dedup.remove_repeated_lines(docs)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
