@@ -3,9 +3,9 @@
 Each function takes a stream of log rows (a live topic from
 ``sources.logs.read_topic`` or a stored log read with
 ``sources.tables.stream_table``) and starts a query that resumes from
-``checkpoint``. Delivery through ``foreachBatch`` is at least once: a batch
-replayed after a failure is sent again, which is harmless for hash writes,
-index writes with ids and keyed-table upserts, and duplicates plain inserts.
+``checkpoint``. A batch replayed after a failure is sent again, which is
+harmless for hash writes, index writes with ids and keyed-table upserts;
+inserts into a database skip batches that it already holds.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from kelpflow.plans.products import HASH_NAME
 from kelpflow.plans.students import ROW, insertable
 from kelpflow.sinks.hash import write_hash
 from kelpflow.sinks.index import BULK_SIZE, WRITERS, write_index
-from kelpflow.sinks.jdbc import write_jdbc
+from kelpflow.sinks.jdbc import insert_once
 from kelpflow.sinks.tables import read_current
 
 
@@ -39,7 +39,7 @@ def topic_to_table(
     logs: DataFrame, url: str, table: str, checkpoint: str, properties: dict[str, str] | None = None,
     on_error: str = "fail", rejects_path: str | None = None, batch_size: int = 1000, available_now: bool = False,
 ) -> StreamingQuery:
-    """Insert every valid student message into a JDBC table.
+    """Insert every valid student message into a JDBC table, once even if its batch is repeated after a failure.
 
     Under ``"drop"`` invalid messages are skipped and their number is logged for
     each batch; with ``rejects_path`` they are written there with their reason.
@@ -50,7 +50,9 @@ def topic_to_table(
         seen = Observation()
         batch = batch.observe(seen, F.count_if(F.col("reason").isNotNull()).alias("skipped"))
         good = rows_where(batch, F.col("reason").isNull(), ROW) if on_error == "drop" else _checked(batch)
-        write_jdbc(good, url, table, properties, batch_size)
+        load = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")  # kept in the checkpoint
+        if not insert_once(good, url, table, load, batch_id, properties, batch_size):
+            return
         if seen.get["skipped"]:
             log.warning("batch %d: skipped %d invalid student messages", batch_id, seen.get["skipped"])
         if rejects_path:

@@ -32,8 +32,9 @@ def test_stream_jobs_from_command_line(spark, sf0001, scratch):
     run_stream(["word_count_stream", "--source", sf0001, "--checkpoint", ckpt, "--output", out])
     assert spark.read.parquet(out).count() == W.tokenize_lines(spark, sf0001).count()
     table, ckpt2 = os.path.join(scratch, "students"), os.path.join(scratch, "st_ckpt")
-    run_stream(["students_upsert", "--source", sf0001, "--checkpoint", ckpt2, "--output", table])
+    run_stream(["students_upsert", "--source", sf0001, "--checkpoint", ckpt2, "--output", table, "--drop", "--rejects", f"{scratch}/rejects"])
     assert latest_version(spark, table) is not None
+    assert spark.read.parquet(f"{scratch}/rejects").count() == S.student_message_rejects(spark, sf0001).count()
 
 
 def test_invalid_messages_stop_a_job_unless_dropped(spark, sf0001, scratch):

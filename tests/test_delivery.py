@@ -6,6 +6,8 @@ import os
 import time
 import uuid
 
+import pytest
+
 from kelpflow.functions.records import decode_metric_values, decode_product_values
 from kelpflow.plans import metrics as M
 from kelpflow.plans import products as P
@@ -37,7 +39,7 @@ def test_prices_to_hash_stream(spark, sf0001, scratch):
 
 def test_students_upsert_stream(spark, sf0001, scratch):
     table = f"{scratch}/students"
-    drain(D.students_upsert(spark, stream_table(spark, sf0001, "student_log"), table, f"{scratch}/ckpt", available_now=True))
+    drain(D.students_upsert(spark, stream_table(spark, sf0001, "student_log"), table, f"{scratch}/ckpt", available_now=True, on_error="drop"))
     v = latest_version(spark, table)
     got = sorted(tuple(r) for r in spark.read.parquet(f"{table}/version={v}").select("id", "name", "password", "age", "partition", "offset").collect())
     want = sorted(tuple(r) for r in S.students_upsert_by_id(spark, sf0001).collect())
@@ -139,3 +141,22 @@ def test_resume_then_commit_reads_each_message_once(spark, sf0001, scratch):
     assert first == L.resume_from_committed_offsets(spark, sf0001).count() and first > 0
     again = L.resume_and_commit(spark, sf0001, f"{scratch}/read2", commits)
     assert again == 0
+
+
+def test_a_repeated_batch_inserts_nothing(spark, sf0001, scratch):
+    url = f"jdbc:derby:memory:k{uuid.uuid4().hex[:8]};create=true"
+    logs = stream_table(spark, sf0001, "student_log")
+    want = S.topic_to_table(spark, sf0001).count()
+    for run in range(3):
+        drain(D.topic_to_table(logs, url, "students", f"{scratch}/ckpt", DERBY, on_error="drop", available_now=True))
+        assert spark.read.jdbc(url, "students", properties=DERBY).count() == want
+        for commit in glob.glob(f"{scratch}/ckpt/commits/0") + glob.glob(f"{scratch}/ckpt/commits/.0.crc"):
+            os.replace(commit, f"{scratch}/forgotten{run}{os.path.basename(commit)}")  # as if the job had died before its commit
+    drain(D.topic_to_table(logs, url, "students", f"{scratch}/other", DERBY, on_error="drop", available_now=True))
+    assert spark.read.jdbc(url, "students", properties=DERBY).count() == 2 * want  # another load is not a repeat
+
+
+def test_upserts_stop_at_invalid_messages_unless_dropped(spark, sf0001, scratch):
+    logs = stream_table(spark, sf0001, "student_log")
+    with pytest.raises(Exception, match="invalid student message"):
+        drain(D.students_upsert(spark, logs, f"{scratch}/students", f"{scratch}/ckpt", available_now=True))

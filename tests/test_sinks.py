@@ -82,3 +82,8 @@ def test_jdbc_round_trip(spark):
     got = sorted(tuple(r) for r in back.collect())
     want = sorted(tuple(r) for r in S.clean_rows(rows).collect()) * 1
     assert got == sorted(want + want)
+
+
+def test_requests_for_services_with_mapping_types(spark):
+    (line,) = {json.loads(r.body.splitlines()[0])["index"].get("_type") for r in bulk_requests(docs_df(spark, 5), writers=1, mapping_type="doc").collect()}
+    assert line == "doc"
