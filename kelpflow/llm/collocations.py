@@ -111,7 +111,7 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Places start at 1; 0 stands between pieces of text that no phrase crosses.
     """
-    for part in text_slices(batches, "text"):
+    for part in text_slices(batches, "text", 4 << 20):
         text = pc.replace_substring_regex(pc.ascii_lower(part.column("text")), r"[.,;:!?\n-\r]+", " . ")
         offsets, codes, words = word_codes(text)
         langs = pc.fill_null(part.column("lang"), "und").dictionary_encode()
@@ -136,9 +136,9 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def phrases_in(words: np.ndarray) -> np.ndarray:
-    """All runs of 2 to 4 word numbers without a 0 inside, as rows of four."""
-    rows, padded = [], np.append(words, np.zeros(LONGEST, words.dtype))
+def phrases_in(words: np.ndarray) -> Iterator[np.ndarray]:
+    """All runs of 2, 3 and then 4 word numbers without a 0 inside, as rows of four."""
+    padded = np.append(words, np.zeros(LONGEST, words.dtype))
     whole = words > 0
     for n in range(2, LONGEST + 1):
         whole = whole & (padded[n - 1 : n - 1 + len(words)] > 0)
@@ -146,11 +146,10 @@ def phrases_in(words: np.ndarray) -> np.ndarray:
         table = np.zeros((len(at), LONGEST), words.dtype)
         for i in range(n):
             table[:, i] = padded[at + i]
-        rows.append(table)
-    return np.concatenate(rows)
+        yield table
 
 
-def count_phrases(numbered: DataFrame, keys: PhraseKeys, least: int, phrases: int, held: int = 3_000_000) -> DataFrame:
+def count_phrases(numbered: DataFrame, keys: PhraseKeys, least: int, phrases: int, held: int = 1_500_000) -> DataFrame:
     """``phrase`` (word numbers) and ``a`` of every phrase that occurs at least ``least`` times.
 
     A task keeps one filter of about ``held`` n-grams at a time. Filters are split at fixed key borders into so many
@@ -172,14 +171,14 @@ def count_phrases(numbered: DataFrame, keys: PhraseKeys, least: int, phrases: in
         for batch in batches:
             for sequence, known in zip(batch.column("sequence"), batch.column("known")):
                 sequence, known = np.frombuffer(sequence.as_py(), "<u4"), known.values.flatten()
-                table = np.zeros(int(sequence.max(initial=0)) + 1, np.int64)
+                table = np.zeros(int(sequence.max(initial=0)) + 1, np.uint32)
                 table[known[0].to_numpy() + 1] = known[1].to_numpy()
-                found = phrases_in(table[sequence])
-                waiting.append(merged([(*keys.pack(found), np.ones(len(found), np.int64))]))
-                if sum(len(x[0]) for x in waiting) > held:
-                    waiting = [merged(waiting)]
-                    if len(waiting[0][0]) > held // 2:
-                        yield split(waiting.pop())
+                for found in phrases_in(table[sequence]):
+                    waiting.append(merged([(*keys.pack(found), np.ones(len(found), np.int64))]))
+                    if sum(len(x[0]) for x in waiting) > held:
+                        waiting = [merged(waiting)]
+                        if len(waiting[0][0]) > held // 2:
+                            yield split(waiting.pop())
         if waiting:
             yield split(merged(waiting))
 
