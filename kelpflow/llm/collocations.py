@@ -5,7 +5,8 @@ the leading bits of a permuted key (its quotient) are stored only as the length
 full. A filter is therefore compact and loses nothing: every n-gram can be read back with its exact count. Filters are
 sorted, so those of different tasks are merged like sorted lists.
 
-A phrase is at most as frequent as each of its words, so words rarer than the least phrase count get no number.
+A phrase is at most as frequent as each of its parts. So words rarer than the least phrase count get no number, and
+phrases of three and four words are counted only where each two neighbours are frequent together.
 """
 
 from __future__ import annotations
@@ -136,23 +137,40 @@ def number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def phrases_in(words: np.ndarray) -> Iterator[np.ndarray]:
-    """All runs of 2, 3 and then 4 word numbers without a 0 inside, as rows of four."""
-    padded = np.append(words, np.zeros(LONGEST, words.dtype))
-    whole = words > 0
-    for n in range(2, LONGEST + 1):
-        whole = whole & (padded[n - 1 : n - 1 + len(words)] > 0)
-        at = np.flatnonzero(whole)
-        table = np.zeros((len(at), LONGEST), words.dtype)
-        for i in range(n):
-            table[:, i] = padded[at + i]
-        yield table
-
-
-def count_phrases(numbered: DataFrame, keys: PhraseKeys, least: int, phrases: int, held: int = 1_500_000) -> DataFrame:
-    """``phrase`` (word numbers) and ``a`` of every phrase that occurs at least ``least`` times.
+def phrases_in(words: np.ndarray, shortest: int, longest: int, joined: np.ndarray) -> Iterator[np.ndarray]:
+    """All runs of ``shortest`` to ``longest`` word numbers without a 0 inside, as rows of four.
 
-    A task keeps one filter of about ``held`` n-grams at a time. Filters are split at fixed key borders into so many
+    ``joined`` tells for each place whether its word and the next may stand in one phrase.
+    """
+    padded, joined = np.append(words, np.zeros(LONGEST, words.dtype)), np.append(joined, np.zeros(LONGEST, bool))
+    whole = words > 0
+    for n in range(2, longest + 1):
+        whole = whole & (padded[n - 1 : n - 1 + len(words)] > 0) & joined[n - 2 : n - 2 + len(words)]
+        if n >= shortest:
+            at = np.flatnonzero(whole)
+            table = np.zeros((len(at), LONGEST), words.dtype)
+            for i in range(n):
+                table[:, i] = padded[at + i]
+            yield table
+
+
+def frequent_pairs(words: np.ndarray, known: pa.StructArray) -> np.ndarray:
+    """For each place whether its word and the next are a listed pair."""
+    if not len(words):
+        return np.zeros(0, bool)
+    ids, following = known.field("id").to_numpy().astype(np.int64), known.field("following")
+    pairs = np.sort(np.repeat(ids, following.value_lengths().to_numpy()) << 32 | following.flatten().to_numpy())
+    own = words[:-1].astype(np.int64) << 32 | words[1:]
+    at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
+    return np.append(pairs[at] == own, False) if len(pairs) else np.zeros(len(words), bool)
+
+
+def count_phrases(
+    numbered: DataFrame, keys: PhraseKeys, least: int, phrases: int, shortest: int, longest: int, held: int = 1_500_000
+) -> DataFrame:
+    """``phrase`` (word numbers) and ``a`` of every phrase of these lengths that occurs at least ``least`` times.
+
+    Beyond two words, neighbours must be among the listed pairs. ``phrases`` is about how many there are in all. A task keeps one filter of about ``held`` n-grams at a time. Filters are split at fixed key borders into so many
     shards that a merged one stays near that size.
     """
     shard_bits, key_bits = max(0, (phrases // held).bit_length()), 4 * keys.bits
@@ -170,10 +188,12 @@ def count_phrases(numbered: DataFrame, keys: PhraseKeys, least: int, phrases: in
         waiting: list[Counted] = []
         for batch in batches:
             for sequence, known in zip(batch.column("sequence"), batch.column("known")):
-                sequence, known = np.frombuffer(sequence.as_py(), "<u4"), known.values.flatten()
+                sequence, known = np.frombuffer(sequence.as_py(), "<u4"), known.values
                 table = np.zeros(int(sequence.max(initial=0)) + 1, np.uint32)
-                table[known[0].to_numpy() + 1] = known[1].to_numpy()
-                for found in phrases_in(table[sequence]):
+                table[known.field("pos").to_numpy() + 1] = known.field("id").to_numpy()
+                words = table[sequence]
+                joined = frequent_pairs(words, known) if longest > 2 else np.ones(len(words), bool)
+                for found in phrases_in(words, shortest, longest, joined):
                     waiting.append(merged([(*keys.pack(found), np.ones(len(found), np.int64))]))
                     if sum(len(x[0]) for x in waiting) > held:
                         waiting = [merged(waiting)]
@@ -233,9 +253,19 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     ranked = rank_within(often, ["_hash", "lang", "word"])
     words = settle(ranked.select((F.col("_rank") + 1).alias("id"), "lang", "word", "n"), "collocations")
 
-    known = listed.join(words.drop("n"), ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("pos", "id")).alias("known"))
-    sequences = numbered.select("slice", "sequence").join(known, "slice").select("sequence", "known")
-    phrases = settle(count_phrases(sequences, PhraseKeys(size), least, (LONGEST - 1) * total), "collocations")
+    def sequences(numbers: DataFrame) -> DataFrame:
+        """The texts with what their slice needs to know: its frequent words' numbers, and what often follows them."""
+        known = listed.join(numbers, ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("pos", "id", "following")).alias("known"))
+        return numbered.select("slice", "sequence").join(known, "slice").select("sequence", "known")
+
+    keys, numbers = PhraseKeys(size), words.select("id", "lang", "word")
+    alone = numbers.withColumn("following", F.array().cast("array<long>"))
+    pairs = settle(count_phrases(sequences(alone), keys, least, total, 2, 2), "collocations")
+    following = pairs.groupBy(F.col("phrase")[0].alias("id")).agg(F.collect_list(F.col("phrase")[1]).alias("following"))
+    numbers = numbers.join(following, "id", "left").withColumn("following", F.coalesce("following", F.array().cast("array<long>")))
+    often = pairs.agg(F.coalesce(F.sum("a"), F.lit(0))).first()[0]
+    longer = settle(count_phrases(sequences(numbers), keys, least, (LONGEST - 2) * often, 3, LONGEST), "collocations")
+    phrases = pairs.unionByName(longer)
 
     found = best_collocations(phrases, words).select("*", F.posexplode("phrase").alias("pos", "id")).join(words.drop("n"), "id")
     text_of = F.concat_ws(" ", F.transform(F.sort_array(F.collect_list(F.struct("pos", "word"))), lambda w: w["word"]))
