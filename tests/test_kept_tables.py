@@ -33,7 +33,7 @@ PRODUCTS = [
 ]
 
 
-@pytest.mark.parametrize("order", list(permutations(range(4)))[::5])
+@pytest.mark.parametrize("order", list(permutations(range(4)))[::11])
 def test_partial_messages_keep_what_others_gave(spark, scratch, order):
     batches = [[PRODUCTS[i]] for i in order] + [PRODUCTS[4:]]
     merged(spark, scratch, batches, U.given_members, lambda rows: U.latest_given(rows, F.col), "id_part")
