@@ -43,8 +43,8 @@ class Ranges:
         """The range of ``value``, counted from 0, found by halving. No step can overflow."""
 
         def part(i: int) -> Column:
-            if self.parts == 1:
-                return F.lit(i)
+            if self.parts == 1 and len(self.borders) > 2:
+                return F.lit(i)  # a single range is computed all the same: a join on a constant would be a cross join
             width = (self.borders[i + 1] - self.borders[i]) / self.parts
             inside = F.greatest(F.lit(0.0), F.least(F.lit(self.parts - 1.0), (value.cast("double") - self.borders[i]) / width))
             return F.floor(inside) + i * self.parts
