@@ -26,6 +26,8 @@ TOKENS, TREES, DEPTHS = 128, 20, (4, 8, 12)
 LEAF = 64
 #: A task that compares part of a large node holds about so many documents, and shingles, on either side.
 SIDE, SIDE_SHINGLES = 1024, 4_000_000
+#: A value held by more pairs of sets than this is counted in a matrix; so many columns, or pairs, are worked on at once.
+WIDELY_SHARED, COLUMNS, PAIRS = 4096, 2048, 4_000_000
 #: The estimate from 128 minwise tokens falls this far under the truth about once in 5,000.
 MARGIN = 0.125
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -167,6 +169,43 @@ def confirmed(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     return pairs.select("a", "b").join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
+def shared_counts(ours: list[np.ndarray], theirs: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``ours`` shares with each of ``theirs``.
+
+    Values that many sets hold are counted by products of 0/1 matrices, the others by listing who shares them.
+    """
+    rows = [np.repeat(np.arange(len(side)), [len(s) for s in side]) for side in (ours, theirs)]
+    values, codes = np.unique(np.concatenate([*ours, *theirs]), return_inverse=True)
+    codes = np.split(codes, [len(rows[0])])
+    pairs = np.bincount(codes[0], minlength=len(values)) * np.bincount(codes[1], minlength=len(values))
+    out = np.zeros((len(ours), len(theirs)))
+    common = np.flatnonzero(pairs > WIDELY_SHARED)
+    for lo in range(0, len(common), COLUMNS):
+        column = np.full(len(values), -1)
+        column[common[lo : lo + COLUMNS]] = np.arange(len(common[lo : lo + COLUMNS]))
+        sides = []
+        for row, code, n in zip(rows, codes, out.shape):
+            held = column[code]
+            side = np.zeros((n, COLUMNS), np.float32)
+            side[row[held >= 0], held[held >= 0]] = 1
+            sides.append(side)
+        out += sides[0] @ sides[1].T
+    seldom = (pairs > 0) & (pairs <= WIDELY_SHARED)
+    (x, own), (y, other) = ((row[seldom[code]], code[seldom[code]]) for row, code in zip(rows, codes))
+    order = np.argsort(other, kind="stable")
+    y, other = y[order], other[order]
+    first, last = np.searchsorted(other, own), np.searchsorted(other, own, "right")
+    before = np.concatenate([[0], np.cumsum(last - first)])
+    lo = 0
+    while lo < len(x):
+        hi = max(lo + 1, int(np.searchsorted(before, before[lo] + PAIRS, "right")) - 1)
+        n = (last - first)[lo:hi]
+        at = np.arange(n.sum()) + np.repeat(first[lo:hi] - (before[lo:hi] - before[lo]), n)
+        out += np.bincount(np.repeat(x[lo:hi], n) * len(theirs) + y[at], minlength=out.size).reshape(out.shape)
+        lo = hi
+    return out
+
+
 def links_across(large: DataFrame, groups: DataFrame, distinct: DataFrame, sets: DataFrame, least: int) -> DataFrame:
     """Links ``a, b`` that join what is still apart within each large node.
 
@@ -194,20 +233,15 @@ def links_across(large: DataFrame, groups: DataFrame, distinct: DataFrame, sets:
         ours, theirs = np.flatnonzero(seeks), np.flatnonzero(~seeks)
         a, b = [], []
         if len(ours) and len(theirs):
-            sizes = np.array([len(hashes[i]) for i in theirs])
-            words, codes = np.unique(np.concatenate([hashes[i] for i in theirs]), return_inverse=True)
-            starts, joined = np.cumsum(sizes) - sizes, np.arange(len(theirs))
-            has = np.zeros(len(words), bool)
-            for i in ours:
-                at = np.minimum(np.searchsorted(words, hashes[i]), len(words) - 1)
-                at = at[words[at] == hashes[i]]
-                has[at] = True
-                shared = np.add.reduceat(has[codes], starts, dtype=np.int64)
-                has[at] = False
-                near = np.flatnonzero(100 * shared >= least * (len(hashes[i]) + sizes - shared))
-                names, first = np.unique(joined[near], return_index=True)
-                a += [ids[i]] * len(names)
-                b += ids[theirs[near[first]]].tolist()
+            sizes = np.array([len(h) for h in hashes])
+            shared = shared_counts([hashes[i] for i in ours], [hashes[i] for i in theirs])
+            near = 100 * shared >= least * (sizes[ours][:, None] + sizes[theirs] - shared)
+            joined = np.arange(len(theirs))
+            for i in np.flatnonzero(near.any(axis=1)):
+                found = np.flatnonzero(near[i])
+                names, first = np.unique(joined[found], return_index=True)
+                a += [ids[ours[i]]] * len(names)
+                b += ids[theirs[found[first]]].tolist()
                 if len(names) > 1:
                     joined[np.isin(joined, names)] = names[0]
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})

@@ -71,6 +71,16 @@ def test_copies_are_linked_through_a_source_with_a_middle_id(spark):
     assert {r["component_id"] for r in found} == {0} and [r["doc_id"] for r in found if r["kept"]] == [0]
 
 
+def test_shared_values_are_counted_alike_in_matrices_and_lists(monkeypatch):
+    rng = np.random.default_rng(6)
+    ours, theirs = ([np.unique(rng.integers(0, 300, rng.integers(1, 60)).astype(np.uint64)) for _ in range(n)] for n in (40, 33))
+    want = [[len(np.intersect1d(x, y)) for y in theirs] for x in ours]
+    for limits in ((4096, 2048, 4_000_000), (3, 5, 7), (50, 16, 1000)):
+        for name, value in zip(("WIDELY_SHARED", "COLUMNS", "PAIRS"), limits):
+            monkeypatch.setattr(near_dedup, name, value)
+        assert near_dedup.shared_counts(ours, theirs).tolist() == want
+
+
 def test_near_duplicates_of_stored_documents(spark, sf0001):
     check(spark.read.parquet(f"{sf0001}/documents.parquet"), 2)
 
