@@ -161,7 +161,7 @@ def confirmed(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             keep = []
             for one, two in zip(batch.column("set_a"), batch.column("set_b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint32) for v in (one, two))
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (one, two))
                 shared = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * shared >= least * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -229,7 +229,7 @@ def links_across(large: DataFrame, groups: DataFrame, distinct: DataFrame, sets:
 
     def compare(part: pa.Table) -> pa.Table:
         seeks, ids = part.column("seeks").to_numpy(), part.column("id").to_numpy()
-        hashes = [np.frombuffer(v.as_buffer(), np.uint32) for v in part.column("hashes")]
+        hashes = [np.frombuffer(v.as_buffer(), np.uint64) for v in part.column("hashes")]
         ours, theirs = np.flatnonzero(seeks), np.flatnonzero(~seeks)
         a, b = [], []
         if len(ours) and len(theirs):
@@ -270,7 +270,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
-            sets = [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in shingle_sets(part.column("text"), size)]
+            sets = [s.tobytes() for s in shingle_sets(part.column("text"), size)]
             yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], names=["id", "hashes"])
 
     sets = settle(rows.join(members, "id", "left_semi").mapInArrow(full_sets, "id long, hashes binary").dropDuplicates(["id"]), "sets")
