@@ -19,10 +19,10 @@ import os
 
 from pyspark.sql import SparkSession
 
-from kelpflow.plans import events, logs, metrics, products, students, words
+from kelpflow.plans import capacity, events, logs, metrics, price_lists, products, rereads, students, words
 from kelpflow.sinks.topic import write_topic
 
-MODULES = [words, events, metrics, products, students, logs]
+MODULES = [words, events, metrics, products, students, logs, rereads, capacity, price_lists]
 
 
 def find_job(name: str):

@@ -23,7 +23,7 @@ DEFAULT_ROWS_PER_BUCKET = 2_000_000
 MOST_QUANTILES = 64
 
 
-def _as_long(c: Column, dtype: str) -> Column:
+def as_long(c: Column, dtype: str) -> Column:
     if dtype.startswith("timestamp"):
         return F.unix_micros(c.cast("timestamp"))
     return c.cast("long")
@@ -65,7 +65,7 @@ def bucket_bounds(df: DataFrame, column: str, rows_per_bucket: int = DEFAULT_ROW
     driver.
     """
     dtype = dict(df.dtypes)[column]
-    k = _as_long(F.col(column), dtype)
+    k = as_long(F.col(column), dtype)
     steps = F.array(*[F.lit(i / MOST_QUANTILES) for i in range(1, MOST_QUANTILES)])
     row = df.agg(F.min(k).alias("lo"), F.max(k).alias("hi"), F.count(k).alias("n"), F.percentile_approx(k, steps, F.lit(1000)).alias("q")).first()
     if not row["n"]:
@@ -78,7 +78,7 @@ def bucket_bounds(df: DataFrame, column: str, rows_per_bucket: int = DEFAULT_ROW
 
 def with_bucket(df: DataFrame, column: str, ranges: Ranges, name: str = "_bucket") -> DataFrame:
     dtype = dict(df.dtypes)[column]
-    return df.withColumn(name, ranges.number_of(_as_long(F.col(column), dtype)))
+    return df.withColumn(name, ranges.number_of(as_long(F.col(column), dtype)))
 
 
 def rank_within(

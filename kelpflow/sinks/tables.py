@@ -8,7 +8,7 @@ write overwrites only its own unfinished folder.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,11 +51,12 @@ def store_rows(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def replace_table(spark: SparkSession, store: str, df: DataFrame) -> int:
-    """Write ``df`` as the next version of the table at ``store``; returns its number."""
+def replace_table(spark: SparkSession, store: str, df: DataFrame, partition_by: Sequence[str] = ()) -> int:
+    """Write ``df`` as the next version of the table at ``store``, in a folder per value of ``partition_by``; returns its number."""
     v = versions(spark, store)
     nxt = (v[-1] + 1) if v else 0
-    df.write.mode("overwrite").parquet(f"{store}/version={nxt}")
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(f"{store}/version={nxt}")
     return nxt
 
 

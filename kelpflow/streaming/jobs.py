@@ -35,16 +35,18 @@ from kelpflow.streaming.landing import land_lines
 from kelpflow.streaming.ordered import run_in_order
 from kelpflow.streaming.running import count_step, doubling_step, totals_updates
 from kelpflow.streaming.runner import drain, to_console, to_files
+from kelpflow.streaming.sessions import read_sessions, session_step
 
 LOG_TABLES = ["metric_log", "student_log", "product_log"]
 
 
-def word_count_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
-    return [run_in_order(stream_table(spark, source, "text_lines"), "line_no", count_step, checkpoint, None if console else output)]
+def word_count_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False, **waits):
+    """Running counts; ``waits`` are the ``delay`` and ``every`` of ``ordered.run_in_order``, as in the jobs below."""
+    return [run_in_order(stream_table(spark, source, "text_lines"), "line_no", count_step, checkpoint, None if console else output, **waits)]
 
 
-def word_reduce_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
-    return [run_in_order(stream_table(spark, source, "text_lines"), "line_no", doubling_step, checkpoint, None if console else output)]
+def word_reduce_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False, **waits):
+    return [run_in_order(stream_table(spark, source, "text_lines"), "line_no", doubling_step, checkpoint, None if console else output, **waits)]
 
 
 def word_totals_stream_job(spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False):
@@ -112,9 +114,18 @@ def event_stream(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sequence_alerts_stream_job(
-    spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False, by_stream: bool = True
+    spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False, by_stream: bool = True, **waits,
 ):
-    return [run_in_order(event_stream(spark, source), "seq", alerts_step(by_stream), checkpoint, None if console else output)]
+    return [run_in_order(event_stream(spark, source), "seq", alerts_step(by_stream), checkpoint, None if console else output, **waits)]
+
+
+def event_sessions_job(
+    spark: SparkSession, source: str, output: str, checkpoint: str, console: bool = False, lines: DataFrame | None = None,
+    start: str = "login", end: str = "logout", **waits,
+):
+    """Sessions as they end; ``lines`` takes the place of the stored event lines. Open ones are kept with the checkpoint."""
+    events = event_stream(spark, source) if lines is None else lines
+    return [run_in_order(events, "received_at", session_step(start, end), checkpoint, None if console else output, **waits)]
 
 
 def unanswered_events_job(
@@ -192,9 +203,10 @@ JOBS: dict[str, Callable] = {
     "word_totals_stream": word_totals_stream_job,
     "stream_word_totals_windowed": hourly_totals_job,
     "sequence_alerts_by_stream": sequence_alerts_stream_job,
-    "sequence_alerts": lambda spark, src, out, ckpt, console=False: sequence_alerts_stream_job(
-        spark, src, out, ckpt, console, by_stream=False
+    "sequence_alerts": lambda spark, src, out, ckpt, console=False, **waits: sequence_alerts_stream_job(
+        spark, src, out, ckpt, console, by_stream=False, **waits
     ),
+    "event_sessions": event_sessions_job,
     "unanswered_events": unanswered_events_job,
     "metrics_hourly_rollup": metrics_hourly_rollup_job,
     "product_catalog_merged": product_catalog_merged_job,
@@ -203,8 +215,12 @@ JOBS: dict[str, Callable] = {
 }
 
 
-def run(spark: SparkSession, job: str, source: str, output: str, checkpoint: str, console: bool = False) -> None:
-    for q in JOBS[job](spark, source, output, checkpoint, console):
+#: Jobs that work on lines in order and can wait for late ones.
+ORDERED = ["word_count_stream", "word_reduce_stream", "sequence_alerts_by_stream", "sequence_alerts", "event_sessions"]
+
+
+def run(spark: SparkSession, job: str, source: str, output: str, checkpoint: str, console: bool = False, **options) -> None:
+    for q in JOBS[job](spark, source, output, checkpoint, console, **options):
         drain(q)
 
 
@@ -239,6 +255,13 @@ def sequence_alerts_by_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(_run_fresh(spark, "sequence_alerts_by_stream", base)).drop("batch")
 
 
+def event_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Every session from 'login' to 'logout' of an id in a stream, open ones included."""
+    folder = run_folder(spark, "event_sessions")
+    run(spark, "event_sessions", base, f"{folder}/out", f"{folder}/checkpoint")
+    return read_sessions(spark, f"{folder}/out", f"{folder}/checkpoint")
+
+
 def unanswered_events(spark: SparkSession, base: str) -> DataFrame:
     """Every 'ping' event without a 'pong' in its stream within 30 minutes."""
     return spark.read.parquet(_run_fresh(spark, "unanswered_events", base))
@@ -346,7 +369,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--request", default="ping", help="unanswered_events: name of the events that want a reply")
     parser.add_argument("--reply", default="pong", help="unanswered_events: name of the events that answer")
     parser.add_argument("--limit", type=float, default=1800, help="unanswered_events: seconds in which a reply counts")
-    parser.add_argument("--delay", type=float, default=0, help="unanswered_events: seconds by which lines may come late")
+    parser.add_argument("--delay", type=float, help="unanswered_events, event_sessions: seconds by which lines may come late; other ordered jobs: line numbers")
+    parser.add_argument("--every", help="ordered jobs: keep running and look for lines this often, such as '10 seconds'")
+    parser.add_argument("--start-name", default="login", help="event_sessions: name of the events that open a session")
+    parser.add_argument("--end-name", default="logout", help="event_sessions: name of the events that end one")
     parser.add_argument("--redis-host")
     parser.add_argument("--redis-port", type=int, default=6379)
     parser.add_argument("--hash", default="product_price")
@@ -360,10 +386,18 @@ def main(argv: list[str] | None = None) -> None:
         live = numbered_socket_lines(read_socket(spark, args.host, args.port)) if args.host else None
         queries = unanswered_events_job(
             spark, args.source, args.output, args.checkpoint, args.console, live, "1 second" if args.host else None,
-            request=args.request, reply=args.reply, limit_seconds=args.limit, delay_seconds=args.delay,
+            request=args.request, reply=args.reply, limit_seconds=args.limit, delay_seconds=args.delay or 0,
         )
         for q in queries:
             drain(q)
+    elif args.job in ORDERED:
+        options = {"delay": None if args.delay is None else round(args.delay), "every": args.every}
+        if args.job == "event_sessions":
+            options |= {"start": args.start_name, "end": args.end_name, "delay": None if args.delay is None else round(args.delay * 1e6)}
+            if args.host:
+                live = numbered_socket_lines(read_socket(spark, args.host, args.port))
+                options |= {"lines": live, "every": args.every or "1 second", "delay": options["delay"] or 0}
+        run(spark, args.job, args.source, args.output or "", args.checkpoint, args.console, **options)
     else:
         run(spark, args.job, args.source, args.output or "", args.checkpoint, args.console)
 
