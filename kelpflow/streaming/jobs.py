@@ -24,6 +24,7 @@ from kelpflow.plans.words import tokens_of
 from kelpflow.session import run_folder
 from kelpflow.sinks.index import BULK_SIZE, WRITERS
 from kelpflow.sinks.topic import write_console
+from kelpflow.sources.appended import stream_appended_lines
 from kelpflow.sources.logs import LOG_COLUMNS
 from kelpflow.sources.socket import read_socket
 from kelpflow.sources.tables import stream_table
@@ -344,7 +345,7 @@ def _deliver(spark: SparkSession, args) -> None:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run a kelpflow streaming job.")
-    parser.add_argument("job", choices=sorted([*JOBS, *DELIVERY, "land_socket_lines"]))
+    parser.add_argument("job", choices=sorted([*JOBS, *DELIVERY, "land_socket_lines", "land_appended_lines"]))
     parser.add_argument("--source", help="folder holding the input tables (stored logs)")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder; reuse it to resume")
     parser.add_argument("--output", help="output folder (not needed with --console)")
@@ -382,6 +383,8 @@ def main(argv: list[str] | None = None) -> None:
         _deliver(spark, args)
     elif args.job == "land_socket_lines":
         land_lines(read_socket(spark, args.host, args.port), args.output, args.checkpoint, dealt=True).awaitTermination()
+    elif args.job == "land_appended_lines":
+        land_lines(stream_appended_lines(spark, args.source), args.output, args.checkpoint, available_now=not args.every).awaitTermination()
     elif args.job == "unanswered_events":
         live = numbered_socket_lines(read_socket(spark, args.host, args.port)) if args.host else None
         queries = unanswered_events_job(
