@@ -6,7 +6,9 @@ full. A filter is therefore compact and loses nothing: every n-gram can be read
 sorted, so those of different tasks are merged like sorted lists.
 
 A phrase is at most as frequent as each of its parts. So words rarer than the least phrase count get no number, and
-phrases of three and four words are counted only where each two neighbours are frequent together.
+phrases of three and four words are counted only where each two neighbours are frequent together. Tasks look pairs up in
+a table of bits that never outgrows a fixed size. Different pairs may share a bit; that costs some counting and changes no
+result.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,10 @@ from kelpflow.llm.tables import settle
 from kelpflow.operators.ordered import rank_within
 
 LONGEST = 4
+#: Frequent pairs are marked in at most 2 to this power bits (16 MB), put together from sections of 2 to the power below.
+PAIR_BITS, SECTION_BITS = 27, 19
+#: Slices of texts that are written, and so read back, together; each takes some megabytes.
+SLICES_TOGETHER = 8
 FILTER = "shard long, size long, runs binary, remainders binary, counts binary, large binary"
 
 
@@ -154,24 +161,59 @@ def phrases_in(words: np.ndarray, shortest: int, longest: int, joined: np.ndarra
             yield table
 
 
-def frequent_pairs(words: np.ndarray, known: pa.StructArray) -> np.ndarray:
-    """For each place whether its word and the next are a listed pair."""
-    if not len(words):
-        return np.zeros(0, bool)
-    ids, following = known.field("id").to_numpy().astype(np.int64), known.field("following")
-    pairs = np.sort(np.repeat(ids, following.value_lengths().to_numpy()) << 32 | following.flatten().to_numpy())
-    own = words[:-1].astype(np.int64) << 32 | words[1:]
-    at = np.minimum(np.searchsorted(pairs, own), max(0, len(pairs) - 1))
-    return np.append(pairs[at] == own, False) if len(pairs) else np.zeros(len(words), bool)
+def to_numbers(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """A slice's texts as word numbers, 0 for words that are not ``known`` (their places in the slice's list and numbers)."""
+    sequences = [np.frombuffer(x.as_py(), "<u4") for x in texts.column("sequence")]
+    table = np.zeros(1 + max((int(x.max(initial=0)) for x in sequences), default=0), "<u4")
+    if len(sequences):
+        table[known.column("pos").to_numpy() + 1] = known.column("id").to_numpy()
+    return pa.table({"sequence": pa.array([table[x].tobytes() for x in sequences], pa.binary())})
+
+
+def pair_bit(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each pair of word numbers among 2 to the power ``bits``."""
+    key = (first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return (((key ^ (key >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def mark_pairs(pairs: DataFrame, size: int) -> np.ndarray:
+    """A table of bits in which all ``size`` pairs are marked: 16 to 32 bits a pair, up to the fixed most."""
+    bits = min(PAIR_BITS, max(3, (16 * size).bit_length()))
+    section = min(bits, SECTION_BITS)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = pair_bit(batch.column("first").to_numpy(), batch.column("second").to_numpy(), bits)
+            yield pa.RecordBatch.from_arrays([pa.array(at >> section), pa.array(at & ((1 << section) - 1))], names=["section", "place"])
+
+    def pack(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
+        marked = np.zeros(1 << section, np.uint8)
+        marked[table.column("place").to_numpy()] = 1
+        return pa.table({"section": pa.array([key[0].as_py()], pa.int64()), "bits": pa.array([np.packbits(marked, bitorder="little").tobytes()], pa.binary())})
+
+    split = pairs.select(F.col("phrase")[0].alias("first"), F.col("phrase")[1].alias("second"))
+    found = split.mapInArrow(places, "section long, place long").groupBy("section").applyInArrow(pack, "section long, bits binary")
+    whole = np.zeros((1 << bits - section, 1 << section - 3), np.uint8)
+    for row in found.toLocalIterator():
+        whole[row["section"]] = np.frombuffer(row["bits"], np.uint8)
+    return whole.reshape(-1)
+
+
+def frequent_pairs(words: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """For each place whether its word and the next are marked."""
+    at = pair_bit(words[:-1], words[1:], (8 * len(marks)).bit_length() - 1)
+    return np.append(marks[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0, np.zeros(min(1, len(words)), bool))
 
 
 def count_phrases(
-    numbered: DataFrame, keys: PhraseKeys, least: int, phrases: int, shortest: int, longest: int, held: int = 1_500_000
+    texts: DataFrame, keys: PhraseKeys, least: int, phrases: int, shortest: int, longest: int, marks: Broadcast | None = None,
+    held: int = 1_500_000,
 ) -> DataFrame:
     """``phrase`` (word numbers) and ``a`` of every phrase of these lengths that occurs at least ``least`` times.
 
-    Beyond two words, neighbours must be among the listed pairs. ``phrases`` is about how many there are in all. A task keeps one filter of about ``held`` n-grams at a time. Filters are split at fixed key borders into so many
-    shards that a merged one stays near that size.
+    With ``marks``, only phrases whose neighbours are all marked pairs are counted. ``phrases`` is about how many there
+    are in all. A task keeps one filter of about ``held`` n-grams at a time. Filters are split at fixed key borders into
+    so many shards that a merged one stays near that size.
     """
     shard_bits, key_bits = max(0, (phrases // held).bit_length()), 4 * keys.bits
 
@@ -187,12 +229,9 @@ def count_phrases(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[Counted] = []
         for batch in batches:
-            for sequence, known in zip(batch.column("sequence"), batch.column("known")):
-                sequence, known = np.frombuffer(sequence.as_py(), "<u4"), known.values
-                table = np.zeros(int(sequence.max(initial=0)) + 1, np.uint32)
-                table[known.field("pos").to_numpy() + 1] = known.field("id").to_numpy()
-                words = table[sequence]
-                joined = frequent_pairs(words, known) if longest > 2 else np.ones(len(words), bool)
+            for sequence in batch.column("sequence"):
+                words = np.frombuffer(sequence.as_py(), "<u4")
+                joined = frequent_pairs(words, marks.value) if marks else np.ones(len(words), bool)
                 for found in phrases_in(words, shortest, longest, joined):
                     waiting.append(merged([(*keys.pack(found), np.ones(len(found), np.int64))]))
                     if sum(len(x[0]) for x in waiting) > held:
@@ -210,7 +249,7 @@ def count_phrases(
         lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(used.sum(axis=1))), pa.int32()), pa.array(words[used]))
         return pa.table({"phrase": lists, "a": counts[often]})
 
-    return numbered.mapInArrow(count, FILTER).groupBy("shard").applyInArrow(add_up, "phrase array<long>, a long")
+    return texts.mapInArrow(count, FILTER).groupBy("shard").applyInArrow(add_up, "phrase array<long>, a long")
 
 
 def best_collocations(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -242,9 +281,10 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     ``und``, a null text is empty. Ties go to the more frequent phrase, then to the one that sorts first. Repeated rows
     count again.
     """
+    spark = docs.sparkSession
     cut = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang"))
     numbered = cut.mapInArrow(number_words, "words array<struct<lang string, word string, n long>>, sequence binary")
-    numbered = settle(numbered.withColumn("slice", F.monotonically_increasing_id()), "collocations")
+    numbered = settle(numbered.withColumn("slice", F.monotonically_increasing_id()), "collocations", SLICES_TOGETHER)
     listed = numbered.select("slice", F.posexplode("words").alias("pos", "w")).select("slice", "pos", "w.*")
     totals = listed.groupBy("lang").agg(F.sum("n").alias("n"))
     often = listed.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -253,18 +293,17 @@ def mine_collocations(docs: DataFrame, text: str = "text", lang: str = "lang", l
     ranked = rank_within(often, ["_hash", "lang", "word"])
     words = settle(ranked.select((F.col("_rank") + 1).alias("id"), "lang", "word", "n"), "collocations")
 
-    def sequences(numbers: DataFrame) -> DataFrame:
-        """The texts with what their slice needs to know: its frequent words' numbers, and what often follows them."""
-        known = listed.join(numbers, ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("pos", "id", "following")).alias("known"))
-        return numbered.select("slice", "sequence").join(known, "slice").select("sequence", "known")
-
-    keys, numbers = PhraseKeys(size), words.select("id", "lang", "word")
-    alone = numbers.withColumn("following", F.array().cast("array<long>"))
-    pairs = settle(count_phrases(sequences(alone), keys, least, total, 2, 2), "collocations")
-    following = pairs.groupBy(F.col("phrase")[0].alias("id")).agg(F.collect_list(F.col("phrase")[1]).alias("following"))
-    numbers = numbers.join(following, "id", "left").withColumn("following", F.coalesce("following", F.array().cast("array<long>")))
-    often = pairs.agg(F.coalesce(F.sum("a"), F.lit(0))).first()[0]
-    longer = settle(count_phrases(sequences(numbers), keys, least, (LONGEST - 2) * often, 3, LONGEST), "collocations")
+    known = listed.join(words.select("id", "lang", "word"), ["lang", "word"]).select(F.col("slice").alias("of"), "pos", "id")
+    texts = numbered.select("slice", "sequence").groupBy("slice").cogroup(known.groupBy("of")).applyInArrow(to_numbers, "sequence binary")
+    texts = settle(texts, "collocations", SLICES_TOGETHER)
+
+    keys = PhraseKeys(size)
+    pairs = settle(count_phrases(texts, keys, least, total, 2, 2), "collocations")
+    different, often = pairs.agg(F.count("*"), F.coalesce(F.sum("a"), F.lit(0))).first()
+    marks = mark_pairs(pairs, different)
+    likely = often + int((total - often) * np.bitwise_count(marks).sum(dtype=np.int64) / (8 * len(marks)))
+    marks = spark.sparkContext.broadcast(marks)
+    longer = settle(count_phrases(texts, keys, least, (LONGEST - 2) * likely, 3, LONGEST, marks), "collocations")
     phrases = pairs.unionByName(longer)
 
     found = best_collocations(phrases, words).select("*", F.posexplode("phrase").alias("pos", "id")).join(words.drop("n"), "id")

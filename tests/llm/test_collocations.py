@@ -46,6 +46,21 @@ def test_phrases_match_plain_counts(spark):
         assert got == by_loops(rows, least, top)
 
 
+@pytest.mark.parametrize("bits", [3, 27])
+def test_any_table_of_pairs_gives_the_same_phrases(spark, monkeypatch, bits):
+    """With eight bits nearly every pair looks frequent; the table must not outgrow them, nor change a count."""
+    monkeypatch.setattr(C, "PAIR_BITS", bits)
+    rng = np.random.default_rng(bits)  # invented lines of a few words
+    rows = [(" ".join(f"w{i}" for i in rng.zipf(1.5, 12) % 40), "en") for _ in range(300)]
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(3)
+    assert sorted(tuple(r) for r in C.mine_collocations(docs, least=4).collect()) == by_loops(rows, 4, 2000)
+    pairs = spark.createDataFrame([([i, i % 9 + 1],) for i in range(1, 200)], "phrase array<long>")
+    marks = C.mark_pairs(pairs, 199)
+    assert len(marks) == (1 if bits == 3 else 512)
+    followed = np.array([[i, i % 9 + 1, 0] for i in range(1, 200)], "<u4").ravel()
+    assert C.frequent_pairs(followed, marks)[::3].all() and not C.frequent_pairs(followed, marks)[-1]
+
+
 def test_stored_documents(spark, sf001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text", "lang").collect()]
     got = sorted(tuple(r) for r in C.document_collocations(spark, sf001).collect())
