@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 #: Most quantiles that set range borders; where more ranges are needed, each span between two of them is cut evenly.
 MOST_QUANTILES = 64
+#: Spark writes rows for up to this many tasks straight to files; for more it first sorts them in memory.
+MOST_TASKS = 200
 
 
 def as_long(c: Column, dtype: str) -> Column:
@@ -39,6 +41,10 @@ class Ranges:
     borders: tuple[int, ...] = (0, 1)
     parts: int = 1
 
+    @property
+    def count(self) -> int:
+        return (len(self.borders) - 1) * self.parts
+
     def number_of(self, value: Column) -> Column:
         """The range of ``value``, counted from 0, found by halving. No step can overflow."""
 
@@ -96,10 +102,14 @@ def rank_within(
     timestamp) is the one cut into buckets. Keys must not be null. ``earlier``
     (the keys and a count) continues from rows numbered before; it is joined
     to the small table of ranges, not to the rows.
+
+    Rows with a key are dealt to as many tasks as there are ranges, up to
+    ``MOST_TASKS``, so a task's share hardly grows with the table.
     """
     order_by = list(order_by)
     keys = list(partition_by)
-    b = with_bucket(df, order_by[0], bounds or bucket_bounds(df, order_by[0], rows_per_bucket))
+    ranges = bounds or bucket_bounds(df, order_by[0], rows_per_bucket)
+    b = with_bucket(df, order_by[0], ranges)
     counts = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
@@ -109,10 +119,15 @@ def rank_within(
         starts = starts.join(before_all, keys, "left").select(
             *keys, "_bucket", (F.col("_base") + F.coalesce("_before", F.lit(0))).alias("_base")
         )
+    if keys and ranges.count > 1:
+        tasks = min(MOST_TASKS, max(ranges.count, df.sparkSession.sparkContext.defaultParallelism))
+        b = b.repartition(tasks, *keys, "_bucket")
+    # Numbered before the join, which then needs no sort of its own.
     inside = Window.partitionBy(*keys, "_bucket").orderBy(*order_by)
     return (
-        b.join(starts, [*keys, "_bucket"])
-        .withColumn(rank_col, F.col("_base") + F.row_number().over(inside) - 1)
+        b.withColumn(rank_col, F.row_number().over(inside))
+        .join(starts, [*keys, "_bucket"])
+        .withColumn(rank_col, F.col("_base") + F.col(rank_col) - 1)
         .drop("_bucket", "_base")
     )
 

@@ -85,3 +85,14 @@ def test_at_most_a_hundred_frequent_words(spark, scratch):
     text = " ".join(f"w{i}" for i in range(102))
     spark.createDataFrame([(i, "s", text) for i in range(50)], "line_no long, stream string, value string").write.parquet(f"{scratch}/text_lines.parquet")
     assert W.top_words_approx(spark, scratch).count() == 100
+
+
+@pytest.mark.parametrize("job, task", [
+    (W.word_running_count, F.spark_partition_id),
+])
+def test_a_growing_table_is_dealt_to_more_tasks(spark, scratch, job, task):
+    """300,000 made-up lines are 15 ranges of lines; no task may get more than a few of them."""
+    lines = spark.range(0, 300_000, 1, 4).select(F.col("id").alias("line_no"), F.concat(F.lit("w"), F.col("id") % 50).alias("value"))
+    lines.write.parquet(f"{scratch}/text_lines.parquet")
+    shares = [r["count"] for r in job(spark, scratch).groupBy(task().alias("task")).count().collect()]
+    assert sum(shares) == 300_000 and max(shares) < 60_000
