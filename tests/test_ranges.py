@@ -90,6 +90,7 @@ def test_at_most_a_hundred_frequent_words(spark, scratch):
 @pytest.mark.parametrize("job, task", [
     (J.word_count_stream, F.input_file_name),
     (W.word_reduce, F.spark_partition_id),
+    (J.word_reduce_stream, F.input_file_name),
     (W.word_running_count, F.spark_partition_id),
 ])
 def test_a_growing_table_is_dealt_to_more_tasks(spark, scratch, job, task):
